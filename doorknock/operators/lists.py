@@ -171,20 +171,25 @@ def line2(v: DataFrame) -> Column:
     return join_nonempty(" ", city, clean_state(_c(v, "mailing_state")), clean_zip(_c(v, "mailing_zip")))
 
 
-def voter_profiles(v: DataFrame) -> DataFrame:
+def voter_profile_columns(v: DataFrame) -> dict[str, Column]:
+    """The display-profile fields of a voter record, by output name."""
     street = clean_street(join_nonempty(" ", blank(_c(v, "house_number")), blank(_c(v, "street_name"))))
     unit = blank(_c(v, "apartment_number"))
     line1 = F.when(unit != "", F.concat(street, F.lit(" Apt "), unit)).otherwise(street)
-    return v.select(
-        "voter_id", proper_case(name_of(v)).alias("name"), line1.alias("line1"), line2(v).alias("line2"),
-        format_us_date(_c(v, "dob")).alias("dob"),
-        format_us_date(_c(v, "registration_date")).alias("registration"),
-        format_us_date(_c(v, "last_vote")).alias("last_vote"),
-        format_us_date(_c(v, "last_change_date")).alias("last_change"),
-        blank(_c(v, "party")).alias("party"), blank(_c(v, "gender")).alias("gender"),
-        blank(_c(v, "age")).alias("age"),
-        phone_display(_c(v, "mobile")).alias("mobile"), phone_display(_c(v, "landline")).alias("landline"),
-        blank(_c(v, "email")).alias("email"), "mail_application", "mail_ballot", "mail_permanent")
+    return {
+        "voter_id": F.col("voter_id"), "name": proper_case(name_of(v)), "line1": line1, "line2": line2(v),
+        "dob": format_us_date(_c(v, "dob")),
+        "registration": format_us_date(_c(v, "registration_date")),
+        "last_vote": format_us_date(_c(v, "last_vote")),
+        "last_change": format_us_date(_c(v, "last_change_date")),
+        "party": blank(_c(v, "party")), "gender": blank(_c(v, "gender")), "age": blank(_c(v, "age")),
+        "mobile": phone_display(_c(v, "mobile")), "landline": phone_display(_c(v, "landline")),
+        "email": blank(_c(v, "email")), "mail_application": F.col("mail_application"),
+        "mail_ballot": F.col("mail_ballot"), "mail_permanent": F.col("mail_permanent")}
+
+
+def voter_profiles(v: DataFrame) -> DataFrame:
+    return v.select(*[c.alias(n) for n, c in voter_profile_columns(v).items()])
 
 
 def vote_history_long(v: DataFrame) -> DataFrame:

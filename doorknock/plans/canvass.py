@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from doorknock.operators import canvass as C
 from doorknock.plans.voters import active_voters
 from doorknock.session import shared_dir
-from doorknock.sources.tables import read_table
+from doorknock.sources.tables import read_table, table_path
 from doorknock.sources.writers import write_table
 
 
@@ -65,3 +65,19 @@ def uncontacted_universe(spark: SparkSession, root: str) -> DataFrame:
 
 def precinct_support_tally(spark: SparkSession, root: str) -> DataFrame:
     return C.precinct_support_tally(voters_with_results(spark, root))
+
+
+def street_results_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the street results table current from arriving result-sheet lines
+    (resuming from the query's checkpoint) and return the table."""
+    from doorknock.streaming.results import run_results_stream
+    return run_results_stream(spark, table_path(root, "street_marks"),
+                              shared_dir(spark, "streams", "street_results"), "street")
+
+
+def walk_results_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the walk results table current from arriving walk-sheet lines
+    (resuming from the query's checkpoint) and return the table."""
+    from doorknock.streaming.results import run_results_stream
+    return run_results_stream(spark, table_path(root, "walk_marks"),
+                              shared_dir(spark, "streams", "walk_results"), "walk")

@@ -128,3 +128,27 @@ def door_list(spark: SparkSession, root: str) -> DataFrame:
 
 def walk_list(spark: SparkSession, root: str) -> DataFrame:
     return TF.walk_list(active_voters(spark, root))
+
+
+# Reference SQL (DuckDB, over a view named voter_rows) used by the tests.
+PRECINCT_HOUSEHOLD_COUNTS_SQL = r"""
+WITH b AS (
+    SELECT
+        CASE WHEN precinct IS NULL OR lower(trim(precinct)) IN ('nan', 'none') THEN '' ELSE trim(precinct) END AS precinct,
+        CASE WHEN house_number IS NULL OR lower(trim(house_number)) IN ('nan', 'none') THEN '' ELSE trim(house_number) END AS h,
+        CASE WHEN street_name IS NULL OR lower(trim(street_name)) IN ('nan', 'none') THEN '' ELSE trim(street_name) END AS s,
+        CASE WHEN apartment_number IS NULL OR lower(trim(apartment_number)) IN ('nan', 'none') THEN '' ELSE trim(apartment_number) END AS u
+    FROM voter_rows
+    WHERE upper(trim(coalesce(voter_status, ''))) = 'A'
+), l AS (
+    SELECT precinct,
+        CASE WHEN u <> '' THEN trim(concat_ws(' ', nullif(h, ''), nullif(s, '')) || ' Apt ' || u)
+             ELSE concat_ws(' ', nullif(h, ''), nullif(s, '')) END AS line
+    FROM b
+), per AS (
+    SELECT precinct, count(*) AS individuals, count(DISTINCT line) AS households FROM l GROUP BY 1
+)
+SELECT precinct, individuals, households FROM per
+UNION ALL
+SELECT 'TOTAL', cast(coalesce(sum(individuals), 0) AS BIGINT), cast(coalesce(sum(households), 0) AS BIGINT) FROM per
+"""

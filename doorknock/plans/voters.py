@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from doorknock.operators import summaries as S
 from doorknock.operators.canonical import active, canonical_voters, with_canonical
 from doorknock.operators.universe import Universe, count_universes, select_universe
+from doorknock.session import shared_dir
 from doorknock.sources.tables import read_table, voter_shards
+from doorknock.sources.writers import write_csv, write_table
 
 ELECTION_DAY = _dt.date(2026, 11, 3)
 
@@ -142,3 +144,132 @@ def summary_tables(spark: SparkSession, root: str) -> DataFrame:
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
     from doorknock.plans.canvass import walk_results
     return S.facet_values(active_voters(spark, root), walk_results(spark, root))
+
+
+def ingest_voter_file(spark: SparkSession, root: str) -> DataFrame:
+    """Read every voter-file shard by column name, derive the canonical fields
+    and write the canonical voter table partitioned by county, replacing any
+    earlier copy.  Returns the table as written.
+
+    Later jobs that read this table get partition pruning on county and
+    filter pushdown on the already-cleaned status and flags."""
+    table = canonical_voters(voter_shards(spark, root))
+    return write_table(table, shared_dir(spark, "canonical_voters"), partition_by=["county"])
+
+
+def summary_tables_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the statewide overview and the County, USC, STS and STH tables
+    (one folder per level, CSV with header) and return their rows."""
+    tables = S.district_summaries(active_voters(spark, root))
+    out = shared_dir(spark, "summary_tables")
+    write_csv(tables.repartition("level"), out, partition_by=["level"])
+    return tables
+
+
+def mail_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each active voter's learned probability of applying for a mail ballot."""
+    from doorknock.operators.models import mail_propensity
+    return mail_propensity(active_voters(spark, root))
+
+
+def support_level_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each active voter's learned probability of being a supporter."""
+    from doorknock.operators.models import support_score
+    from doorknock.plans.canvass import walk_results
+    return support_score(active_voters(spark, root), walk_results(spark, root))
+
+
+# Reference SQL (DuckDB, over a view named voter_rows) used by the tests.
+# The CTE derives the canonical fields the jobs above use.
+_ACTIVE_VOTERS_SQL = r"""
+WITH raw AS (
+    SELECT *,
+        try_cast(trim(age) AS DOUBLE) AS _age
+    FROM voter_rows
+), v AS (
+    SELECT *,
+        regexp_replace(trim(pa_id_number), '^(\d+)\.0+$', '\1') AS voter_id,
+        upper(trim(coalesce(voter_status, ''))) AS status,
+        nullif(trim(hh_id), '') AS household_key,
+        CASE WHEN isnan(_age) THEN NULL ELSE _age END AS age_num,
+        coalesce(trim(email), '') NOT IN ('', 'None', 'NONE', 'nan', 'NAN') AS has_email,
+        coalesce(trim(landline), '') NOT IN ('', 'None', 'NONE', 'nan', 'NAN') AS has_landline,
+        coalesce(trim(mobile), '') NOT IN ('', 'None', 'NONE', 'nan', 'NAN') AS has_mobile,
+        upper(trim(coalesce(mib_applied, ''))) AS mail_application,
+        upper(trim(coalesce(mib_ballot, ''))) AS mail_ballot,
+        CASE WHEN upper(trim(coalesce(mb_perm, ''))) IN ('TRUE', 'T', 'YES', 'Y', '1') THEN 'Y'
+             WHEN upper(trim(coalesce(mb_perm, ''))) IN ('FALSE', 'F', 'NO', 'N', '0') THEN 'N'
+             ELSE '' END AS mail_permanent
+    FROM raw
+)
+"""
+
+
+def _vote_count_sql(column: str) -> str:
+    value = f"try_cast(trim(cast({column} AS VARCHAR)) AS DOUBLE)"
+    return f"cast(coalesce(CASE WHEN isnan({value}) THEN NULL ELSE round({value}) END, 0) AS BIGINT)"
+
+
+COUNTY_UNIVERSE_COUNTS_SQL = _ACTIVE_VOTERS_SQL + f"""
+SELECT coalesce(county, '(Blank)') AS area, count(*) AS individuals,
+       count(DISTINCT household_key) + count(*) FILTER (WHERE household_key IS NULL) AS households
+FROM v
+WHERE status = 'A' AND age_num BETWEEN 30 AND 60 AND {_vote_count_sql('v4g')} BETWEEN 2 AND 4
+GROUP BY 1
+"""
+
+UNIVERSE_METRICS_SQL = _ACTIVE_VOTERS_SQL + """
+SELECT count(*) AS voters,
+       count(DISTINCT household_key) + count(*) FILTER (WHERE household_key IS NULL) AS households,
+       count(*) FILTER (WHERE has_email) AS emails,
+       count(*) FILTER (WHERE has_landline) AS landlines,
+       count(*) FILTER (WHERE has_mobile) AS mobiles,
+       count(DISTINCT county) AS counties,
+       count(DISTINCT precinct) AS precincts
+FROM v WHERE status = 'A'
+"""
+
+CONTACT_CHANNEL_COUNTS_SQL = _ACTIVE_VOTERS_SQL + """
+SELECT has_email, has_landline, has_mobile, count(*) AS voters
+FROM v WHERE status = 'A'
+GROUP BY 1, 2, 3
+"""
+
+AGE_BANDS_SQL = _ACTIVE_VOTERS_SQL + """
+SELECT band, band_order, count(*) AS voters FROM (
+    SELECT
+        CASE WHEN age_num IS NULL THEN 'Blank/Unknown' WHEN age_num < 18 THEN 'Under 18'
+             WHEN age_num <= 24 THEN '18-24' WHEN age_num <= 34 THEN '25-34'
+             WHEN age_num <= 44 THEN '35-44' WHEN age_num <= 54 THEN '45-54'
+             WHEN age_num <= 64 THEN '55-64' WHEN age_num <= 74 THEN '65-74' ELSE '75+' END AS band,
+        CASE WHEN age_num IS NULL THEN 99 WHEN age_num < 18 THEN 1 WHEN age_num <= 24 THEN 2
+             WHEN age_num <= 34 THEN 3 WHEN age_num <= 44 THEN 4 WHEN age_num <= 54 THEN 5
+             WHEN age_num <= 64 THEN 6 WHEN age_num <= 74 THEN 7 ELSE 8 END AS band_order
+    FROM v WHERE status = 'A')
+GROUP BY 1, 2
+"""
+
+BREAKDOWN_WITH_BLANKS_SQL = _ACTIVE_VOTERS_SQL + """
+SELECT 'Party' AS dimension, coalesce(nullif(trim(party), ''), 'Blank/Unknown') AS label, count(*) AS voters
+FROM v WHERE status = 'A' GROUP BY 1, 2
+UNION ALL
+SELECT 'Gender', coalesce(nullif(trim(gender), ''), 'Blank/Unknown'), count(*)
+FROM v WHERE status = 'A' GROUP BY 1, 2
+UNION ALL
+SELECT 'Age_Range', coalesce(nullif(trim(age_range), ''), 'Blank/Unknown'), count(*)
+FROM v WHERE status = 'A' GROUP BY 1, 2
+"""
+
+VOTE_HISTORY_DISTRIBUTION_SQL = _ACTIVE_VOTERS_SQL + f"""
+SELECT 'all' AS kind, {_vote_count_sql('v4a')} AS votes, count(*) AS voters FROM v WHERE status = 'A' GROUP BY 1, 2
+UNION ALL
+SELECT 'general', {_vote_count_sql('v4g')}, count(*) FROM v WHERE status = 'A' GROUP BY 1, 2
+UNION ALL
+SELECT 'primary', {_vote_count_sql('v4p')}, count(*) FROM v WHERE status = 'A' GROUP BY 1, 2
+"""
+
+MAIL_CHASE_UNIVERSE_SQL = _ACTIVE_VOTERS_SQL + """
+SELECT voter_id, mail_ballot, mail_permanent, has_mobile, county
+FROM v
+WHERE status = 'A' AND mail_application = 'APP' AND mail_ballot IN ('NV', 'NS')
+"""

@@ -2,12 +2,17 @@
 
 Every function takes and returns a :class:`pyspark.sql.Column` built from
 Spark's own functions, so the cleaning runs inside whole-stage code
-generation (the array lambdas used for per-word casing are interpreted, which
-is why callers apply them after filters).
+generation.  The one exception is per-word proper casing, whose rules have no
+built-in equivalent: it runs in an Arrow-batched pandas UDF after the text
+has been cleaned on the JVM side.
 """
 
 from __future__ import annotations
 
+import functools
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,28 +85,49 @@ def _cap_lambda(p: Column) -> Column:
     return F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
 
 
-def proper_case_word(w: Column) -> Column:
-    """Proper case for one word.
+_INITIAL = re.compile(r"[A-Z]\.")
+
+
+@functools.lru_cache(maxsize=1 << 16)
+def proper_case_text(text: str) -> str:
+    """Proper case of space-separated words (the text is already collapsed).
 
     Suffixes and initials ('Q.') are upper-cased; a word with an apostrophe
     is capitalised per apostrophe part, else a word with a hyphen per hyphen
-    part; any other word is capitalised.
-    """
-    uw = F.upper(w)
-    by_apostrophe = F.array_join(F.transform(F.split(F.lower(w), "'"), _cap_lambda), "'")
-    by_hyphen = F.array_join(F.transform(F.split(F.lower(w), "-"), _cap_lambda), "-")
-    return (F.when(w == "", F.lit(""))
-            .when(uw.isin(*NAME_SUFFIXES), uw)
-            .when(uw.rlike(r"^[A-Z]\.$"), uw)
-            .when(F.instr(w, "'") > 0, by_apostrophe)
-            .when(F.instr(w, "-") > 0, by_hyphen)
-            .otherwise(_cap_lambda(w)))
+    part; any other word is capitalised."""
+    words = []
+    for word in text.split(" "):
+        upper = word.upper()
+        if not word:
+            words.append("")
+        elif upper in NAME_SUFFIXES or _INITIAL.fullmatch(upper):
+            words.append(upper)
+        elif "'" in word:
+            words.append("'".join(part.capitalize() for part in word.lower().split("'")))
+        elif "-" in word:
+            words.append("-".join(part.capitalize() for part in word.lower().split("-")))
+        else:
+            words.append(word.lower().capitalize())
+    return " ".join(words)
+
+
+def _proper_case_series(texts: pd.Series) -> pd.Series:
+    # Names and places repeat heavily, so the per-word rules run once per
+    # distinct value (see the cache on proper_case_text).
+    return texts.map(lambda t: None if t is None else proper_case_text(t))
+
+
+@functools.lru_cache(maxsize=1)
+def _proper_case_udf():
+    return F.pandas_udf(_proper_case_series, "string")
 
 
 def proper_case(c: Column) -> Column:
-    """Proper-case every space-separated word of the collapsed text."""
-    s = collapse_spaces(c)
-    return F.array_join(F.transform(F.split(s, " "), proper_case_word), " ")
+    """Proper-case every word of the blank-cleaned, space-collapsed text.
+
+    Cleaning and collapsing are Spark expressions; only the word casing,
+    which has no built-in equivalent, runs in an Arrow-batched pandas UDF."""
+    return _proper_case_udf()(collapse_spaces(c))
 
 
 def capitalize(c: Column) -> Column:

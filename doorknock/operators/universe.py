@@ -136,7 +136,7 @@ class Universe:
                 conds.append(raw(name).isin(*picked))
         for name, picked in (("usc", self.usc), ("sts", self.sts), ("sth", self.sth)):
             if picked and raw(name) is not None:
-                text = F.regexp_replace(strip(raw(name).cast("string")), r"\.0+$", "")
+                text = F.col(f"_{name}_text") if f"_{name}_text" in columns else district_text(raw(name))
                 conds.append(text.isin(*picked))
         for name, picked in (("party_group", self.party), ("gender_group", self.gender),
                              ("age_range_label", self.age_range),
@@ -155,7 +155,8 @@ class Universe:
                 chosen = "v4a"
             if chosen in columns:
                 lo, hi = self.vote_history
-                conds.append(vote_count(F.col(chosen)).between(lo, hi))
+                count = F.col(f"_{chosen}_n") if f"_{chosen}_n" in columns else vote_count(F.col(chosen))
+                conds.append(count.between(lo, hi))
         if self.new_reg_months and self.new_reg_months > 0:
             since = F.add_months(F.lit(as_of), -int(self.new_reg_months))
             conds.append(F.col("registered_at") >= since.cast("timestamp"))
@@ -167,6 +168,19 @@ class Universe:
         return out
 
 
+def district_text(c: Column) -> Column:
+    """District number as compared by filters: trimmed text without a trailing .0."""
+    return F.regexp_replace(strip(c.cast("string")), r"\.0+$", "")
+
+
+def with_filter_fields(v: DataFrame) -> DataFrame:
+    """Add the derived values that many predicates share (vote counts and
+    district text), so a scan evaluating many universes computes them once."""
+    extra = {f"_{c}_n": vote_count(F.col(c)) for c in ("v4a", "v4g", "v4p") if c in v.columns}
+    extra.update({f"_{c}_text": district_text(F.col(c)) for c in ("usc", "sts", "sth") if c in v.columns})
+    return v.withColumns(extra)
+
+
 def select_universe(v: DataFrame, universe: Universe) -> DataFrame:
     return v.where(universe.predicate(v.columns))
 
@@ -177,6 +191,7 @@ def count_universes(v: DataFrame, named: dict) -> DataFrame:
     names = list(named)
     if not names:
         return v.sparkSession.createDataFrame([], "name string, voters bigint")
+    v = with_filter_fields(v)
     aggs = [F.count_if(named[n].predicate(v.columns)).alias(f"u{i}") for i, n in enumerate(names)]
     counts = v.agg(*aggs)
     pairs = F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"u{i}").cast("bigint").alias("voters"))

@@ -123,7 +123,7 @@ def clean_date_fields(v: DataFrame) -> DataFrame:
 def house_key(c: Column) -> Column:
     """First run of digits of a house number, else 0."""
     d = F.regexp_extract(blank(c), r"(\d+)", 1)
-    return F.coalesce(d.try_cast("decimal(38,0)").cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(d.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def unit_keys(c: Column) -> tuple[Column, Column, Column]:
@@ -131,7 +131,7 @@ def unit_keys(c: Column) -> tuple[Column, Column, Column]:
     s = F.regexp_replace(blank(c), " ", "")
     prefix = F.upper(F.regexp_extract(s, r"^([A-Za-z]*)", 1))
     number = F.regexp_extract(s, r"^[A-Za-z]*(\d*)", 1)
-    number = F.coalesce(number.try_cast("decimal(38,0)").cast("bigint"), F.lit(0).cast("bigint"))
+    number = F.coalesce(number.try_cast("bigint"), F.lit(0).cast("bigint"))
     present = s != ""
     return (present, F.when(present, prefix).otherwise(F.lit("")),
             F.when(present, number).otherwise(F.lit(0).cast("bigint")))
@@ -235,7 +235,7 @@ def household_addressee(n_names: Column, only_name: Column, n_last: Column, the_
 
 
 def household_mail_list(v: DataFrame) -> DataFrame:
-    """One mailing row per household key (trimmed hh_id, else address1|zip).
+    """One mailing row per household key (trimmed hh_id, else address1|cleaned zip).
 
     Members are ordered by full name, then voter_id.  Everything the
     addressee needs is an aggregate with constant memory per household (counts,
@@ -245,7 +245,7 @@ def household_mail_list(v: DataFrame) -> DataFrame:
     members = v.select(
         "voter_id", name_of(v).alias("name"), strip(F.coalesce(_c(v, "last_name"), F.lit(""))).alias("last"),
         address_of(v).alias("address1"), blank(_c(v, "mailing_city")).alias("city"),
-        blank(_c(v, "mailing_state")).alias("state"), blank(_c(v, "mailing_zip")).alias("zip"),
+        blank(_c(v, "mailing_state")).alias("state"), clean_zip(_c(v, "mailing_zip")).alias("zip"),
         strip(F.coalesce(_c(v, "hh_id"), F.lit(""))).alias("_hh"))
     members = members.withColumn(
         "household_key",

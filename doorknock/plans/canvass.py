@@ -81,3 +81,23 @@ def walk_results_stream(spark: SparkSession, root: str) -> DataFrame:
     from doorknock.streaming.results import run_results_stream
     return run_results_stream(spark, table_path(root, "walk_marks"),
                               shared_dir(spark, "streams", "walk_results"), "walk")
+
+
+# Reference SQL (DuckDB, over a view named street_marks) used by the tests.
+_MARK_SQL = "CASE WHEN upper(trim(coalesce({c}, ''))) IN ('X', 'Y', 'YES', 'TRUE', 'T', '1', 'CHECK', 'CHECKED') THEN 'X' ELSE '' END"
+
+INGEST_STREET_RESULTS_SQL = r"""
+WITH l AS (
+    SELECT regexp_replace(trim(pa_id_number), '^(\d+)\.0+$', '\1') AS voter_id,
+        """ + ",\n        ".join(_MARK_SQL.format(c=c) + f" AS {a}" for c, a in
+                                  (("mark_f", "f"), ("mark_a", "a"), ("mark_u", "u"), ("mark_nh", "not_home"),
+                                   ("yard_sign", "yard_sign"))) + r""",
+        CASE WHEN notes IS NULL OR lower(trim(notes)) IN ('nan', 'none') THEN '' ELSE trim(notes) END AS notes,
+        cast(uploaded_at AS TIMESTAMP) AS uploaded_at, upload_id, line_no
+    FROM street_marks
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY voter_id ORDER BY uploaded_at DESC, upload_id DESC, line_no DESC) AS k
+    FROM l WHERE voter_id <> ''
+)
+SELECT voter_id, f, a, u, not_home, yard_sign, notes, uploaded_at FROM r WHERE k = 1
+"""

@@ -10,7 +10,7 @@ from doorknock.operators import turfs as TF
 from doorknock.plans.canvass import street_results, walk_results
 from doorknock.plans.voters import active_voters, voters
 from doorknock.session import shared_dir
-from doorknock.sources.writers import read_csv, write_csv
+from doorknock.sources.writers import write_csv
 
 DOOR_TARGET = 50
 VOTER_TARGET = 100
@@ -59,9 +59,7 @@ def turf_packets_export(spark: SparkSession, root: str) -> DataFrame:
     files = roster.repartition("packet").sortWithinPartitions("packet", "voter_id")
     write_csv(files.drop("turf_id"), f"{out}/packets", partition_by=["packet"])
     write_csv(TF.turf_summary(turfed).coalesce(1), f"{out}/summary")
-    written = read_csv(spark, f"{out}/packets")
-    return written.select(F.regexp_replace("packet", "^Packet_-_", "").alias("turf_id"), "packet",
-                          "voter_id", "name", "address1", "county", "precinct")
+    return roster.select("turf_id", "packet", "voter_id", "name", "address1", "county", "precinct")
 
 
 def canvass_coverage_by_turf(spark: SparkSession, root: str) -> DataFrame:

@@ -149,12 +149,14 @@ def facet_values(spark: SparkSession, root: str) -> DataFrame:
 def ingest_voter_file(spark: SparkSession, root: str) -> DataFrame:
     """Read every voter-file shard by column name, derive the canonical fields
     and write the canonical voter table partitioned by county, replacing any
-    earlier copy.  Returns the table as written.
+    earlier copy.  Returns the rows written, with their values as derived
+    (a blank county is stored under the NULL partition).
 
     Later jobs that read this table get partition pruning on county and
     filter pushdown on the already-cleaned status and flags."""
     table = canonical_voters(voter_shards(spark, root))
-    return write_table(table, shared_dir(spark, "canonical_voters"), partition_by=["county"])
+    write_table(table, shared_dir(spark, "canonical_voters"), partition_by=["county"])
+    return table
 
 
 def summary_tables_export(spark: SparkSession, root: str) -> DataFrame:
@@ -273,3 +275,85 @@ SELECT voter_id, mail_ballot, mail_permanent, has_mobile, county
 FROM v
 WHERE status = 'A' AND mail_application = 'APP' AND mail_ballot IN ('NV', 'NS')
 """
+
+_GEO_LEVELS_SQL = [("County", "county"), ("Municipality", "municipality"), ("Precinct", "precinct"),
+                   ("USC", "usc"), ("STS", "sts"), ("STH", "sth"), ("School District", "school_district")]
+
+COUNTS_BY_AREA_SQL = _ACTIVE_VOTERS_SQL + ", long AS (" + " UNION ALL ".join(
+    f"SELECT '{label}' AS level, coalesce(cast({col} AS VARCHAR), '(Blank)') AS area, household_key "
+    f"FROM v WHERE status = 'A'" for label, col in _GEO_LEVELS_SQL) + """
+), agg AS (
+    SELECT level, area, count(*) AS individuals,
+           count(DISTINCT household_key) + count(*) FILTER (WHERE household_key IS NULL) AS households
+    FROM long GROUP BY 1, 2
+)
+SELECT level, area, individuals, households,
+       cast(row_number() OVER (PARTITION BY level ORDER BY individuals DESC, area) AS INTEGER) AS rank
+FROM agg
+"""
+
+CATEGORY_BREAKDOWNS_SQL = _ACTIVE_VOTERS_SQL + """
+, long AS (
+    SELECT 'party_group' AS dimension,
+           CASE WHEN upper(trim(coalesce(party, ''))) IN ('D', 'R') THEN upper(trim(party)) ELSE 'O' END AS label
+    FROM v WHERE status = 'A'
+    UNION ALL
+    SELECT 'gender_group',
+           CASE WHEN upper(trim(coalesce(gender, ''))) IN ('', 'NONE', 'NAN') THEN 'U' ELSE upper(trim(gender)) END
+    FROM v WHERE status = 'A'
+    UNION ALL
+    SELECT 'age_range', nullif(trim(age_range), '') FROM v WHERE status = 'A'
+), agg AS (
+    SELECT dimension, label, count(*) AS voters FROM long WHERE label IS NOT NULL AND label <> '' GROUP BY 1, 2
+)
+SELECT dimension, label, voters,
+       cast(row_number() OVER (PARTITION BY dimension ORDER BY voters DESC, label) AS INTEGER) AS rank
+FROM agg
+"""
+
+FACET_BOUNDS_SQL = _ACTIVE_VOTERS_SQL + r"""
+, s AS (
+    SELECT age_num,
+           try_cast(regexp_replace(coalesce(mb_aprop_score, ''), '[^0-9.\-]', '', 'g') AS DOUBLE) AS score
+    FROM v WHERE status = 'A'
+)
+SELECT cast(trunc(min(age_num)) AS BIGINT) AS age_min, cast(trunc(max(age_num)) AS BIGINT) AS age_max,
+       min(CASE WHEN isnan(score) THEN NULL ELSE score END) AS score_min,
+       max(CASE WHEN isnan(score) THEN NULL ELSE score END) AS score_max
+FROM s
+"""
+
+PARTY_SHARES_BY_COUNTY_SQL = _ACTIVE_VOTERS_SQL + """
+, c AS (
+    SELECT county,
+           CASE WHEN upper(trim(coalesce(party, ''))) IN ('D', 'R') THEN upper(trim(party)) ELSE 'O' END AS party_group,
+           count(*) AS voters
+    FROM v WHERE status = 'A' GROUP BY 1, 2
+)
+SELECT county, party_group, voters,
+       CASE WHEN sum(voters) OVER (PARTITION BY county) = 0 THEN 0.0
+            ELSE voters * 100.0 / sum(voters) OVER (PARTITION BY county) END AS share_pct
+FROM c
+"""
+
+
+def _method_sql(column: str | None) -> str:
+    if column is None:
+        return "'Did Not Vote'"
+    u = f"upper(trim(coalesce({column}, '')))"
+    return (f"CASE WHEN {u} = 'MB' THEN 'Mail Ballot' WHEN {u} = 'AP' THEN 'At Poll' "
+            f"WHEN {u} IN ('P', 'PV', 'PROVISIONAL') THEN 'Provisional' ELSE 'Did Not Vote' END")
+
+
+# Method columns present in the voter file; the other elections read as no vote.
+_PRESENT_METHOD_COLUMNS = {"g25_vm", "p25_vm", "g24_vm", "p24_vm", "g23_vm", "p23_vm", "g22_vm", "p22_vm",
+                           "g20_vm"}
+
+VOTE_METHOD_BY_COUNTY_SQL = _ACTIVE_VOTERS_SQL + ", long AS (" + " UNION ALL ".join(
+    f"SELECT county, '{kind}{year}' AS election, "
+    f"{_method_sql(f'{kind.lower()}{year}_vm' if f'{kind.lower()}{year}_vm' in _PRESENT_METHOD_COLUMNS else None)}"
+    f" AS method FROM v WHERE status = 'A'"
+    for kind in ("G", "P") for year in range(26, 19, -1)) + """
+)
+SELECT county, election, method, count(*) AS voters FROM long GROUP BY 1, 2, 3
+"""

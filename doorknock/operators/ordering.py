@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,12 +49,17 @@ def bucketed(df: DataFrame, keys: list, buckets: int | None = None) -> DataFrame
     """Rows range-partitioned and sorted on ``keys`` with their bucket and
     1-based position inside it, materialised in the checkpoint folder."""
     cols = _as_cols(keys)
-    ranged = (df.repartitionByRange(_buckets(df, buckets), *cols)
+    # Range partitioning samples its input in a separate job; keep the input
+    # so the sample and the shuffle do not both recompute it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (source.repartitionByRange(_buckets(df, buckets), *cols)
               .sortWithinPartitions(*cols)
               .withColumn("_bucket", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS) + 1))
-    return cut_lineage(ranged)
+    out = cut_lineage(ranged)
+    source.unpersist()
+    return out
 
 
 def rank_within(df: DataFrame, partition_cols: list[str], order_cols: list, name: str,

@@ -14,6 +14,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -71,3 +72,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     stages see exactly the same rows (used before order-dependent numbering)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest row count a request-derived table may have to be broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialise ``df`` and mark it for broadcast only when its measured row
+    count is within ``max_rows``; otherwise it stays a shuffle-join side.
+
+    Used for tables derived from requests (not from the voter file), whose size
+    usually is small but has no bound known in advance."""
+    df = cut_lineage(df)
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df.hint("merge")

@@ -41,6 +41,9 @@ def union_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
     paths = list(paths)
     if not paths:
         raise ValueError("no shards to read")
+    if len(paths) == 1 and os.path.isfile(paths[0]):
+        # One file has one schema: nothing to merge.
+        return spark.read.parquet(paths[0])
     try:
         return spark.read.option("mergeSchema", "true").parquet(*paths)
     except Exception as error:  # schema conflict between shards

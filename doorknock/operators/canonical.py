@@ -90,5 +90,10 @@ def canonical_voters(raw: DataFrame) -> DataFrame:
 
 
 def active(v: DataFrame) -> DataFrame:
-    """Records whose status is A (active voters)."""
+    """Records whose status is A (active voters).
+
+    A NULL raw status can never be active; saying so lets Parquet skip row
+    groups through the pushed-down IS NOT NULL test."""
+    if "voter_status" in v.columns:
+        v = v.where(F.col("voter_status").isNotNull())
     return v.where(F.col("status") == "A")

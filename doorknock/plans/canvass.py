@@ -101,3 +101,83 @@ WITH l AS (
 )
 SELECT voter_id, f, a, u, not_home, yard_sign, notes, uploaded_at FROM r WHERE k = 1
 """
+
+_WALK_LATEST_SQL = r"""
+WITH wl AS (
+    SELECT regexp_replace(trim(pa_id_number), '^(\d+)\.0+$', '\1') AS voter_id,
+        """ + _MARK_SQL.format(c="contacted") + r""" AS contacted,
+        CASE WHEN result IS NULL OR lower(trim(result)) IN ('nan', 'none') THEN '' ELSE trim(result) END AS result,
+        CASE WHEN support_level IS NULL OR lower(trim(support_level)) IN ('nan', 'none') THEN '' ELSE trim(support_level) END AS support_level,
+        """ + _MARK_SQL.format(c="follow_up") + r""" AS follow_up,
+        CASE WHEN notes IS NULL OR lower(trim(notes)) IN ('nan', 'none') THEN '' ELSE trim(notes) END AS walk_notes,
+        uploaded_at, upload_id, line_no
+    FROM walk_marks
+), w AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY voter_id ORDER BY uploaded_at DESC, upload_id DESC, line_no DESC) AS k
+                   FROM wl WHERE voter_id <> '') WHERE k = 1
+)
+"""
+
+# Active voters with both results attached and the follow-up flags.  Result
+# casing does not matter here: every test below ignores case.
+_FLAGGED_SQL = _WALK_LATEST_SQL + ", s AS (" + INGEST_STREET_RESULTS_SQL + r"""),
+v AS (
+    SELECT regexp_replace(trim(pa_id_number), '^(\d+)\.0+$', '\1') AS voter_id, county, precinct
+    FROM voter_rows WHERE upper(trim(coalesce(voter_status, ''))) = 'A'
+), j AS (
+    SELECT v.voter_id, v.county, v.precinct,
+        coalesce(s.f, '') AS f, coalesce(s.a, '') AS a, coalesce(s.u, '') AS u,
+        coalesce(s.not_home, '') AS not_home, coalesce(s.yard_sign, '') AS yard_sign, coalesce(s.notes, '') AS notes,
+        coalesce(w.contacted, '') AS contacted, coalesce(w.result, '') AS result,
+        coalesce(w.support_level, '') AS support_level, coalesce(w.follow_up, '') AS follow_up,
+        coalesce(w.walk_notes, '') AS walk_notes
+    FROM v LEFT JOIN s ON v.voter_id = s.voter_id LEFT JOIN w ON v.voter_id = w.voter_id
+), flagged AS (
+    SELECT *,
+        (f <> '' OR a <> '' OR u <> '' OR not_home <> '' OR yard_sign <> '' OR notes <> '' OR contacted <> ''
+         OR result <> '' OR support_level <> '' OR follow_up <> '' OR walk_notes <> '') AS is_contacted,
+        (not_home = 'X' OR replace(upper(result), ' ', '') IN ('NOTHOME', 'NH')) AS is_not_home,
+        follow_up = 'X' AS is_follow_up,
+        lower(support_level) = 'strong' AS is_strong, lower(support_level) = 'lean' AS is_lean,
+        lower(support_level) = 'undecided' AS is_undecided, lower(support_level) = 'oppose' AS is_oppose,
+        yard_sign = 'X' AS is_yard_sign
+    FROM j
+)
+"""
+
+JOIN_STREET_RESULTS_SQL = _FLAGGED_SQL + "SELECT voter_id, f, a, u, not_home, yard_sign, notes FROM flagged"
+
+FOLLOW_UP_STATS_SQL = _FLAGGED_SQL + """
+, c AS (
+    SELECT count(*) AS total, count(*) FILTER (WHERE is_contacted) AS contacted,
+        count(*) FILTER (WHERE is_not_home) AS not_home, count(*) FILTER (WHERE is_follow_up) AS follow_up,
+        count(*) FILTER (WHERE is_strong) AS strong, count(*) FILTER (WHERE is_undecided) AS undecided
+    FROM flagged
+), m AS (
+    SELECT 'contacted' AS measure, contacted AS voters, total FROM c
+    UNION ALL SELECT 'not_home', not_home, total FROM c
+    UNION ALL SELECT 'follow_up', follow_up, total FROM c
+    UNION ALL SELECT 'strong', strong, total FROM c
+    UNION ALL SELECT 'undecided', undecided, total FROM c
+)
+SELECT measure, voters, cast(round_even(voters * 100.0 / greatest(total, 1), 0) AS INTEGER) AS pct FROM m
+"""
+
+CAMPAIGN_LISTS_SQL = _FLAGGED_SQL + """
+SELECT 'Re-Knock' AS preset, voter_id, county FROM flagged WHERE is_not_home
+UNION ALL SELECT 'Follow-Up', voter_id, county FROM flagged WHERE is_follow_up
+UNION ALL SELECT 'GOTV', voter_id, county FROM flagged WHERE is_strong
+UNION ALL SELECT 'Persuasion', voter_id, county FROM flagged WHERE is_undecided
+UNION ALL SELECT 'yard_sign', voter_id, county FROM flagged WHERE is_contacted
+"""
+
+UNCONTACTED_UNIVERSE_SQL = _FLAGGED_SQL + "SELECT voter_id, county, precinct FROM flagged WHERE NOT is_contacted"
+
+PRECINCT_SUPPORT_TALLY_SQL = _FLAGGED_SQL + """
+SELECT county, precinct, count(*) AS voters,
+    count(*) FILTER (WHERE is_contacted) AS contacted, count(*) FILTER (WHERE is_not_home) AS not_home,
+    count(*) FILTER (WHERE is_strong) AS strong, count(*) FILTER (WHERE is_lean) AS lean,
+    count(*) FILTER (WHERE is_undecided) AS undecided, count(*) FILTER (WHERE is_oppose) AS oppose,
+    count(*) FILTER (WHERE is_yard_sign) AS yard_signs
+FROM flagged GROUP BY 1, 2
+"""

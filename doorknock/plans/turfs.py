@@ -150,3 +150,44 @@ SELECT precinct, individuals, households FROM per
 UNION ALL
 SELECT 'TOTAL', cast(coalesce(sum(individuals), 0) AS BIGINT), cast(coalesce(sum(households), 0) AS BIGINT) FROM per
 """
+
+
+def _blank_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR lower(trim({c})) IN ('nan', 'none') THEN '' ELSE trim({c}) END"
+
+
+_ADDRESS_LINE_SQL = (
+    f"CASE WHEN {_blank_sql('apartment_number')} <> '' THEN trim(concat_ws(' ', "
+    f"nullif({_blank_sql('house_number')}, ''), nullif({_blank_sql('street_name')}, '')) || ' Apt ' || "
+    f"{_blank_sql('apartment_number')}) ELSE concat_ws(' ', nullif({_blank_sql('house_number')}, ''), "
+    f"nullif({_blank_sql('street_name')}, '')) END")
+
+_DOOR_TURFS_SQL = rf"""
+WITH d AS (
+    SELECT regexp_replace(trim(pa_id_number), '^(\d+)\.0+$', '\1') AS voter_id, hh_id, county, municipality, precinct,
+        CASE WHEN coalesce(trim(hh_id), '') <> '' THEN trim(hh_id) ELSE {_ADDRESS_LINE_SQL} END AS door
+    FROM voter_rows WHERE upper(trim(coalesce(voter_status, ''))) = 'A'
+), n AS (
+    SELECT door, row_number() OVER (ORDER BY door) AS door_no FROM (SELECT DISTINCT door FROM d)
+), t AS (
+    SELECT d.*, (door_no - 1) // 50 + 1 AS turf_no, printf('Turf_%03d', (door_no - 1) // 50 + 1) AS turf_id
+    FROM d JOIN n USING (door)
+)
+"""
+
+TURFS_BY_DOORS_SQL = _DOOR_TURFS_SQL + "SELECT voter_id, turf_id FROM t"
+
+FIRST_TURFS_SQL = _DOOR_TURFS_SQL + "SELECT voter_id, turf_id FROM t WHERE turf_no <= 5"
+
+
+def _first_four_sql(c: str) -> str:
+    return (f"coalesce(array_to_string(list_slice(list_sort(list_distinct(list({_blank_sql(c)}) "
+            f"FILTER (WHERE {_blank_sql(c)} <> ''))), 1, 4), ', '), '') AS {c.replace('county', 'counties').replace('municipality', 'municipalities').replace('precinct', 'precincts')}")
+
+
+TURF_SUMMARY_SQL = _DOOR_TURFS_SQL + f"""
+SELECT turf_id, count(*) AS voters,
+    count(DISTINCT nullif(coalesce(trim(hh_id), ''), '')) + count(*) FILTER (WHERE coalesce(trim(hh_id), '') = '') AS households,
+    {_first_four_sql('county')}, {_first_four_sql('municipality')}, {_first_four_sql('precinct')}
+FROM t GROUP BY turf_id
+"""

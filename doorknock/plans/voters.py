@@ -357,3 +357,43 @@ VOTE_METHOD_BY_COUNTY_SQL = _ACTIVE_VOTERS_SQL + ", long AS (" + " UNION ALL ".j
 )
 SELECT county, election, method, count(*) AS voters FROM long GROUP BY 1, 2, 3
 """
+
+# Registration dates: M/D/YYYY, M/D/YY (00-68 are 20xx) or YYYY-MM-DD.
+_REGISTERED_AT_SQL = r"""
+CASE
+    WHEN regexp_full_match(trim(registration_date), '\d{4}-\d{1,2}-\d{1,2}') THEN try_strptime(printf('%04d-%02d-%02d',
+        cast(regexp_extract(trim(registration_date), '^(\d+)-(\d+)-(\d+)$', 1) AS INTEGER),
+        cast(regexp_extract(trim(registration_date), '^(\d+)-(\d+)-(\d+)$', 2) AS INTEGER),
+        cast(regexp_extract(trim(registration_date), '^(\d+)-(\d+)-(\d+)$', 3) AS INTEGER)), '%Y-%m-%d')
+    WHEN regexp_full_match(trim(registration_date), '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(printf('%04d-%02d-%02d',
+        cast(regexp_extract(trim(registration_date), '^(\d+)/(\d+)/(\d+)$', 3) AS INTEGER),
+        cast(regexp_extract(trim(registration_date), '^(\d+)/(\d+)/(\d+)$', 1) AS INTEGER),
+        cast(regexp_extract(trim(registration_date), '^(\d+)/(\d+)/(\d+)$', 2) AS INTEGER)), '%Y-%m-%d')
+    WHEN regexp_full_match(trim(registration_date), '\d{1,2}/\d{1,2}/\d{2}') THEN try_strptime(printf('%04d-%02d-%02d',
+        CASE WHEN cast(regexp_extract(trim(registration_date), '^(\d+)/(\d+)/(\d+)$', 3) AS INTEGER) <= 68
+             THEN 2000 ELSE 1900 END + cast(regexp_extract(trim(registration_date), '^(\d+)/(\d+)/(\d+)$', 3) AS INTEGER),
+        cast(regexp_extract(trim(registration_date), '^(\d+)/(\d+)/(\d+)$', 1) AS INTEGER),
+        cast(regexp_extract(trim(registration_date), '^(\d+)/(\d+)/(\d+)$', 2) AS INTEGER)), '%Y-%m-%d')
+END
+"""
+
+NEW_REGISTRATIONS_SQL = _ACTIVE_VOTERS_SQL + f"""
+, r AS (SELECT voter_id, status, county, {_REGISTERED_AT_SQL} AS registered_at FROM v)
+SELECT voter_id, registered_at, county FROM r
+WHERE status = 'A' AND registered_at >= TIMESTAMP '2026-05-03'
+"""
+
+SELECT_UNIVERSE_SQL = _ACTIVE_VOTERS_SQL + rf"""
+, s AS (
+    SELECT *,
+        CASE WHEN upper(trim(coalesce(party, ''))) IN ('D', 'R') THEN upper(trim(party)) ELSE 'O' END AS party_group,
+        CASE WHEN upper(trim(coalesce(gender, ''))) IN ('', 'NONE', 'NAN') THEN 'U' ELSE upper(trim(gender)) END AS gender_group,
+        try_cast(regexp_replace(coalesce(mb_aprop_score, ''), '[^0-9.\-]', '', 'g') AS DOUBLE) AS score
+    FROM v
+)
+SELECT voter_id, county, precinct FROM s
+WHERE status = 'A' AND party_group IN ('D', 'O') AND gender_group IN ('F', 'U')
+  AND age_num BETWEEN 25 AND 70 AND {_vote_count_sql('v4a')} BETWEEN 1 AND 4
+  AND CASE WHEN isnan(score) THEN NULL ELSE score END BETWEEN 10 AND 90
+  AND mail_application <> 'DEC' AND has_mobile
+"""

@@ -397,3 +397,15 @@ WHERE status = 'A' AND party_group IN ('D', 'O') AND gender_group IN ('F', 'U')
   AND CASE WHEN isnan(score) THEN NULL ELSE score END BETWEEN 10 AND 90
   AND mail_application <> 'DEC' AND has_mobile
 """
+
+CANONICAL_VOTERS_SQL = _ACTIVE_VOTERS_SQL + rf"""
+SELECT voter_id, status,
+    CASE WHEN upper(trim(coalesce(party, ''))) IN ('D', 'R') THEN upper(trim(party)) ELSE 'O' END AS party_group,
+    CASE WHEN upper(trim(coalesce(gender, ''))) IN ('', 'NONE', 'NAN') THEN 'U' ELSE upper(trim(gender)) END AS gender_group,
+    age_num, {_REGISTERED_AT_SQL} AS registered_at, has_email, has_landline, has_mobile,
+    mail_application, mail_ballot,
+    CASE WHEN isnan(try_cast(regexp_replace(coalesce(mb_aprop_score, ''), '[^0-9.\-]', '', 'g') AS DOUBLE)) THEN NULL
+         ELSE try_cast(regexp_replace(coalesce(mb_aprop_score, ''), '[^0-9.\-]', '', 'g') AS DOUBLE) END AS mail_score,
+    mail_permanent, household_key, county
+FROM v
+"""

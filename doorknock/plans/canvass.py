@@ -181,3 +181,22 @@ SELECT county, precinct, count(*) AS voters,
     count(*) FILTER (WHERE is_yard_sign) AS yard_signs
 FROM flagged GROUP BY 1, 2
 """
+
+
+def _title_runs_sql(c: str) -> str:
+    return (f"array_to_string(list_transform(regexp_extract_all(lower({c}), '(\\p{{L}}+|[^\\p{{L}}]+)'), "
+            f"lambda p: upper(substr(p, 1, 1)) || substr(p, 2)), '')")
+
+
+INGEST_WALK_RESULTS_SQL = _WALK_LATEST_SQL + f"""
+SELECT voter_id, contacted, {_title_runs_sql('result')} AS result,
+    {_title_runs_sql('support_level')} AS support_level, follow_up, walk_notes,
+    cast(uploaded_at AS TIMESTAMP) AS uploaded_at
+FROM w
+"""
+
+JOIN_WALK_RESULTS_SQL = _FLAGGED_SQL.replace(
+    "coalesce(w.result, '') AS result", f"coalesce({_title_runs_sql('w.result')}, '') AS result").replace(
+    "coalesce(w.support_level, '') AS support_level",
+    f"coalesce({_title_runs_sql('w.support_level')}, '') AS support_level") + \
+    "SELECT voter_id, contacted, result, support_level, follow_up, walk_notes FROM flagged"

@@ -409,3 +409,31 @@ SELECT voter_id, status,
     mail_permanent, household_key, county
 FROM v
 """
+
+SUMMARY_TABLES_SQL = _ACTIVE_VOTERS_SQL + """
+, c AS (
+    SELECT *,
+        CASE WHEN upper(trim(coalesce(party, ''))) IN ('D', 'R') THEN upper(trim(party)) ELSE 'O' END AS pg,
+        CASE WHEN upper(trim(coalesce(gender, ''))) IN ('', 'NONE', 'NAN') THEN 'U' ELSE upper(trim(gender)) END AS gg
+    FROM v WHERE status = 'A'
+), long AS (
+    SELECT 'State' AS level, 'All' AS area, * FROM c
+    UNION ALL SELECT 'County', cast(county AS VARCHAR), * FROM c
+    UNION ALL SELECT 'USC', cast(usc AS VARCHAR), * FROM c
+    UNION ALL SELECT 'STS', cast(sts AS VARCHAR), * FROM c
+    UNION ALL SELECT 'STH', cast(sth AS VARCHAR), * FROM c
+)
+SELECT level, area, count(*) AS voters,
+    count(DISTINCT household_key) + count(*) FILTER (WHERE household_key IS NULL) AS households,
+    count(*) FILTER (WHERE pg = 'D') AS dem, count(*) FILTER (WHERE pg = 'R') AS rep,
+    count(*) FILTER (WHERE pg = 'O') AS other,
+    count(*) FILTER (WHERE gg = 'M') AS male, count(*) FILTER (WHERE gg = 'F') AS female,
+    count(*) FILTER (WHERE gg NOT IN ('M', 'F')) AS neither,
+    count(*) FILTER (WHERE mail_application = 'APP') AS applied,
+    count(*) FILTER (WHERE mail_application = 'DEC') AS declined,
+    count(*) FILTER (WHERE mail_application = 'DNA') AS did_not_apply,
+    count(*) FILTER (WHERE mail_ballot = 'NS') AS not_sent, count(*) FILTER (WHERE mail_ballot = 'NV') AS not_voted,
+    count(*) FILTER (WHERE mail_ballot = 'V') AS voted, count(*) FILTER (WHERE mail_permanent = 'Y') AS permanent,
+    count(*) FILTER (WHERE has_email) AS emails, count(*) FILTER (WHERE has_mobile) AS mobiles
+FROM long GROUP BY 1, 2
+"""

@@ -168,3 +168,32 @@ def test_household_mail_list_matches_grouping(spark, sf01):
             want = "Current Resident"
         expected = proper_case_text(" ".join(want.split()))
         assert got.loc[key, "name"] == expected, key
+
+
+def test_area_breakdown_rounds_exact_halves_to_even(spark, data_root):
+    from fractions import Fraction
+
+    from doorknock.plans import areas
+
+    def half_even(num, den):
+        if den == 0:
+            return 0.0
+        x = Fraction(num * 1000, den)
+        q, r = divmod(x.numerator, x.denominator)
+        if 2 * r > x.denominator or (2 * r == x.denominator and q % 2 == 1):
+            q += 1
+        return q / 10
+
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_root, folder)
+        rows = areas.read_area_summary(spark, root).toPandas()
+        rows["mail_ballots_returned"] = rows["mail_ballots_returned"].where(
+            rows["mail_ballots_returned"] != 0, rows["mail_voters"])
+        got = areas.area_breakdown(spark, root).toPandas().set_index(["county", "municipality"])
+        for (county, muni), g in rows.groupby(["county", "municipality"]):
+            r = got.loc[(county, muni)]
+            total, approved = int(g["total_voters"].sum()), int(g["mail_applications_approved"].sum())
+            assert r["dem_pct"] == half_even(int(g["dem_voters"].sum()), total)
+            assert r["return_pct"] == half_even(int(g["mail_ballots_returned"].sum()), approved)
+            assert r["outstanding_pct"] == half_even(int(g["mail_ballots_outstanding"].sum()), approved)
+        assert sorted(got["rank"]) == list(range(1, len(got) + 1))

@@ -100,3 +100,19 @@ def test_household_addressee(spark):
             F.lit(min(last_set) if last_set else None),
             F.lit(len([d for d in dedup if d])), F.lit(dedup[0]), F.lit(dedup[1]), F.lit(dedup[2]))
         assert spark.range(1).select(col).first()[0] == want
+
+
+def test_proper_case_column_equals_plain_rule_on_real_values(spark, sf01):
+    import os
+    from doorknock.functions.text import collapse_spaces, proper_case_text
+    raw = spark.read.parquet(os.path.join(sf01, "voter_rows.parquet"))
+    vals = None
+    for c in ("first_name", "middle_name", "last_name", "name_suffix", "street_name", "mailing_city"):
+        d = raw.select(F.col(c).alias("x")).distinct()
+        vals = d if vals is None else vals.unionByName(d)
+    # Made-up names covering apostrophes, hyphens, suffixes and initials.
+    made_up = spark.createDataFrame([(x,) for x in ["o'neil-SMITH jr", "mary-jo o'brien IV", "iii", "v.",
+                                                    "ann  q.  lee", "x'", "-a-"]], "x string")
+    rows = vals.unionByName(made_up).distinct().select(
+        proper_case(F.col("x")).alias("p"), collapse_spaces(F.col("x")).alias("c")).collect()
+    assert all(r.p == proper_case_text(r.c) for r in rows)

@@ -197,3 +197,62 @@ def test_area_breakdown_rounds_exact_halves_to_even(spark, data_root):
             assert r["return_pct"] == half_even(int(g["mail_ballots_returned"].sum()), approved)
             assert r["outstanding_pct"] == half_even(int(g["mail_ballots_outstanding"].sum()), approved)
         assert sorted(got["rank"]) == list(range(1, len(got) + 1))
+
+
+def test_title_case_places_matches_plain_rule(spark, sf01):
+    from doorknock.operators.lists import PLACE_WORDS, title_case_place
+
+    def rule(value):
+        if value is None or value.strip().lower() in ("nan", "none"):
+            return ""
+        return " ".join(PLACE_WORDS.get(w.upper(), w[:1].upper() + w[1:].lower())
+                        for w in value.strip().replace("_", " ").split())
+
+    raw = spark.read.parquet(os.path.join(sf01, "voter_rows.parquet"))
+    vals = None
+    for c in ("municipality", "precinct", "street_name"):
+        d = raw.select(F.col(c).alias("x")).distinct()
+        vals = d if vals is None else vals.unionByName(d)
+    # Made-up place names with underscores, fixed words and odd spacing.
+    made_up = spark.createDataFrame([(x,) for x in ["NORTH_WARD usc 3", " ne  GOP hq ", "iv_pa_rd", "nan"]],
+                                    "x string")
+    for r in vals.unionByName(made_up).distinct().select("x", title_case_place(F.col("x")).alias("t")).collect():
+        assert r["t"] == rule(r["x"]), r["x"]
+
+
+def test_facet_values_match_direct_listing(spark, sf01):
+    v = voters.active_voters(spark, sf01).toPandas()
+    walk = canvass.walk_results(spark, sf01).toPandas()
+    got = {}
+    for r in voters.facet_values(spark, sf01).collect():
+        got.setdefault(r["facet"], []).append((r["position"], r["value"]))
+    got = {k: [val for _, val in sorted(vs)] for k, vs in got.items()}
+
+    def district(x):
+        s = "" if x is None else str(x).strip()
+        s = "" if s.lower() in ("nan", "none", "null") else s
+        if s.replace(".", "", 1).isdigit() and s.split(".")[-1].strip("0") == "" and "." in s:
+            s = s.split(".")[0]
+        return str(int(s)) if s.isdigit() else s
+
+    def numbers_first(values, key):
+        return sorted(values, key=lambda x: (0, key(x), x.encode()) if key(x) is not None else (1, 0, x.encode()))
+
+    def number(x):
+        try:
+            return float(x)
+        except ValueError:
+            return None
+
+    for label, col in (("County", "county"), ("Municipality", "municipality"), ("Precinct", "precinct"),
+                       ("School District", "school_district"), ("HH-Party", "hh_party"),
+                       ("CalculatedParty", "calculated_party")):
+        want = sorted({x for x in v[col].dropna() if str(x).strip()}, key=lambda x: x.encode())
+        assert got.get(label, []) == want, label
+    for label, col in (("USC", "usc"), ("STS", "sts"), ("STH", "sth")):
+        values = {district(x) for x in v[col]} - {""}
+        assert got.get(label, []) == numbers_first(values, number), label
+    for col in ("party_group", "gender_group", "mail_application", "mail_ballot", "mail_permanent"):
+        assert got.get(col, []) == sorted({x for x in v[col] if x}, key=lambda x: x.encode()), col
+    levels = sorted({x for x in walk["support_level"] if x}, key=lambda x: x.encode())
+    assert got["support_level"] == (levels or ["Lean", "Oppose", "Strong", "Undecided"])

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from doorknock.sources.headers import VOTER_HEADERS, resolve_headers
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -73,11 +75,26 @@ def union_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def voter_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All voter-file records: every shard under the voter table's path."""
+    """All voter-file records: every shard under the voter table's path, with
+    the state's headers resolved to the field names the jobs use."""
     path = table_path(root, "voter_rows")
     if os.path.isdir(path):
         shards = sorted(os.path.join(dp, f) for dp, _, files in os.walk(path)
                         for f in files if f.endswith(".parquet"))
         if shards:
-            return union_shards(spark, shards)
-    return union_shards(spark, [path])
+            return resolve_headers(union_shards(spark, shards), VOTER_HEADERS)
+    return resolve_headers(union_shards(spark, [path]), VOTER_HEADERS)
+
+
+def read_manifest(spark: SparkSession, manifest_path: str, tier: str) -> DataFrame:
+    """Voter records of one tier (``index`` or ``detail``) of a shard manifest:
+    a JSON object ``{tier: {"shards": [{"key": "<relative path>"}, ...]}}``.
+
+    The manifest is metadata (one entry per shard); its keys are read on the
+    driver and the shards are scanned by Spark like any other table."""
+    manifest = spark.read.option("multiLine", "true").json(manifest_path)
+    keys = [row["key"] for row in manifest.select(F.explode(f"`{tier}`.shards").alias("s"))
+            .select("s.key").collect()]
+    base = os.path.dirname(manifest_path)
+    paths = [k if "://" in k or k.startswith("/") else os.path.join(base, k) for k in keys]
+    return resolve_headers(union_shards(spark, paths), VOTER_HEADERS)

@@ -48,3 +48,60 @@ def test_stream_restart_equals_batch(spark, sf01):
     key = sorted(tuple(r) for r in batch.collect())
     assert sorted(tuple(r) for r in streamed.collect()) == key
     assert sorted(tuple(r) for r in again.collect()) == key
+
+
+def test_state_headers_and_manifest(spark):
+    import json
+
+    from pyspark.sql import Row
+
+    from doorknock.operators.canonical import canonical_voters
+    from doorknock.sources.tables import read_manifest
+
+    folder = tempfile.mkdtemp(prefix="manifest-")
+    # Made-up voters with the state's own headers, spread over three shards:
+    # one lacks Email, one reorders columns, one stores House Number as a number.
+    spark.createDataFrame([Row(**{"PA ID Number": "007.00", "VoterStatus": " a ", "FirstName": "ann",
+                                  "LastName": "LEE", "Cell": "717.555.0101", "Email": "a@example.org"})]) \
+        .write.parquet(f"{folder}/detail/0.parquet")
+    spark.createDataFrame([Row(**{"VoterStatus": "I", "PA ID Number": "8", "LastName": "KIM",
+                                  "FirstName": "bob", "Cell": "nan"})]) \
+        .write.parquet(f"{folder}/detail/1.parquet")
+    spark.createDataFrame([Row(**{"PA ID Number": "9", "VoterStatus": "A", "House Number": 12,
+                                  "Mobile": 7175550102.0})]).write.parquet(f"{folder}/detail/2.parquet")
+    manifest = {"detail": {"shards": [{"key": f"detail/{i}.parquet"} for i in range(3)]},
+                "index": {"shards": [{"key": "detail/0.parquet"}]}}
+    with open(f"{folder}/manifest.json", "w") as fh:
+        json.dump(manifest, fh)
+    v = read_manifest(spark, f"{folder}/manifest.json", "detail")
+    assert {"pa_id_number", "voter_status", "first_name", "last_name", "mobile", "email"} <= set(v.columns)
+    got = sorted((r["voter_id"], r["status"], r["has_mobile"], r["has_email"])
+                 for r in canonical_voters(v).collect())
+    assert got == [("007", "A", True, True), ("8", "I", False, False), ("9", "A", True, False)]
+    assert read_manifest(spark, f"{folder}/manifest.json", "index").count() == 1
+
+
+def test_result_sheets_from_csv(spark):
+    from doorknock.sources.sheets import read_result_sheets
+
+    folder = tempfile.mkdtemp(prefix="sheets-")
+    # Made-up result sheets: loose headers, a quoted multi-line note, a blank ID.
+    with open(f"{folder}/week1.csv", "w") as fh:
+        fh.write('Voter ID,F,A,U,Not Home,Yard Sign,Comments\n'
+                 '001,X,,,,,"call back\nafter 5"\n'
+                 '002,,yes,,,,\n'
+                 ',X,,,,,\n'
+                 '001,,,,x,,\n')
+    lines = read_result_sheets(spark, folder, "street")
+    rows = sorted(((r["pa_id_number"] or ""), r["line_no"]) for r in lines.collect())
+    assert rows == [("", 4), ("001", 2), ("001", 5), ("002", 3)]
+    latest = {r["voter_id"]: r for r in C.latest_street_results(lines).collect()}
+    assert set(latest) == {"001", "002"}
+    assert latest["001"]["not_home"] == "X" and latest["001"]["f"] == ""
+    assert latest["002"]["a"] == "X"
+
+    with open(f"{folder}/../walk-{os.path.basename(folder)}.csv", "w") as fh:
+        fh.write('PA ID,Contact,Outcome,Support,Followup,Notes\n001,y,NOT HOME ,,T,\n')
+    walk = C.latest_walk_results(read_result_sheets(spark, f"{folder}/../walk-{os.path.basename(folder)}.csv", "walk"))
+    r = walk.first()
+    assert (r["voter_id"], r["contacted"], r["result"], r["follow_up"]) == ("001", "X", "Not Home", "X")

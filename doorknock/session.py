@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -69,10 +70,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder so that retries and later
-    stages see exactly the same rows (used before order-dependent numbering)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table under the shared checkpoint
+    folder and return the table read back, so that retries and later stages
+    see exactly the same rows (used before order-dependent numbering and for
+    generated row ids).
+
+    A written table rather than ``DataFrame.checkpoint``: the latter stores
+    Java-serialised rows and computes its input twice (once to count, once
+    to write), while Parquet is columnar and later reads prune columns."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "doorknock-lineage", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # Largest row count a request-derived table may have to be broadcast.

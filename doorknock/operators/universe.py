@@ -124,6 +124,9 @@ class Universe:
     def predicate(self, columns, as_of: _dt.date = _dt.date(2026, 11, 3)) -> Column:
         """One boolean Column over a frame from ``with_canonical``."""
         conds = [F.col("status") == "A"]
+        if "voter_status" in columns:
+            # A NULL status is never active; this test reaches the Parquet scan.
+            conds.insert(0, F.col("voter_status").isNotNull())
 
         def raw(name):
             return F.col(name) if name in columns else None

@@ -84,26 +84,29 @@ def rank_within(df: DataFrame, partition_cols: list[str], order_cols: list, name
             .drop("_bucket", "_pos", "_offset", "_g", "_first"))
 
 
-def _transitions(sizes: np.ndarray, capacity: int):
-    """For every entry fill 0..capacity: (bins opened, fill on exit)."""
+def _transitions(sizes: np.ndarray, starts: np.ndarray, capacity: int):
+    """For every entry fill 0..capacity: (bins opened, fill on exit).
+
+    ``sizes`` are the items' sizes in an open bin, ``starts`` their sizes
+    when they open a bin."""
     fill = np.arange(capacity + 1, dtype=np.int64)
     opened = np.zeros(capacity + 1, dtype=np.int64)
-    for i, x in enumerate(sizes):
+    for i, (x, y) in enumerate(zip(sizes, starts)):
         cut = (fill == 0) | (fill + x > capacity)
         opened += cut
-        fill = np.minimum(np.where(cut, x, fill + x), capacity)
+        fill = np.minimum(np.where(cut, y, fill + x), capacity)
         if (fill == fill[0]).all():
             # Every entry state now continues identically.
-            rest_open, rest_fill = _run(sizes[i + 1:], capacity, 0, int(fill[0]))
+            rest_open, rest_fill = _run(sizes[i + 1:], starts[i + 1:], capacity, 0, int(fill[0]))
             return opened + rest_open, np.full(capacity + 1, rest_fill, dtype=np.int64)
     return opened, fill
 
 
-def _run(sizes, capacity: int, count: int, fill: int, out=None):
-    for j, x in enumerate(sizes):
+def _run(sizes, starts, capacity: int, count: int, fill: int, out=None):
+    for j, (x, y) in enumerate(zip(sizes, starts)):
         if fill == 0 or fill + x > capacity:
             count += 1
-            fill = int(x)
+            fill = int(y)
         else:
             fill = fill + int(x)
         fill = min(fill, capacity)
@@ -121,24 +124,29 @@ _SUMMARY = T.StructType([
 
 
 def next_fit(df: DataFrame, partition_cols: list[str], order_cols: list, size_col: str,
-             capacity: int, name: str, buckets: int | None = None) -> DataFrame:
+             capacity: int, name: str, buckets: int | None = None,
+             start_size_col: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based bin of each item within its partition key.
 
     Items are taken in ``order_cols`` order; an item joins the open bin
     unless the bin is non-empty and the item would take it over
-    ``capacity``.  An item larger than ``capacity`` sits alone in its bin."""
+    ``capacity``.  An item larger than ``capacity`` sits alone in its bin.
+    ``start_size_col`` gives an item's size when it opens a bin, where that
+    differs (a heading repeated at the top of each sheet, say)."""
     part = F.to_json(F.struct(*[F.col(c) for c in partition_cols])) if partition_cols else F.lit("")
     ranged = bucketed(df.withColumn("_part", part), ["_part", *order_cols], buckets)
-    items = ranged.select("_bucket", "_pos", "_part", F.col(size_col).cast("bigint").alias("_size"))
+    items = ranged.select("_bucket", "_pos", "_part", F.col(size_col).cast("bigint").alias("_size"),
+                          F.col(start_size_col or size_col).cast("bigint").alias("_start"))
 
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pos")
         parts = pdf["_part"].to_numpy()
         sizes = pdf["_size"].to_numpy(dtype=np.int64)
+        opening = pdf["_start"].to_numpy(dtype=np.int64)
         starts = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]])
         first_end = starts[1] if len(starts) > 1 else len(parts)
-        opened, exit_fill = _transitions(sizes[:first_end], capacity)
-        last_count, last_fill = _run(sizes[starts[-1]:], capacity, 0, 0)
+        opened, exit_fill = _transitions(sizes[:first_end], opening[:first_end], capacity)
+        last_count, last_fill = _run(sizes[starts[-1]:], opening[starts[-1]:], capacity, 0, 0)
         return pd.DataFrame({
             "_bucket": [int(pdf["_bucket"].iloc[0])], "first_part": [parts[0]],
             "last_part": [parts[-1]], "multi": [len(starts) > 1],
@@ -168,13 +176,14 @@ def next_fit(df: DataFrame, partition_cols: list[str], order_cols: list, size_co
         pdf = pdf.sort_values("_pos")
         parts = pdf["_part"].to_numpy()
         sizes = pdf["_size"].to_numpy(dtype=np.int64)
+        opening = pdf["_start"].to_numpy(dtype=np.int64)
         out = np.zeros(len(pdf), dtype=np.int64)
         starts = list(np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]])) + [len(parts)]
         for k in range(len(starts) - 1):
             lo, hi = starts[k], starts[k + 1]
             count, fill = (int(pdf["_count0"].iloc[0]), int(pdf["_fill0"].iloc[0])) if k == 0 else (0, 0)
             seg = np.zeros(hi - lo, dtype=np.int64)
-            _run(sizes[lo:hi], capacity, count, fill, seg)
+            _run(sizes[lo:hi], opening[lo:hi], capacity, count, fill, seg)
             out[lo:hi] = seg
         return pd.DataFrame({"_bucket": pdf["_bucket"].to_numpy(), "_pos": pdf["_pos"].to_numpy(),
                              name: out})

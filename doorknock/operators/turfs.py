@@ -184,6 +184,35 @@ def walk_sheet_pages(street: DataFrame, capacity: int = WALK_SHEET_CAPACITY,
     return packed.select("precinct", "street", "address", F.col("sheet").cast("int").alias("sheet"))
 
 
+# Street-list layout: units per sheet, address cost base + per_voter * n, and
+# a street heading printed where a street starts and again at the top of
+# each new sheet the street continues on.
+STREET_SHEET_CAPACITY = 458
+STREET_SHEET_ADDRESS_BASE = 14
+STREET_SHEET_PER_VOTER = 14
+STREET_SHEET_HEADING = 14
+
+
+def street_list_pages(street: DataFrame, capacity: int = STREET_SHEET_CAPACITY,
+                      base: int = STREET_SHEET_ADDRESS_BASE, per_voter: int = STREET_SHEET_PER_VOTER,
+                      heading: int = STREET_SHEET_HEADING) -> DataFrame:
+    """Pack each precinct's street-list addresses, in walking order, onto
+    printed sheets; a street's heading costs space where the street starts and
+    on every new sheet it continues onto."""
+    groups = (street.groupBy("precinct", F.col("street_group").alias("street"),
+                             F.col("address_line").alias("address"))
+              .agg(F.min("seq").alias("first_seq"), F.count("*").alias("n")))
+    street_start = groups.groupBy("precinct", "street").agg(F.min("first_seq").alias("_street_first"))
+    sized = (groups.join(street_start, ["precinct", "street"])
+             .withColumn("_body", F.lit(base) + F.lit(per_voter) * F.col("n"))
+             .withColumn("_cost", F.col("_body") + F.when(F.col("first_seq") == F.col("_street_first"),
+                                                          F.lit(heading)).otherwise(F.lit(0)))
+             .withColumn("_opening", F.col("_body") + F.lit(heading)))
+    packed = next_fit(sized, ["precinct"], ["first_seq", "street", "address"], "_cost", capacity, "sheet",
+                      start_size_col="_opening")
+    return packed.select("precinct", "street", "address", F.col("sheet").cast("int").alias("sheet"))
+
+
 def precinct_household_counts(v: DataFrame) -> DataFrame:
     """Individuals and distinct address lines per precinct, plus a TOTAL row."""
     line = address_line(_c(v, "house_number"), _c(v, "street_name"), _c(v, "apartment_number"))

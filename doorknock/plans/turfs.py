@@ -86,6 +86,11 @@ def walk_sheet_pages(spark: SparkSession, root: str) -> DataFrame:
     return TF.walk_sheet_pages(street_list(spark, root))
 
 
+def street_list_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet number of every address of the street list, per precinct."""
+    return TF.street_list_pages(street_list(spark, root))
+
+
 def street_tracking_table(spark: SparkSession, root: str) -> DataFrame:
     cols = ["precinct", "street_group", "address_line", "full_name", "phone", "party", "sex", "age",
             "voter_id", *C.STREET_FIELDS, "seq"]

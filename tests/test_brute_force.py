@@ -256,3 +256,23 @@ def test_facet_values_match_direct_listing(spark, sf01):
         assert got.get(col, []) == sorted({x for x in v[col] if x}, key=lambda x: x.encode()), col
     levels = sorted({x for x in walk["support_level"] if x}, key=lambda x: x.encode())
     assert got["support_level"] == (levels or ["Lean", "Oppose", "Strong", "Undecided"])
+
+
+def test_street_list_pages_is_sequential_packing_with_headings(spark, sf01):
+    pages = turfs.street_list_pages(spark, sf01).toPandas()
+    groups = turfs.address_groups(spark, sf01).toPandas()
+    merged = groups.merge(pages, on=["precinct", "street", "address"])
+    assert len(merged) == len(groups) == len(pages)
+    for _, g in merged.groupby("precinct"):
+        g = g.sort_values("first_seq")
+        sheet, fill, previous_street, want = 0, 0, None, []
+        for street, n in zip(g["street"], g["voters"]):
+            body = 14 + 14 * n
+            cost = body + (14 if street != previous_street else 0)
+            if fill == 0 or fill + cost > 458:
+                sheet, fill = sheet + 1, body + 14
+            else:
+                fill += cost
+            previous_street = street
+            want.append(sheet)
+        assert list(g["sheet"]) == want

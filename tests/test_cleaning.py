@@ -1,4 +1,7 @@
-"""Cleaning rules on small hand-built rows, odd values included."""
+"""Cleaning rules on small hand-built rows, odd values included.
+
+All names, phone numbers, addresses and dates below are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 

@@ -17,6 +17,7 @@ from doorknock.functions.dates import format_us_date
 from doorknock.functions.text import (blank, capitalize, col_or_null, district_rule, id_rule,
                                       join_nonempty, proper_case, strip)
 from doorknock.operators.summaries import ELECTIONS, election_columns
+from doorknock.session import cut_lineage
 
 # Words kept in a fixed form by place-name title casing (walk lists).
 PLACE_WORDS = {
@@ -205,12 +206,14 @@ def mail_list(v: DataFrame) -> DataFrame:
                     clean_zip(_c(v, "mailing_zip")).alias("zip"))
 
 
-def smallest_k(df: DataFrame, key: str, value: str, k: int) -> DataFrame:
-    """The ``k`` smallest distinct ``value`` per ``key`` as columns value_1..value_k.
+def smallest_k(df: DataFrame, key: str, value: str, k: int, count_as: str | None = None) -> DataFrame:
+    """The ``k`` smallest distinct ``value`` per ``key`` as columns value_1..value_k
+    (and, if ``count_as`` is given, the number of rows per key).
 
     Each step is a min-aggregation (combined map-side), so memory per group
     stays constant however many rows share a key."""
-    out = df.groupBy(key).agg(F.min(value).alias(f"{value}_1"))
+    first = [F.min(value).alias(f"{value}_1")] + ([F.count("*").alias(count_as)] if count_as else [])
+    out = df.groupBy(key).agg(*first)
     for i in range(2, k + 1):
         prev = out.select(key, F.col(f"{value}_{i - 1}").alias("_prev"))
         nxt = (df.join(prev, key).where(F.col(value) > F.col("_prev"))
@@ -259,10 +262,12 @@ def household_mail_list(v: DataFrame) -> DataFrame:
         F.min(F.struct("name", "voter_id", "address1", "city", "state", "zip")).alias("_first"))
     # One representative per name ignoring case: its first spelling in order.
     reps = (members.where(named).groupBy("household_key", F.lower("name").alias("_lower"))
-            .agg(F.min(F.struct("name", "voter_id")).alias("rep")))
-    counts = reps.groupBy("household_key").agg(F.count("*").alias("k"))
-    top = smallest_k(reps.select("household_key", "rep"), "household_key", "rep", 3)
-    joined = per_hh.join(counts, "household_key", "left").join(top, "household_key", "left")
+            .agg(F.min(F.struct("name", "voter_id")).alias("rep"))
+            .select("household_key", "rep"))
+    # Read by every step of smallest_k: materialise it once.
+    reps = cut_lineage(reps)
+    top = smallest_k(reps, "household_key", "rep", 3, count_as="k")
+    joined = per_hh.join(top, "household_key", "left")
     addressee = household_addressee(
         F.col("n_names"), F.col("only_name"), F.col("n_last"), F.col("the_last"),
         F.coalesce(F.col("k"), F.lit(0)), F.col("rep_1")["name"], F.col("rep_2")["name"],

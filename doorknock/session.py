@@ -93,10 +93,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     count is within ``max_rows``; otherwise it stays a shuffle-join side.
 
     Used for tables derived from requests (not from the voter file), whose size
-    usually is small but has no bound known in advance.  The table is kept
-    (memory, then disk) so that counting it does not mean computing it twice;
-    it is deterministic, so a lost block is simply recomputed."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    usually is small but has no bound known in advance.  The table is written
+    once (see :func:`cut_lineage`), so counting it does not mean computing it
+    twice."""
+    df = cut_lineage(df)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df.hint("merge")

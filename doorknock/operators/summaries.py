@@ -133,10 +133,8 @@ def party_shares_by_county(v: DataFrame) -> DataFrame:
 
 def vote_method(c: Column) -> Column:
     u = F.upper(F.coalesce(strip(c), F.lit("")))
-    out = F.when(F.lit(False), F.lit(None))
-    for code, label in METHODS.items():
-        out = out.when(u == code, F.lit(label))
-    return out.otherwise(F.lit(DID_NOT_VOTE))
+    items = [x for code, label in METHODS.items() for x in (F.lit(code), F.lit(label))]
+    return F.coalesce(F.element_at(F.create_map(*items), u), F.lit(DID_NOT_VOTE))
 
 
 def election_columns(v: DataFrame, election: str) -> tuple[Column, Column]:

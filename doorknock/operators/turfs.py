@@ -213,6 +213,34 @@ def street_list_pages(street: DataFrame, capacity: int = STREET_SHEET_CAPACITY,
     return packed.select("precinct", "street", "address", F.col("sheet").cast("int").alias("sheet"))
 
 
+# Door-list layout: units per sheet, a line per voter, an address heading and
+# a street heading; an address may run onto the next sheet, where both
+# headings are printed again.
+DOOR_SHEET_CAPACITY = 415
+DOOR_SHEET_PER_VOTER = 24
+DOOR_SHEET_ADDRESS = 25
+DOOR_SHEET_STREET = 29
+
+
+def door_list_pages(doors: DataFrame, capacity: int = DOOR_SHEET_CAPACITY, per_voter: int = DOOR_SHEET_PER_VOTER,
+                    address_heading: int = DOOR_SHEET_ADDRESS, street_heading: int = DOOR_SHEET_STREET) -> DataFrame:
+    """Sheet number of every door-list line, per precinct, in door order.
+
+    ``doors`` is the door list.  A line costs its voter row plus the address
+    heading if it opens an address and the street heading if it opens a
+    street; a line that opens a new sheet carries both headings."""
+    first_in_address = doors.groupBy("precinct", "street", "address").agg(F.min("seq").alias("_a0"))
+    first_in_street = doors.groupBy("precinct", "street").agg(F.min("seq").alias("_s0"))
+    sized = (doors.join(first_in_address, ["precinct", "street", "address"])
+             .join(first_in_street, ["precinct", "street"])
+             .withColumn("_cost", F.lit(per_voter)
+                         + F.when(F.col("seq") == F.col("_a0"), F.lit(address_heading)).otherwise(F.lit(0))
+                         + F.when(F.col("seq") == F.col("_s0"), F.lit(street_heading)).otherwise(F.lit(0)))
+             .withColumn("_opening", F.lit(per_voter + address_heading + street_heading)))
+    packed = next_fit(sized, ["precinct"], ["seq"], "_cost", capacity, "sheet", start_size_col="_opening")
+    return packed.select("precinct", "voter_id", "seq", F.col("sheet").cast("int").alias("sheet"))
+
+
 def precinct_household_counts(v: DataFrame) -> DataFrame:
     """Individuals and distinct address lines per precinct, plus a TOTAL row."""
     line = address_line(_c(v, "house_number"), _c(v, "street_name"), _c(v, "apartment_number"))

@@ -91,6 +91,11 @@ def street_list_pages(spark: SparkSession, root: str) -> DataFrame:
     return TF.street_list_pages(street_list(spark, root))
 
 
+def door_list_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet number of every door-list line, per precinct."""
+    return TF.door_list_pages(door_list(spark, root))
+
+
 def street_tracking_table(spark: SparkSession, root: str) -> DataFrame:
     cols = ["precinct", "street_group", "address_line", "full_name", "phone", "party", "sex", "age",
             "voter_id", *C.STREET_FIELDS, "seq"]

@@ -276,3 +276,23 @@ def test_street_list_pages_is_sequential_packing_with_headings(spark, sf01):
             previous_street = street
             want.append(sheet)
         assert list(g["sheet"]) == want
+
+
+def test_door_list_pages_is_sequential_packing_per_line(spark, sf01):
+    pages = turfs.door_list_pages(spark, sf01).toPandas()
+    doors = turfs.door_list(spark, sf01).toPandas()
+    merged = doors.merge(pages, on=["precinct", "seq"], suffixes=("", "_p"))
+    assert len(merged) == len(doors) == len(pages)
+    for _, g in merged.groupby("precinct"):
+        g = g.sort_values("seq")
+        sheet, fill, prev_street, prev_address, want = 0, 0, None, None, []
+        for street, address in zip(g["street"], g["address"]):
+            cost = 24 + (25 if (street, address) != (prev_street, prev_address) else 0) \
+                + (29 if street != prev_street else 0)
+            if fill == 0 or fill + cost > 415:
+                sheet, fill = sheet + 1, 24 + 25 + 29
+            else:
+                fill += cost
+            prev_street, prev_address = street, address
+            want.append(sheet)
+        assert list(g["sheet"]) == want

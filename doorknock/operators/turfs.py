@@ -213,6 +213,31 @@ def street_list_pages(street: DataFrame, capacity: int = STREET_SHEET_CAPACITY,
     return packed.select("precinct", "street", "address", F.col("sheet").cast("int").alias("sheet"))
 
 
+# Walk-list layout: units per sheet, address cost base + per_voter * n, and a
+# street heading where a street starts and on each new sheet it continues on.
+WALK_LIST_CAPACITY = 446
+WALK_LIST_ADDRESS_BASE = 23
+WALK_LIST_PER_VOTER = 17
+WALK_LIST_HEADING = 24
+
+
+def walk_list_pages(walk: DataFrame, capacity: int = WALK_LIST_CAPACITY, base: int = WALK_LIST_ADDRESS_BASE,
+                    per_voter: int = WALK_LIST_PER_VOTER, heading: int = WALK_LIST_HEADING) -> DataFrame:
+    """Sheet number of every walk-list address (street, house number, unit)
+    per precinct, in walking order; ``walk`` is the walk list."""
+    groups = (walk.groupBy("precinct", "street", "house_number", "unit")
+              .agg(F.min("seq").alias("first_seq"), F.count("*").alias("n")))
+    street_start = groups.groupBy("precinct", "street").agg(F.min("first_seq").alias("_street_first"))
+    sized = (groups.join(street_start, ["precinct", "street"])
+             .withColumn("_body", F.lit(base) + F.lit(per_voter) * F.col("n"))
+             .withColumn("_cost", F.col("_body") + F.when(F.col("first_seq") == F.col("_street_first"),
+                                                          F.lit(heading)).otherwise(F.lit(0)))
+             .withColumn("_opening", F.col("_body") + F.lit(heading)))
+    packed = next_fit(sized, ["precinct"], ["first_seq"], "_cost", capacity, "sheet", start_size_col="_opening")
+    return packed.select("precinct", "street", "house_number", "unit", "first_seq",
+                         F.col("sheet").cast("int").alias("sheet"))
+
+
 # Door-list layout: units per sheet, a line per voter, an address heading and
 # a street heading; an address may run onto the next sheet, where both
 # headings are printed again.

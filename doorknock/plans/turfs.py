@@ -96,6 +96,11 @@ def door_list_pages(spark: SparkSession, root: str) -> DataFrame:
     return TF.door_list_pages(door_list(spark, root))
 
 
+def walk_list_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet number of every walk-list address, per precinct."""
+    return TF.walk_list_pages(walk_list(spark, root))
+
+
 def street_tracking_table(spark: SparkSession, root: str) -> DataFrame:
     cols = ["precinct", "street_group", "address_line", "full_name", "phone", "party", "sex", "age",
             "voter_id", *C.STREET_FIELDS, "seq"]

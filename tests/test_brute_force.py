@@ -296,3 +296,26 @@ def test_door_list_pages_is_sequential_packing_per_line(spark, sf01):
             prev_street, prev_address = street, address
             want.append(sheet)
         assert list(g["sheet"]) == want
+
+
+def test_walk_list_pages_is_sequential_packing(spark, sf01):
+    pages = turfs.walk_list_pages(spark, sf01).toPandas()
+    walk = turfs.walk_list(spark, sf01).toPandas()
+    groups = (walk.groupby(["precinct", "street", "house_number", "unit"], dropna=False)
+              .agg(first_seq=("seq", "min"), n=("seq", "size")).reset_index())
+    assert len(groups) == len(pages)
+    merged = groups.merge(pages, on=["precinct", "street", "house_number", "unit", "first_seq"])
+    assert len(merged) == len(groups)
+    for _, g in merged.groupby("precinct"):
+        g = g.sort_values("first_seq")
+        sheet, fill, prev, want = 0, 0, None, []
+        for street, n in zip(g["street"], g["n"]):
+            body = 23 + 17 * n
+            cost = body + (24 if street != prev else 0)
+            if fill == 0 or fill + cost > 446:
+                sheet, fill = sheet + 1, body + 24
+            else:
+                fill += cost
+            prev = street
+            want.append(sheet)
+        assert list(g["sheet"]) == want

@@ -51,6 +51,13 @@ def union_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
     except Exception as error:  # schema conflict between shards
         if not isinstance(error, AnalysisException) and "merge" not in str(error).lower():
             raise
+    # Folders are expanded into their files (listed by Spark, on any file
+    # system) so that each file's own schema decides how it is read.
+    files = []
+    for p in paths:
+        listed = spark.read.parquet(p).inputFiles()
+        files.extend(sorted(listed) if len(listed) > 1 else [p])
+    paths = files
     schemas = {p: _schema_of(spark, p) for p in paths}
     types: dict[str, set] = {}
     order: list[str] = []
@@ -78,11 +85,6 @@ def voter_shards(spark: SparkSession, root: str) -> DataFrame:
     """All voter-file records: every shard under the voter table's path, with
     the state's headers resolved to the field names the jobs use."""
     path = table_path(root, "voter_rows")
-    if os.path.isdir(path):
-        shards = sorted(os.path.join(dp, f) for dp, _, files in os.walk(path)
-                        for f in files if f.endswith(".parquet"))
-        if shards:
-            return resolve_headers(union_shards(spark, shards), VOTER_HEADERS)
     return resolve_headers(union_shards(spark, [path]), VOTER_HEADERS)
 
 

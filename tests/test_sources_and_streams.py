@@ -105,3 +105,18 @@ def test_result_sheets_from_csv(spark):
     walk = C.latest_walk_results(read_result_sheets(spark, f"{folder}/../walk-{os.path.basename(folder)}.csv", "walk"))
     r = walk.first()
     assert (r["voter_id"], r["contacted"], r["result"], r["follow_up"]) == ("001", "X", "Not Home", "X")
+
+
+def test_folder_of_conflicting_shards(spark):
+    from doorknock.sources.tables import voter_shards
+
+    root = tempfile.mkdtemp(prefix="tables-")
+    folder = os.path.join(root, "voter_rows.parquet")
+    os.makedirs(folder)
+    # Made-up records: the same column stored as text in one shard, as a number in another.
+    import pyarrow as pa
+    pq.write_table(pa.table({"pa_id_number": ["1"], "house_number": ["12B"]}), os.path.join(folder, "a.parquet"))
+    pq.write_table(pa.table({"pa_id_number": ["2"], "house_number": pa.array([34], pa.int64())}),
+                   os.path.join(folder, "b.parquet"))
+    got = sorted((r["pa_id_number"], r["house_number"]) for r in voter_shards(spark, root).collect())
+    assert got == [("1", "12B"), ("2", "34")]

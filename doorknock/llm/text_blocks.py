@@ -22,6 +22,17 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # Separators of plain words: everything in ASCII that is neither a letter nor a digit.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text with A-Z and the accented capitals of Latin-1 in lower case."""
+    out = LOWER[data]
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1
+    capital = second[(data[second] >= 0x80) & (data[second] <= 0x9E) & (data[second] != 0x97)]
+    out[capital] += 32
+    return out
+
+
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)

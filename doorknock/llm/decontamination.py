@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorknock.llm.text_blocks import PUNCTUATION, lowered, mix, text_blocks, word_hashes, words
+from doorknock.llm.text_blocks import PUNCTUATION, lowered, mix, span_hashes, text_blocks, words
 
 # 1: the word counts; 0: any word may stand there.
 MASKS = ("11111", "1101011", "1010101011", "11000110001")
@@ -42,7 +42,7 @@ def _hashed(column: pa.Array):
     for row, data, offsets in text_blocks(column):
         data = lowered(data)
         starts, ends, first = words(data, offsets, PUNCTUATION)
-        yield row, word_hashes(data, starts, ends), first
+        yield row, span_hashes(data, starts, ends), first
 
 
 class _Items:

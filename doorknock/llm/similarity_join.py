@@ -9,8 +9,8 @@ signature tree over each unit of at most a few hundred nodes.
 Large buckets are never brought together.  A bucket is cut into chunks, each
 joined to the bucket's first node, which connects most groups of copies in
 one pass.  A second pass takes only those buckets whose nodes are still in
-different components and joins every chunk of the nodes outside the bucket's
-main component with every chunk of the bucket, so no pair is left out.
+different components and joins the nodes outside the bucket's main component
+with each other and with that component, chunk by chunk, so no pair is left out.
 """
 
 from __future__ import annotations
@@ -126,24 +126,31 @@ def _first_units(members: DataFrame) -> DataFrame:
     return own.union(lead).distinct().select(F.xxhash64("bucket", "chunk").alias("unit"), "node")
 
 
-def _open_units(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """For buckets with several components: chunks of the nodes outside the main one x chunks of all."""
-    known = (members.join(roots, "node", "left")
-             .select("bucket", "node", "nodes", F.coalesce("root", "node").alias("root")))
-    sizes = known.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.max("nodes").alias("nodes"))
-    main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("m"), F.max("nodes").alias("all"))
-            .where(F.col("m.n") < F.col("all"))
-            .select("bucket", F.col("m.root").alias("main"),
-                    F.ceil((F.col("all") - F.col("m.n")) / CHUNK).alias("rest_chunks"),
-                    F.ceil(F.col("all") / CHUNK).alias("all_chunks")))
-    known = known.join(main, "bucket")
-    to = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
-    rest = (known.where("root != main")
-            .select("bucket", F.pmod(F.xxhash64("node"), "rest_chunks").alias("i"),
-                    F.explode(to(F.col("all_chunks"))).alias("j"), "node"))
-    every = (known.select("bucket", F.pmod(F.xxhash64("node"), "all_chunks").alias("j"),
-                          F.explode(to(F.col("rest_chunks"))).alias("i"), "node").select("bucket", "i", "j", "node"))
-    return rest.union(every).distinct().select(F.xxhash64("bucket", "i", "j").alias("unit"), "node")
+def _chunked(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Units that bring every node of ``left`` together with every node of ``right`` under the same key."""
+    count = lambda side, n: side.groupBy(key).agg(F.ceil(F.count("*") / CHUNK).alias(n))
+    chunks = count(left, "lefts").join(count(right, "rights"), key)
+    to = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    a = left.join(chunks, key).select(key, F.pmod(F.xxhash64("node"), "lefts").alias("i"), to("rights").alias("j"), "node")
+    b = right.join(chunks, key).select(key, to("lefts").alias("i"), F.pmod(F.xxhash64("node"), "rights").alias("j"), "node")
+    return a.union(b).distinct().select(F.xxhash64(key, "i", "j").alias("unit"), "node")
+
+
+def _open_units(members: DataFrame, roots: DataFrame, staging: Staging) -> DataFrame:
+    """Units for the pairs that share a bucket but no component yet.
+
+    Nodes outside a bucket's main component meet each other by bucket, but meet
+    the main component's nodes only once, however many buckets they share."""
+    known = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    sizes = known.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("m"), F.sum("n").alias("all"))
+            .where(F.col("m.n") < F.col("all")).select("bucket", F.col("m.root").alias("main")))
+    known = staging.keep(known.join(main, "bucket"))
+    rest = known.where("root != main")
+    outside = rest.select("main", "node").distinct()
+    inside = known.where("root = main").select("main", "node").distinct()
+    return _chunked(rest.select("bucket", "node"), rest.select("bucket", "node"), "bucket").union(
+        _chunked(outside, inside, "main"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -173,11 +180,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     first = staging.keep(_join_units(_distinct_units(_first_units(members.where(F.col("band") < FIRST_BANDS))),
                                      sets, percent))
     roots = connected_components(first, staging)
-    second = staging.keep(_join_units(_distinct_units(_open_units(members, roots)), sets, percent))
+    second = staging.keep(_join_units(_distinct_units(_open_units(members, roots, staging)), sets, percent))
     roots = connected_components(first.union(second), staging)
     staging.release(members, sets)
-    placed = (profiles.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
-    smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "root", "left").select(
+    nodes = (profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+             .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    smallest = nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    answers = nodes.join(smallest, "root").select("node", "component_id")
+    return profiles.join(answers, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -34,7 +34,7 @@ def lowered(data: np.ndarray) -> np.ndarray:
 
 
 _random = np.random.default_rng(20240229)
-_BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE = _random.integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 _PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -94,13 +94,15 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE)
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word: differences of one prefix polynomial over the block."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, variant: int = 0) -> np.ndarray:
+    """A 64-bit hash of each span: differences of one prefix polynomial over the block.
+
+    The two variants are independent."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     prefix = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * _power_table(_BASE, len(data)), out=prefix[1:])
-    return mix((prefix[ends] - prefix[starts]) * _power_table(_BASE_INVERSE, len(data))[starts])
+    np.cumsum(_BYTE[variant][data] * _power_table(_BASE, len(data)), out=prefix[1:])
+    return mix((prefix[ends] - prefix[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -110,7 +112,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
     without words has an empty set."""
     data = LOWER[data]
     starts, ends, first = words(data, offsets)
-    hashed = word_hashes(data, starts, ends)
+    hashed = span_hashes(data, starts, ends)
     runs = np.zeros(max(0, len(hashed) - width + 1), dtype=np.uint64)
     for j in range(width if len(runs) else 0):
         runs += hashed[j:j + len(runs)] * _PLACE[j]

@@ -1,8 +1,9 @@
 """Byte contexts of whole texts: what stands before each byte, in coarse classes.
 
 A context is the classes of the ORDER bytes before a byte.  With 64 classes
-there are at most 64**3 contexts, so tables over them have a fixed bound
-whatever the size of the corpus.
+there are at most 64**4 contexts, and tables keep a row for no more than
+MOST_ROWS of them a length, so models have a fixed bound whatever the size of
+the corpus.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ import pyarrow as pa
 
 from doorknock.llm.text_blocks import text_blocks
 
-ORDER, CLASS_BITS = 3, 6
-CONTEXTS = 1 << ORDER * CLASS_BITS
+ORDER, CLASS_BITS = 4, 6
+MOST_ROWS = 1 << 15
 END = 0xFF  # stands behind every text; UTF-8 never uses it
 
 
@@ -64,27 +65,34 @@ def gram_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes, counts = [], []
     for _, data, offsets in text_blocks(column):
         symbols, found, _ = contexts(data, offsets)
-        values, n = np.unique((found << 8 | symbols).astype(np.int32), return_counts=True)
-        codes.append(values.astype(np.int64))
+        values, n = np.unique(found << 8 | symbols, return_counts=True)
+        codes.append(values)
         counts.append(n)
     return counted(codes, counts)
 
 
+def frequent_contexts(codes: np.ndarray, counts: np.ndarray, most: int = MOST_ROWS) -> list[np.ndarray]:
+    """For each length 0 .. ORDER, the contexts in these gram counts; the ``most`` frequent ones, sorted."""
+    found = [np.zeros(1, dtype=np.int64)]
+    for depth in range(1, ORDER + 1):
+        values, n = counted([codes >> 8 & ((1 << CLASS_BITS * depth) - 1)], [counts])
+        found.append(np.sort(values[np.argsort(-n, kind="stable")[:most]]))
+    return found
+
+
 class ContextTable:
-    """A row of 256 values per known context; an unknown context uses its longest known suffix.
+    """A row of values per known context and byte; another context uses its longest known suffix.
 
     ``row`` maps every context to its row."""
 
     def __init__(self, known: list[np.ndarray], rows: Callable[[int, np.ndarray], np.ndarray]):
-        """``known[d]``: the contexts of length d (sorted); ``rows(d, contexts)``: their values."""
-        every = np.arange(CONTEXTS)
-        self.row = np.zeros(CONTEXTS, dtype=np.int32)
+        """``known``: see :func:`frequent_contexts`; ``rows(length, contexts)``: their values."""
+        self.row = np.zeros(1, dtype=np.int32)
         parts, start = [], 0
         for depth, found in enumerate(known):
-            suffix = every & ((1 << CLASS_BITS * depth) - 1)
-            at = np.minimum(np.searchsorted(found, suffix), max(len(found) - 1, 0))
-            hit = found[at] == suffix if len(found) else np.zeros(CONTEXTS, dtype=bool)
-            self.row[hit] = start + at[hit]
+            if depth:
+                self.row = np.tile(self.row, 1 << CLASS_BITS)
+            self.row[found] = start + np.arange(len(found))
             parts += [rows(depth, found[i:i + 2048]) for i in range(0, len(found), 2048)]
             start += len(found)
         self.values = np.concatenate(parts)

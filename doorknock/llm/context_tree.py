@@ -1,6 +1,6 @@
 """Context-tree weighting: a byte model of the corpus and the code length of texts.
 
-Each byte is eight binary decisions.  For every context of up to three bytes
+Each byte is eight binary decisions.  For every context of up to four bytes
 and every decision, the corpus counts give a Krichevsky-Trofimov estimate; the
 weighting mixes the estimates of all context lengths by how well each has
 coded the corpus.  Counts are frozen, so the probability of a byte in a
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from doorknock.llm.byte_contexts import CLASS_BITS, ORDER, ContextTable, counted
+from doorknock.llm.byte_contexts import CLASS_BITS, ORDER, ContextTable, counted, frequent_contexts
 
 _HALF = np.log(0.5)
 
@@ -80,6 +80,4 @@ def context_tree(codes: np.ndarray, counts: np.ndarray) -> ContextTable:
             total += np.log10(np.where(symbol >> (7 - k) & 1, p, 1 - p))
         return total.astype(np.float32)
 
-    known = [np.unique((codes >> 8) & ((1 << CLASS_BITS * d) - 1)) for d in range(ORDER + 1)]
-    known[0] = np.zeros(1, dtype=np.int64)
-    return ContextTable(known, rows)
+    return ContextTable(frequent_contexts(codes, counts), rows)

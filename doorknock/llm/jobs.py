@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.llm.decontamination import benchmark_overlaps
+from doorknock.llm.fingerprints import compare_fingerprints
+from doorknock.llm.language_id import predict_languages, train_languages
+from doorknock.llm.language_model import score_texts
+from doorknock.llm.line_dedup import drop_repeated_lines
 from doorknock.llm.mixing import mix_sources
+from doorknock.llm.personal_data import KINDS, find_personal_data
 from doorknock.llm.sharding import shard_documents
 from doorknock.llm.similarity_join import near_duplicate_groups
 from doorknock.llm.toxicity import ToxicityModel, toxicity_scores, train_toxicity
@@ -23,6 +28,49 @@ def _toxicity_model(spark: SparkSession, root: str) -> ToxicityModel:
                           read_table(spark, root, "labels").where(~_held_out(5, 0)))
 
 
+def _joined_spans(spans: Column) -> Column:
+    """kind:start:end of every span, by kind and start, joined by commas."""
+    order = F.transform(spans, lambda s: F.struct(
+        F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("k"), s["start"].alias("start"), s["end"].alias("end"),
+        F.concat_ws(":", s["kind"], s["start"], s["end"]).alias("text")))
+    return F.array_join(F.transform(F.array_sort(order), lambda s: s["text"]), ",")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = find_personal_data(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(_joined_spans(F.col("base")), 256).alias("base_sha256"),
+                        _joined_spans(F.concat("base", "added")).alias("spans"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under models of the documents not held out."""
+    held = _held_out(7, 2)
+    scores = score_texts(read_table(spark, root, "documents").withColumn("train", ~held))
+    return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = read_table(spark, root, "documents")
+    found = predict_languages(docs, train_languages(docs.where(~_held_out(4, 2))))
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, likeness to an edited version and to the next document."""
+    found = compare_fingerprints(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next", "common_start")
+
+
+def lines_kept(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once lines that many documents repeat are dropped."""
+    kept = drop_repeated_lines(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the passage's place."""
     return benchmark_overlaps(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

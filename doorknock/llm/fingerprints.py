@@ -34,6 +34,15 @@ def _powers(n: int) -> list[list[np.ndarray]]:
     return _tables
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """x modulo the prime, by adding the high bits to the low ones."""
+    prime, bits = np.uint64(PRIME), np.uint64(31)
+    x = (x & prime) + (x >> bits)
+    x = (x & prime) + (x >> bits)
+    x[x >= prime] -= prime
+    return x
+
+
 class PrefixHashes:
     """Hashes of all prefixes of a text, by code points."""
 
@@ -43,21 +52,26 @@ class PrefixHashes:
         self.prefix = []
         for powers, _ in _powers(self.length + 1):
             sums = np.zeros(self.length + 1, dtype=np.uint64)
-            np.cumsum(points * powers[:self.length] % np.uint64(PRIME), out=sums[1:])
-            self.prefix.append(sums % np.uint64(PRIME))
+            np.cumsum(_reduced(points * powers[:self.length]), out=sums[1:])
+            self.prefix.append(_reduced(sums))
 
     def spans(self, starts: np.ndarray, length: int) -> np.ndarray:
         """62-bit hashes of the spans of ``length`` that begin at ``starts``; equal spans have equal hashes."""
         out = np.zeros(len(starts), dtype=np.uint64)
         for prefix, (_, inverse) in zip(self.prefix, _powers(self.length + 1)):
-            part = (prefix[starts + length] + np.uint64(PRIME) - prefix[starts]) % np.uint64(PRIME)
-            out = (out << np.uint64(31)) | part * inverse[starts] % np.uint64(PRIME)
+            part = _reduced(prefix[starts + length] + np.uint64(PRIME) - prefix[starts])
+            out = (out << np.uint64(31)) | _reduced(part * inverse[starts])
         return out
 
     def windows(self, length: int) -> np.ndarray:
         """Hashes of all spans of ``length``; of the whole text if it is shorter."""
         length = min(length, self.length)
-        return self.spans(np.arange(self.length - length + 1), length)
+        n = self.length - length + 1
+        out = np.zeros(n, dtype=np.uint64)
+        for prefix, (_, inverse) in zip(self.prefix, _powers(self.length + 1)):
+            part = _reduced(prefix[length:] + np.uint64(PRIME) - prefix[:n])
+            out = (out << np.uint64(31)) | _reduced(part * inverse[:n])
+        return out
 
 
 def span_equal(a: PrefixHashes, i: int, b: PrefixHashes, j: int, length: int) -> bool:

@@ -2,17 +2,11 @@
 
 Every function takes and returns a :class:`pyspark.sql.Column` built from
 Spark's own functions, so the cleaning runs inside whole-stage code
-generation.  The one exception is per-word proper casing, whose rules have no
-built-in equivalent: it runs in an Arrow-batched pandas UDF after the text
-has been cleaned on the JVM side.
+generation.
 """
 
 from __future__ import annotations
 
-import functools
-import re
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,53 +79,25 @@ def _cap_lambda(p: Column) -> Column:
     return F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
 
 
-_INITIAL = re.compile(r"[A-Z]\.")
-
-
-@functools.lru_cache(maxsize=1 << 16)
-def proper_case_text(text: str) -> str:
-    """Proper case of one already-collapsed string, in plain Python.
-
-    Suffixes and initials ('Q.') are upper-cased; a word with an apostrophe
-    is capitalised per apostrophe part, else a word with a hyphen per hyphen
-    part; any other word is capitalised."""
-    words = []
-    for word in text.split(" "):
-        upper = word.upper()
-        if not word:
-            words.append("")
-        elif upper in NAME_SUFFIXES or _INITIAL.fullmatch(upper):
-            words.append(upper)
-        elif "'" in word:
-            words.append("'".join(part.capitalize() for part in word.lower().split("'")))
-        elif "-" in word:
-            words.append("-".join(part.capitalize() for part in word.lower().split("-")))
-        else:
-            words.append(word.lower().capitalize())
-    return " ".join(words)
-
-
-def _proper_case_series(texts: pd.Series) -> pd.Series:
-    # Names and places repeat heavily, so the per-word rules run once per
-    # distinct value (see the cache on proper_case_text).
-    return texts.map(lambda t: None if t is None else proper_case_text(t))
-
-
-@functools.lru_cache(maxsize=1)
-def _proper_case_udf():
-    return F.pandas_udf(_proper_case_series, "string")
+# Stands, with a space, where a word continues after a capitalised part.
+_JOINT = "\ue000"
 
 
 def proper_case(c: Column) -> Column:
     """Proper-case every word of the blank-cleaned, space-collapsed text.
 
-    Cleaning and collapsing are Spark expressions; only the word casing,
-    which has no built-in equivalent, runs in an Arrow-batched pandas UDF.
-    Measured on 121k names this beat an all-JVM form (``initcap`` plus array
-    lambdas for apostrophe, hyphen and suffix words) by about 2x: the lambdas
-    are interpreted, while the UDF sees each distinct value once thanks to
-    the cache on :func:`proper_case_text`."""
-    return _proper_case_udf()(collapse_spaces(c))
+    ``initcap`` starts a capital after each space only.  So a joint and a space
+    are put behind every apostrophe, and behind every hyphen of a word without
+    apostrophe, and taken out again afterwards.  Generational suffixes that
+    stand alone are then put back in upper case."""
+    text = collapse_spaces(c)
+    # A word start with no apostrophe ahead in the word, or the end of the last match in the same word.
+    text = F.regexp_replace(text, r"((?:(?<![^ ])(?=[^ ']*(?: |$))|\G(?!^))[^ -]*-)", f"$1{_JOINT} ")
+    text = F.initcap(F.replace(text, F.lit("'"), F.lit(f"'{_JOINT} ")))
+    text = F.replace(text, F.lit(f"{_JOINT} "), F.lit(""))
+    for suffix in NAME_SUFFIXES:
+        text = F.regexp_replace(text, f"(?<![^ ]){suffix.capitalize()}(?![^ ])", suffix)
+    return text
 
 
 def capitalize(c: Column) -> Column:

@@ -38,7 +38,7 @@ def to_number(c: Column) -> Column:
 
 def vote_count(c: Column) -> Column:
     """A vote count column as a whole number: rounded, blank or unreadable as 0."""
-    return F.coalesce(F.round(to_number(c)).cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(F.round(to_number(c)).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def yes_no(c: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doorknock.operators import canvass as C
 from doorknock.plans.voters import active_voters
-from doorknock.session import shared_dir
+from doorknock.session import lasting_dir, new_version
 from doorknock.sources.tables import read_table, table_path
 from doorknock.sources.writers import write_table
 
@@ -24,13 +24,13 @@ def walk_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_street_results(spark: SparkSession, root: str) -> DataFrame:
-    """Write the street results table (replacing any earlier copy) and return it."""
-    return write_table(street_results(spark, root), shared_dir(spark, "street_results"))
+    """Write a new version of the street results table and return it."""
+    return write_table(street_results(spark, root), new_version(spark, "street_results", root))
 
 
 def ingest_walk_results(spark: SparkSession, root: str) -> DataFrame:
-    """Write the walk results table (replacing any earlier copy) and return it."""
-    return write_table(walk_results(spark, root), shared_dir(spark, "walk_results"))
+    """Write a new version of the walk results table and return it."""
+    return write_table(walk_results(spark, root), new_version(spark, "walk_results", root))
 
 
 def voters_with_results(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def street_results_stream(spark: SparkSession, root: str) -> DataFrame:
     (resuming from the query's checkpoint) and return the table."""
     from doorknock.streaming.results import run_results_stream
     return run_results_stream(spark, table_path(root, "street_marks"),
-                              shared_dir(spark, "streams", "street_results"), "street")
+                              lasting_dir(spark, "street_results_stream", root), "street")
 
 
 def walk_results_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def walk_results_stream(spark: SparkSession, root: str) -> DataFrame:
     (resuming from the query's checkpoint) and return the table."""
     from doorknock.streaming.results import run_results_stream
     return run_results_stream(spark, table_path(root, "walk_marks"),
-                              shared_dir(spark, "streams", "walk_results"), "walk")
+                              lasting_dir(spark, "walk_results_stream", root), "walk")
 
 
 # Reference SQL (DuckDB, over a view named street_marks) used by the tests.

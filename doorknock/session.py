@@ -10,12 +10,13 @@ checkpoint folder, so ``DataFrame.checkpoint`` works the same way everywhere.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -54,7 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        # No shared folder was named: this is a single-machine session.
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="doorknock-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -68,6 +70,21 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A folder for what is kept about ``source``, the same in every session with the same settings.
+
+    The session's own checkpoint folder gets a new name each time, so this
+    builds on the configured one."""
+    root = (spark.conf.get("doorknock.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or shared_dir(spark))
+    return os.path.join(root, name, hashlib.sha256(source.encode()).hexdigest()[:16])
+
+
+def new_version(spark: SparkSession, name: str, source: str) -> str:
+    """A new folder for a table made from ``source``; earlier versions stay readable."""
+    return os.path.join(lasting_dir(spark, name, source), uuid.uuid4().hex)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table under the shared checkpoint
     folder and return the table read back, so that retries and later stages
@@ -81,21 +98,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = os.path.join(checkpoint_root(spark), "doorknock-lineage", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-# Largest row count a request-derived table may have to be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise ``df`` and mark it for broadcast only when its measured row
-    count is within ``max_rows``; otherwise it stays a shuffle-join side.
-
-    Used for tables derived from requests (not from the voter file), whose size
-    usually is small but has no bound known in advance.  The table is written
-    once (see :func:`cut_lineage`), so counting it does not mean computing it
-    twice."""
-    df = cut_lineage(df)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df.hint("merge")

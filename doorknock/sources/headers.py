@@ -89,7 +89,8 @@ def resolve_headers(df: DataFrame, fields: dict) -> DataFrame:
         if len(cols) > 1:
             # Mixed types across alternatives are compared as text.
             cols = [x.cast("string") for x in cols]
-        out.append((F.coalesce(*cols) if len(cols) > 1 else cols[0]).alias(field))
+        filled = [F.when(F.trim(x) != "", x) for x in cols] if len(cols) > 1 else []
+        out.append(F.coalesce(*filled, *cols).alias(field))
     taken = {f for f, a in fields.items() if any(by_snake.get(x) for x in a)}
     for c in df.columns:
         if c not in used and snake(c) not in taken:

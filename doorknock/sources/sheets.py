@@ -10,6 +10,9 @@ each (``multiLine``), so rows keep their file order while they are numbered.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +20,28 @@ from doorknock.sources.headers import STREET_SHEET_HEADERS, WALK_SHEET_HEADERS,
 from doorknock.sources.writers import CSV_OPTIONS
 
 
+def _layouts(spark: SparkSession, path: str) -> list[list[str]]:
+    """The sheets at ``path``, those with the same header line together."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value",
+                                         F.monotonically_increasing_id().alias("n"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "n").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [[unquote(f) for f in row.files] for row in groups.orderBy("header").collect()]
+
+
 def read_result_sheets(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Lines of street-list (``kind='street'``) or walk-sheet result files in
-    the layout the results jobs read."""
+    the layout the results jobs read.
+
+    Spark takes the header of one file for all files it reads together, so
+    sheets are read per header and put together by field name."""
     fields = STREET_SHEET_HEADERS if kind == "street" else WALK_SHEET_HEADERS
-    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    parts = [_read_layout(spark, files, fields) for files in _layouts(spark, path) or [path]]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_layout(spark: SparkSession, files, fields: dict) -> DataFrame:
+    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(files)
            .withColumn("_file", F.col("_metadata.file_path"))
            .withColumn("_modified", F.col("_metadata.file_modification_time"))
            .withColumn("_order", F.monotonically_increasing_id()))

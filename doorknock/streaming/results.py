@@ -8,8 +8,8 @@ change folders.
 
 Why this survives restarts and late files without a transactional table
 format: keeping "the latest line" is a maximum, which is associative,
-commutative and idempotent.  A batch replayed after a crash overwrites its
-own folder with the same rows; a line that arrives weeks late competes on
+commutative and idempotent.  A batch replayed after a crash adds the
+same rows again, which changes nothing; a line that arrives weeks late competes on
 (uploaded_at, upload_id, line_no) like any other and can never displace a
 later one.  The query's checkpoint records which files were processed, so a
 restarted query resumes where it stopped.
@@ -66,7 +66,7 @@ def start_results_stream(spark: SparkSession, source_path: str, table_dir: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy("voter_id").agg(F.max(F.struct(*order, *fields)).alias("_line"))
         out = best.select("voter_id", *[F.col("_line")[c].alias(c) for c in order + fields])
-        out.write.mode("overwrite").parquet(os.path.join(changes_dir, f"batch={batch_id}"))
+        out.write.mode("append").parquet(os.path.join(changes_dir, f"batch={batch_id}"))
 
     writer = (lines.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", os.path.join(table_dir, "_checkpoint")))

@@ -36,3 +36,13 @@ def sf01(data_root):
 def rows_of(df):
     """Rows as sorted tuples, for order-free comparison."""
     return sorted(tuple(r) for r in df.collect())
+
+
+def plain_proper_case(text):
+    """Proper case word by word, to hold the column expression against."""
+    def cased(word):
+        if word.upper() in {"JR", "SR", "II", "III", "IV", "V"}:
+            return word.upper()
+        mark = "'" if "'" in word else "-"
+        return mark.join(part.capitalize() for part in word.split(mark))
+    return " ".join(cased(word) for word in text.split(" "))

@@ -6,7 +6,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from doorknock.functions.text import proper_case_text
+from conftest import plain_proper_case
 from doorknock.operators import canvass as C
 from doorknock.plans import canvass, lists, turfs, voters
 
@@ -166,7 +166,7 @@ def test_household_mail_list_matches_grouping(spark, sf01):
             want = f"{dedup[0]}, {dedup[1]} and Family"
         else:
             want = "Current Resident"
-        expected = proper_case_text(" ".join(want.split()))
+        expected = plain_proper_case(want)
         assert got.loc[key, "name"] == expected, key
 
 

@@ -5,6 +5,7 @@ All names, phone numbers, addresses and dates below are made up for the tests.
 
 from pyspark.sql import functions as F
 
+from conftest import plain_proper_case
 from doorknock.functions.contact import (address_line, best_phone_from_digits,
                                          best_phone_strict_from_digits, clean_state, clean_street,
                                          clean_zip, phone_digits)
@@ -107,7 +108,7 @@ def test_household_addressee(spark):
 
 def test_proper_case_column_equals_plain_rule_on_real_values(spark, sf01):
     import os
-    from doorknock.functions.text import collapse_spaces, proper_case_text
+    from doorknock.functions.text import collapse_spaces
     raw = spark.read.parquet(os.path.join(sf01, "voter_rows.parquet"))
     vals = None
     for c in ("first_name", "middle_name", "last_name", "name_suffix", "street_name", "mailing_city"):
@@ -115,7 +116,7 @@ def test_proper_case_column_equals_plain_rule_on_real_values(spark, sf01):
         vals = d if vals is None else vals.unionByName(d)
     # Made-up names covering apostrophes, hyphens, suffixes and initials.
     made_up = spark.createDataFrame([(x,) for x in ["o'neil-SMITH jr", "mary-jo o'brien IV", "iii", "v.",
-                                                    "ann  q.  lee", "x'", "-a-"]], "x string")
+                                                    "ann  q.  lee", "x'", "-a-", "a-b'c-d e-f", "jr sr ii"]], "x string")
     rows = vals.unionByName(made_up).distinct().select(
         proper_case(F.col("x")).alias("p"), collapse_spaces(F.col("x")).alias("c")).collect()
-    assert all(r.p == proper_case_text(r.c) for r in rows)
+    assert all(r.p == plain_proper_case(r.c) for r in rows)

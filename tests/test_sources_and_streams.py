@@ -120,3 +120,41 @@ def test_folder_of_conflicting_shards(spark):
                    os.path.join(folder, "b.parquet"))
     got = sorted((r["pa_id_number"], r["house_number"]) for r in voter_shards(spark, root).collect())
     assert got == [("1", "12B"), ("2", "34")]
+
+
+def test_sheets_with_different_column_orders(spark):
+    from doorknock.sources.sheets import read_result_sheets
+
+    folder = tempfile.mkdtemp(prefix="sheets-")
+    # Made-up result sheets.
+    for name, text in (("a.csv", "Voter ID,F,NH\n001,X,\n"), ("week 2.csv", "Not Home,PA ID Number,F\nX,002,\n")):
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write(text)
+    lines = C.latest_street_results(read_result_sheets(spark, folder, "street"))
+    assert {(r["voter_id"], r["f"], r["not_home"]) for r in lines.collect()} == {("001", "X", ""), ("002", "", "X")}
+
+
+def test_first_filled_header_alternative_wins(spark):
+    from doorknock.sources.headers import resolve_headers
+
+    table = spark.createDataFrame([("", "7"), ("5", "6"), (None, ""), (" ", None)], "a string, b string")
+    got = resolve_headers(table, {"id": ["a", "b"]}).collect()
+    assert [r["id"] for r in got] == ["7", "5", "", " "]
+
+
+def test_results_tables_of_two_folders_and_a_restart(spark, data_root):
+    from doorknock.plans import canvass
+
+    for job, again in ((canvass.street_results_stream, canvass.ingest_street_results),
+                       (canvass.walk_results_stream, canvass.ingest_walk_results)):
+        tables = [(job(spark, root), again(spark, root))
+                  for root in (os.path.join(data_root, f) for f in ("sf0.001", "sf0.01", "sf0.001"))]
+        for streamed, written in tables:
+            assert sorted(map(str, streamed.collect())) == sorted(map(str, written.collect()))
+
+
+def test_lasting_folder_does_not_depend_on_the_session(spark):
+    from doorknock.session import lasting_dir
+
+    first, second = spark.newSession(), spark.newSession()
+    assert lasting_dir(first, "t", "/a") == lasting_dir(second, "t", "/a") != lasting_dir(second, "t", "/b")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doorknock.operators import canvass as C
 from doorknock.plans.voters import active_voters
-from doorknock.session import lasting_dir, new_version
+from doorknock.session import lasting_dir, shared_dir, source_key
 from doorknock.sources.tables import read_table, table_path
 from doorknock.sources.writers import write_table
 
@@ -24,13 +24,13 @@ def walk_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_street_results(spark: SparkSession, root: str) -> DataFrame:
-    """Write a new version of the street results table and return it."""
-    return write_table(street_results(spark, root), new_version(spark, "street_results", root))
+    """Write the street results table of this source, replacing its earlier copy, and return it."""
+    return write_table(street_results(spark, root), shared_dir(spark, "street_results", source_key(root)))
 
 
 def ingest_walk_results(spark: SparkSession, root: str) -> DataFrame:
-    """Write a new version of the walk results table and return it."""
-    return write_table(walk_results(spark, root), new_version(spark, "walk_results", root))
+    """Write the walk results table of this source, replacing its earlier copy, and return it."""
+    return write_table(walk_results(spark, root), shared_dir(spark, "walk_results", source_key(root)))
 
 
 def voters_with_results(spark: SparkSession, root: str) -> DataFrame:

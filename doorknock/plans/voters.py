@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from doorknock.operators import summaries as S
 from doorknock.operators.canonical import active, canonical_voters, with_canonical
 from doorknock.operators.universe import Universe, count_universes, select_universe
-from doorknock.session import new_version, shared_dir
+from doorknock.session import shared_dir, source_key
 from doorknock.sources.tables import read_table, voter_shards
 from doorknock.sources.writers import write_csv, write_table
 
@@ -148,15 +148,17 @@ def facet_values(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_voter_file(spark: SparkSession, root: str) -> DataFrame:
     """Read every voter-file shard by column name, derive the canonical fields
-    and write a new version of the canonical voter table, partitioned by county.
-    Returns the rows written.
+    and write the canonical voter table of this source partitioned by county,
+    replacing its earlier copy.  Returns the rows written.
 
     Later jobs that read this table get partition pruning on county and
     filter pushdown on the already-cleaned status and flags."""
-    # A partition folder cannot tell a blank county from a missing one, so the column itself is stored too.
-    table = canonical_voters(voter_shards(spark, root)).withColumn("county_folder", F.col("county"))
-    path = new_version(spark, "canonical_voters", root)
-    return write_table(table, path, partition_by=["county_folder"]).drop("county_folder")
+    table = canonical_voters(voter_shards(spark, root))
+    # A partition folder cannot tell a blank county from a missing one, so the value itself is stored too.
+    stored = table.withColumn("county_value", F.col("county"))
+    path = shared_dir(spark, "canonical_voters", source_key(root))
+    back = write_table(stored, path, partition_by=["county"]).withColumn("county", F.col("county_value"))
+    return back.select(*table.columns)
 
 
 def summary_tables_export(spark: SparkSession, root: str) -> DataFrame:

@@ -70,6 +70,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
+def source_key(source: str) -> str:
+    """Folder name for the tables made from ``source``."""
+    return hashlib.sha256(source.encode()).hexdigest()[:16]
+
+
 def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
     """A folder for what is kept about ``source``, the same in every session with the same settings.
 
@@ -77,12 +82,7 @@ def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
     builds on the configured one."""
     root = (spark.conf.get("doorknock.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
             or shared_dir(spark))
-    return os.path.join(root, name, hashlib.sha256(source.encode()).hexdigest()[:16])
-
-
-def new_version(spark: SparkSession, name: str, source: str) -> str:
-    """A new folder for a table made from ``source``; earlier versions stay readable."""
-    return os.path.join(lasting_dir(spark, name, source), uuid.uuid4().hex)
+    return os.path.join(root, name, source_key(source))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import glob
 import os
 
 from doorknock.plans import canvass, turfs, voters
-from doorknock.session import shared_dir
+from doorknock.session import shared_dir, source_key
 
 
 def test_turf_packets_one_csv_per_turf(spark, sf001):
@@ -32,8 +32,8 @@ def test_summary_tables_one_folder_per_level(spark, sf001):
 def test_canonical_table_partitioned_and_replaced_on_rerun(spark, sf001):
     first = voters.ingest_voter_file(spark, sf001).count()
     second = voters.ingest_voter_file(spark, sf001).count()
-    out = shared_dir(spark, "canonical_voters").replace("file:", "")
-    written = spark.read.parquet(shared_dir(spark, "canonical_voters"))
+    out = shared_dir(spark, "canonical_voters", source_key(sf001)).replace("file:", "")
+    written = spark.read.parquet(shared_dir(spark, "canonical_voters", source_key(sf001)))
     assert first == second == written.count()
     assert glob.glob(os.path.join(out, "county=*"))
 

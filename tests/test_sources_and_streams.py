@@ -145,12 +145,15 @@ def test_first_filled_header_alternative_wins(spark):
 def test_results_tables_of_two_folders_and_a_restart(spark, data_root):
     from doorknock.plans import canvass
 
-    for job, again in ((canvass.street_results_stream, canvass.ingest_street_results),
-                       (canvass.walk_results_stream, canvass.ingest_walk_results)):
-        tables = [(job(spark, root), again(spark, root))
-                  for root in (os.path.join(data_root, f) for f in ("sf0.001", "sf0.01", "sf0.001"))]
-        for streamed, written in tables:
-            assert sorted(map(str, streamed.collect())) == sorted(map(str, written.collect()))
+    roots = [os.path.join(data_root, f) for f in ("sf0.001", "sf0.01")]
+    for stream, ingest in ((canvass.street_results_stream, canvass.ingest_street_results),
+                           (canvass.walk_results_stream, canvass.ingest_walk_results)):
+        # Both folders are written before either is read; then the first stream starts again.
+        streamed = [stream(spark, root) for root in roots]
+        written = [ingest(spark, root) for root in roots]
+        streamed.append(stream(spark, roots[0]))
+        for got, want in zip(streamed, written + written[:1]):
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
 def test_lasting_folder_does_not_depend_on_the_session(spark):

@@ -174,8 +174,10 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = 40, least_documents
     staging.release(seen)
     suspects = staging.keep(texts.where("doc_id is not null").mapInArrow(
         _suspects(least_length, spark.sparkContext.broadcast(bits)), "doc_id long, line long, check long"))
-    repeated = (suspects.distinct().groupBy("line", "check")
-                .agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= least_documents))
+    # Written first, so that the join reads plain shuffles and Spark can split the partition of a very common line.
+    repeated = staging.keep(suspects.distinct().groupBy("line", "check")
+                            .agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+                            .where(F.col("n") >= least_documents))
     dropped = (suspects.join(repeated, ["line", "check"]).where("doc_id != keeper")
                .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
     return (texts.join(staging.keep(dropped), "doc_id", "left")

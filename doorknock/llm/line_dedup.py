@@ -180,5 +180,6 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = 40, least_documents
                             .where(F.col("n") >= least_documents))
     dropped = (suspects.join(repeated, ["line", "check"]).where("doc_id != keeper")
                .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
-    return (texts.join(staging.keep(dropped), "doc_id", "left")
+    # The lists grow with the corpus, so they are never broadcast: texts and lists meet by doc_id at every size.
+    return (texts.join(staging.keep(dropped).hint("merge"), "doc_id", "left")
             .mapInArrow(_rewrite(least_length), "doc_id long, text string, n_lines long, n_dropped long"))

@@ -6,7 +6,7 @@ the household mail list, which groups members by household key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorknock.functions.contact import (address_line, best_phone_from_digits,
@@ -17,7 +17,6 @@ from doorknock.functions.dates import format_us_date
 from doorknock.functions.text import (blank, capitalize, col_or_null, district_rule, id_rule,
                                       join_nonempty, proper_case, strip)
 from doorknock.operators.summaries import ELECTIONS, election_columns
-from doorknock.session import cut_lineage
 
 # Words kept in a fixed form by place-name title casing (walk lists).
 PLACE_WORDS = {
@@ -206,20 +205,10 @@ def mail_list(v: DataFrame) -> DataFrame:
                     clean_zip(_c(v, "mailing_zip")).alias("zip"))
 
 
-def smallest_k(df: DataFrame, key: str, value: str, k: int, count_as: str | None = None) -> DataFrame:
-    """The ``k`` smallest distinct ``value`` per ``key`` as columns value_1..value_k
-    (and, if ``count_as`` is given, the number of rows per key).
-
-    Each step is a min-aggregation (combined map-side), so memory per group
-    stays constant however many rows share a key."""
-    first = [F.min(value).alias(f"{value}_1")] + ([F.count("*").alias(count_as)] if count_as else [])
-    out = df.groupBy(key).agg(*first)
-    for i in range(2, k + 1):
-        prev = out.select(key, F.col(f"{value}_{i - 1}").alias("_prev"))
-        nxt = (df.join(prev, key).where(F.col(value) > F.col("_prev"))
-               .groupBy(key).agg(F.min(value).alias(f"{value}_{i}")))
-        out = out.join(nxt, key, "left")
-    return out
+def mail_household_key(v: DataFrame) -> Column:
+    """Trimmed household ID, else the address line and ZIP code."""
+    hh = strip(F.coalesce(_c(v, "hh_id"), F.lit("")))
+    return F.when(hh != "", hh).otherwise(F.concat_ws("|", address_of(v), clean_zip(_c(v, "mailing_zip"))))
 
 
 def household_addressee(n_names: Column, only_name: Column, n_last: Column, the_last: Column,
@@ -240,19 +229,16 @@ def household_addressee(n_names: Column, only_name: Column, n_last: Column, the_
 def household_mail_list(v: DataFrame) -> DataFrame:
     """One mailing row per household key (trimmed hh_id, else address1|cleaned zip).
 
-    Members are ordered by full name, then voter_id.  Everything the
-    addressee needs is an aggregate with constant memory per household (counts,
-    minimums and the three smallest distinct names), so a key shared by a
+    Members are ordered by full name, then voter_id.  The addressee needs counts,
+    minimums and the first few distinct names of a household.  Spark cuts the
+    ranking of names to those few before the shuffle, so a key shared by a
     large share of the records -- such as the key of voters with no household
     ID and no address -- never gathers its members in one place."""
     members = v.select(
         "voter_id", name_of(v).alias("name"), strip(F.coalesce(_c(v, "last_name"), F.lit(""))).alias("last"),
         address_of(v).alias("address1"), blank(_c(v, "mailing_city")).alias("city"),
         blank(_c(v, "mailing_state")).alias("state"), clean_zip(_c(v, "mailing_zip")).alias("zip"),
-        strip(F.coalesce(_c(v, "hh_id"), F.lit(""))).alias("_hh"))
-    members = members.withColumn(
-        "household_key",
-        F.when(F.col("_hh") != "", F.col("_hh")).otherwise(F.concat_ws("|", "address1", "zip")))
+        mail_household_key(v).alias("household_key"))
     named = F.col("name") != ""
     per_hh = members.groupBy("household_key").agg(
         F.count_if(named).alias("n_names"),
@@ -264,14 +250,15 @@ def household_mail_list(v: DataFrame) -> DataFrame:
     reps = (members.where(named).groupBy("household_key", F.lower("name").alias("_lower"))
             .agg(F.min(F.struct("name", "voter_id")).alias("rep"))
             .select("household_key", "rep"))
-    # Read by every step of smallest_k: materialise it once.
-    reps = cut_lineage(reps)
-    top = smallest_k(reps, "household_key", "rep", 3, count_as="k")
+    # The wording depends on up to three names and on whether there is a fourth.
+    place = F.row_number().over(Window.partitionBy("household_key").orderBy("rep"))
+    top = (reps.withColumn("place", place).where("place <= 4").groupBy("household_key")
+           .agg(F.count("*").alias("k"), *(F.max(F.when(F.col("place") == i, F.col("rep.name"))).alias(f"name_{i}")
+                                           for i in (1, 2, 3))))
     joined = per_hh.join(top, "household_key", "left")
     addressee = household_addressee(
         F.col("n_names"), F.col("only_name"), F.col("n_last"), F.col("the_last"),
-        F.coalesce(F.col("k"), F.lit(0)), F.col("rep_1")["name"], F.col("rep_2")["name"],
-        F.col("rep_3")["name"])
+        F.coalesce(F.col("k"), F.lit(0)), F.col("name_1"), F.col("name_2"), F.col("name_3"))
     return joined.select(
         "household_key", proper_case(addressee).alias("name"),
         clean_street(F.col("_first")["address1"]).alias("address1"),

@@ -13,7 +13,7 @@ for every record without a key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorknock.functions.text import district_rule, strip
@@ -218,6 +218,17 @@ def district_summaries(v: DataFrame) -> DataFrame:
     return long.groupBy("level", "area").agg(*summary_measures())
 
 
+def offered_support_levels(spark: SparkSession, results: DataFrame | None) -> DataFrame:
+    """(value): the support levels that walk results name, or the usual four if none does."""
+    defaults = spark.createDataFrame([(s,) for s in ("Strong", "Lean", "Undecided", "Oppose")], "value string")
+    if results is None:
+        return defaults
+    seen = results.select(F.col("support_level").alias("value")).where(F.col("value") != "").distinct()
+    has_any = seen.select(F.lit(1).alias("_k")).limit(1)
+    fallback = defaults.withColumn("_k", F.lit(1)).join(has_any, "_k", "left_anti").drop("_k")
+    return seen.unionByName(fallback)
+
+
 def facet_values(v: DataFrame, support_levels: DataFrame | None) -> DataFrame:
     """Distinct filter values among active voters, with their display order.
 
@@ -236,18 +247,7 @@ def facet_values(v: DataFrame, support_levels: DataFrame | None) -> DataFrame:
                "mail_permanent")]
     values = (unpivot(v, pairs, "facet", "value").where(F.col("value").isNotNull())
               .groupBy("facet", "value").agg(F.lit(1).alias("_one")).drop("_one"))
-    spark = v.sparkSession
-    defaults = spark.createDataFrame([(s,) for s in ("Strong", "Lean", "Undecided", "Oppose")],
-                                     "value string")
-    if support_levels is not None:
-        seen = (support_levels.select(F.col("support_level").alias("value"))
-                .where(F.col("value") != "").distinct())
-        # Fall back to the default levels only when no result names one.
-        has_any = seen.select(F.lit(1).alias("_k")).limit(1)
-        fallback = defaults.withColumn("_k", F.lit(1)).join(has_any, "_k", "left_anti").drop("_k")
-        support = seen.unionByName(fallback)
-    else:
-        support = defaults
+    support = offered_support_levels(v.sparkSession, support_levels)
     values = values.unionByName(support.select(F.lit("support_level").alias("facet"), "value"))
     numeric_first = F.col("facet").isin("USC", "STS", "STH", "vote_history")
     num = F.when(F.col("facet") == "vote_history",

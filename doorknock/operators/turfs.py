@@ -16,8 +16,8 @@ from doorknock.functions.contact import (address_line, best_phone_from_digits,
                                          clean_zip, full_name, phone_digits)
 from doorknock.functions.text import (blank, collapse_spaces, col_or_null, id_rule, proper_case,
                                       slug, strip)
-from doorknock.operators.canvass import RESULT_FIELDS
-from doorknock.operators.lists import house_key, title_case_place, unit_keys
+from doorknock.operators.canvass import RESULT_FIELDS, with_follow_up_flags
+from doorknock.operators.lists import house_key, mail_household_key, title_case_place, unit_keys
 from doorknock.operators.ordering import next_fit, rank_within
 
 BLANK_GROUP = "(Blank)"
@@ -52,6 +52,16 @@ def turfs_by_doors(v: DataFrame, target: int = 50) -> DataFrame:
     return keyed.join(turfs, "_door").withColumn("turf_id", turf_label(F.col("turf_no")))
 
 
+def turfs_by_doors_per_precinct(v: DataFrame, target: int = 50) -> DataFrame:
+    """``target`` doors per turf, cut anew in each precinct; turfs are numbered through all precincts."""
+    keyed = v.withColumn("_door", door_key(v)).withColumn("_area", area_group(v, "precinct"))
+    ranked = rank_within(keyed.select("_area", "_door").distinct(), ["_area"], ["_area", "_door"], "_door_no")
+    doors = ranked.withColumn("_part", F.floor((F.col("_door_no") - 1) / target))
+    turfs = rank_within(doors.select("_area", "_part").distinct(), [], ["_area", "_part"], "turf_no")
+    return (keyed.join(doors.join(turfs, ["_area", "_part"]).select("_area", "_door", "turf_no"), ["_area", "_door"])
+            .withColumn("precinct", F.col("_area")).withColumn("turf_id", turf_label(F.col("turf_no"))))
+
+
 def turfs_by_voters(v: DataFrame, target: int = 100) -> DataFrame:
     """Doors in key order packed next-fit into turfs of about ``target`` voters."""
     keyed = v.withColumn("_door", door_key(v))
@@ -184,6 +194,22 @@ def walk_sheet_pages(street: DataFrame, capacity: int = WALK_SHEET_CAPACITY,
     return packed.select("precinct", "street", "address", F.col("sheet").cast("int").alias("sheet"))
 
 
+def second_pass_walk_sheets(street: DataFrame, capacity: int = WALK_SHEET_CAPACITY,
+                            base: int = WALK_SHEET_ADDRESS_BASE, per_voter: int = WALK_SHEET_PER_VOTER) -> DataFrame:
+    """Walk sheets of the voters to visit again, paged on their own for each reason to return."""
+    flagged = with_follow_up_flags(street)
+    passes = {"not_home": F.col("is_not_home"), "follow_up": F.col("is_follow_up"), "undecided": F.col("is_undecided"),
+              "yard_sign": F.col("is_yard_sign"), "never_contacted": ~F.col("is_contacted")}
+    address = ["pass", "precinct", "street_group", "address_line"]
+    chosen = (flagged.select("precinct", "seq", "street_group", "address_line", "voter_id", F.explode(F.array_compact(F.array(
+        *(F.when(wanted, F.lit(name)) for name, wanted in passes.items())))).alias("pass")))
+    groups = chosen.groupBy(*address).agg(F.min("seq").alias("first_seq"), F.count("*").alias("n"))
+    sized = groups.withColumn("_cost", F.lit(base) + F.lit(per_voter) * F.col("n"))
+    packed = next_fit(sized, ["pass", "precinct"], ["first_seq"], "_cost", capacity, "sheet")
+    return chosen.join(packed.select(*address, "sheet"), address).select(
+        "pass", "precinct", "seq", "street_group", "address_line", "voter_id", F.col("sheet").cast("int").alias("sheet"))
+
+
 # Street-list layout: units per sheet, address cost base + per_voter * n, and
 # a street heading printed where a street starts and again at the top of
 # each new sheet the street continues on.
@@ -278,6 +304,21 @@ def precinct_household_counts(v: DataFrame) -> DataFrame:
     return per.unionByName(total)
 
 
+def household_count_audit(v: DataFrame) -> DataFrame:
+    """Households per precinct under each definition that some list or report uses."""
+    hh = strip(F.coalesce(_c(v, "hh_id"), F.lit("")))
+    house, street, unit = (blank(_c(v, c)) for c in ("house_number", "street_name", "apartment_number"))
+    keys = {"mail": mail_household_key(v), "turf": door_key(v),
+            "walk": F.when(hh != "", hh).otherwise(F.concat_ws("|", house, street, unit)),
+            "address": address_line(_c(v, "house_number"), _c(v, "street_name"), _c(v, "apartment_number")),
+            "unit": F.when(unit != "", F.concat(house, F.lit(" Apt "), unit)).otherwise(house)}
+    rows = v.select(blank(_c(v, "precinct")).alias("precinct"), "household_key", *(k.alias(n) for n, k in keys.items()))
+    return rows.groupBy("precinct").agg(
+        F.count("*").alias("individuals"),
+        (F.count_distinct("household_key") + F.count_if(F.col("household_key").isNull())).alias("dashboard"),
+        *(F.count_distinct(n).alias(n) for n in keys))
+
+
 def list_totals(v: DataFrame) -> DataFrame:
     """Individuals, households and the single county (or Multi-County) of a list."""
     hh = F.coalesce(strip(_c(v, "hh_id")), F.lit(""))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.operators import canvass as C
-from doorknock.plans.voters import active_voters
-from doorknock.session import lasting_dir, shared_dir, source_key
+from doorknock.operators import progress as P
+from doorknock.operators.summaries import offered_support_levels
+from doorknock.plans.voters import active_voters, voters
+from doorknock.session import cut_lineage, lasting_dir, shared_dir, source_key
 from doorknock.sources.tables import read_table, table_path
 from doorknock.sources.writers import write_table
 
@@ -67,6 +69,31 @@ def precinct_support_tally(spark: SparkSession, root: str) -> DataFrame:
     return C.precinct_support_tally(voters_with_results(spark, root))
 
 
+def follow_up_universe_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Active voters and households under every combination of the follow-up filters."""
+    return P.follow_up_universe_sizes(voters_with_results(spark, root),
+                                      offered_support_levels(spark, walk_results(spark, root)))
+
+
+def canvass_progress_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """First contacts per county and day, with running total and share of the county."""
+    contacts = (P.contact_days(read_table(spark, root, "street_marks"), C.clean_street_lines, C.STREET_FIELDS)
+                .union(P.contact_days(read_table(spark, root, "walk_marks"), C.clean_walk_lines, C.WALK_FIELDS)))
+    return P.progress_by_day(active_voters(spark, root), contacts)
+
+
+def upload_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every uploaded result sheet's lines; unusable lines are
+    written to a quarantine table with their reason."""
+    known = voters(spark, root).select("voter_id")
+    lines = cut_lineage(P.line_outcomes(read_table(spark, root, "street_marks"), known).withColumn("sheet", F.lit("street"))
+                        .union(P.line_outcomes(read_table(spark, root, "walk_marks"), known).withColumn("sheet", F.lit("walk"))))
+    unusable = lines.where(F.col("outcome").isin("no_id", "unmatched"))
+    write_table(unusable.select("sheet", "upload_id", "line_no", "voter_id", F.col("outcome").alias("reason")),
+                shared_dir(spark, "quarantined_lines", source_key(root)))
+    return P.upload_outcomes(lines)
+
+
 def street_results_stream(spark: SparkSession, root: str) -> DataFrame:
     """Keep the street results table current from arriving result-sheet lines
     (resuming from the query's checkpoint) and return the table."""

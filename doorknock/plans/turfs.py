@@ -9,7 +9,7 @@ from doorknock.operators import canvass as C
 from doorknock.operators import turfs as TF
 from doorknock.plans.canvass import street_results, walk_results
 from doorknock.plans.voters import active_voters, voters
-from doorknock.session import shared_dir
+from doorknock.session import cut_lineage, shared_dir
 from doorknock.sources.writers import write_csv
 
 DOOR_TARGET = 50
@@ -25,6 +25,12 @@ def turfs_by_doors(spark: SparkSession, root: str) -> DataFrame:
     return turfed_by_doors(spark, root).select("voter_id", "turf_id")
 
 
+def turfs_by_doors_per_precinct(spark: SparkSession, root: str) -> DataFrame:
+    """Door-count turfs that never span two precincts."""
+    return (TF.turfs_by_doors_per_precinct(active_voters(spark, root), DOOR_TARGET)
+            .select("voter_id", "precinct", "turf_id"))
+
+
 def turfs_by_voters(spark: SparkSession, root: str) -> DataFrame:
     return TF.turfs_by_voters(active_voters(spark, root), VOTER_TARGET).select("voter_id", "turf_id")
 
@@ -131,6 +137,16 @@ def precinct_household_counts(spark: SparkSession, root: str) -> DataFrame:
     return TF.precinct_household_counts(active_voters(spark, root))
 
 
+def household_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Households per precinct under each household definition in use."""
+    return TF.household_count_audit(active_voters(spark, root))
+
+
+def second_pass_walk_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """New walk sheets for each reason to visit voters again."""
+    return TF.second_pass_walk_sheets(cut_lineage(street_list(spark, root)))
+
+
 def list_totals(spark: SparkSession, root: str) -> DataFrame:
     return TF.list_totals(active_voters(spark, root))
 

@@ -12,10 +12,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorknock.functions.dates import parse_date
 from doorknock.operators import summaries as S
-from doorknock.operators.canonical import active, canonical_voters, with_canonical
+from doorknock.operators.areas import precinct_statistics
+from doorknock.operators.canonical import active, canonical_voter_id, canonical_voters, with_canonical
 from doorknock.operators.universe import Universe, count_universes, select_universe
-from doorknock.session import shared_dir, source_key
+from doorknock.session import cut_lineage, shared_dir, source_key
 from doorknock.sources.tables import read_table, voter_shards
 from doorknock.sources.writers import write_csv, write_table
 
@@ -136,6 +138,30 @@ def saved_universe_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_universes(voters(spark, root), named)
 
 
+def build_precinct_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Compute the precinct statistics from the voter file and write them as the CSV that area reports read."""
+    since = F.add_months(F.lit(ELECTION_DAY), -6).cast("timestamp")
+    stats = cut_lineage(precinct_statistics(active_voters(spark, root), since))
+    write_csv(stats, shared_dir(spark, "precinct_statistics", source_key(root)))
+    return stats
+
+
+CURRENT_FIELDS = ["voter_status", "first_name", "last_name", "hh_id", "county", "precinct", "party", "mobile", "email",
+                  "last_change_date"]
+
+
+def current_voter_file(spark: SparkSession, root: str) -> DataFrame:
+    """Write the newest record of every voter with all its columns; return the main ones and the number of records."""
+    raw = voter_shards(spark, root)
+    others = [c for c in raw.columns if c not in CURRENT_FIELDS]
+    record = F.struct(parse_date(F.col("last_change_date")).alias("_changed"), *CURRENT_FIELDS, *others)
+    newest = (raw.select(canonical_voter_id(F.col("pa_id_number")).alias("voter_id"), record.alias("record"))
+              .where("voter_id != ''").groupBy("voter_id").agg(F.max("record").alias("record"), F.count("*").alias("records")))
+    written = write_table(newest.select("voter_id", *(F.col(f"record.`{c}`").alias(c) for c in raw.columns), "records"),
+                          shared_dir(spark, "current_voters", source_key(root)))
+    return written.select("voter_id", *CURRENT_FIELDS, "records")
+
+
 def summary_tables(spark: SparkSession, root: str) -> DataFrame:
     """The statewide overview and County, USC, STS, STH tables (not written)."""
     return S.district_summaries(active_voters(spark, root))

@@ -15,46 +15,79 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorknock.llm.byte_contexts import CLASS_BITS, ORDER, ContextTable, counted, frequent_contexts, gram_counts
+from doorknock.llm.byte_contexts import byte_windows, counted
 from doorknock.llm.text_blocks import text_blocks
 
 UNKNOWN = "und"
-# Contexts of each length that the table of all languages holds.
-TABLE_ROWS = 1 << 12
+ORDER = 4
 
 
 def _language_grams(batches):
     for batch in batches:
         langs = batch.column("lang")
         for lang in langs.unique().to_pylist():
-            codes, counts = gram_counts(batch.filter(pc.equal(langs, lang)).column("text"))
+            found = [np.unique(byte_windows(data, offsets, ORDER)[0], return_counts=True)
+                     for _, data, offsets in text_blocks(batch.filter(pc.equal(langs, lang)).column("text"))]
+            codes, counts = counted([c for c, _ in found], [n for _, n in found])
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts)],
                                              ["lang", "gram", "n"])
 
 
-def _code_lengths(codes: np.ndarray, counts: np.ndarray):
-    """A function (length, contexts) -> log2 P(byte | context) of one language."""
-    levels = [counted([codes & (((1 << CLASS_BITS * d) - 1) << 8 | 255)], [counts]) for d in range(ORDER + 1)]
-
-    def rows(length: int, contexts: np.ndarray) -> np.ndarray:
-        p = np.full((len(contexts), 256), 1 / 256)
-        for depth in range(length + 1):
-            grams, n = levels[depth]
-            wanted = ((contexts & ((1 << CLASS_BITS * depth) - 1)) << 8)[:, None] | np.arange(256)
-            at = np.minimum(np.searchsorted(grams, wanted), max(len(grams) - 1, 0))
-            count = np.where(grams[at] == wanted, n[at], 0)
-            seen = count > 0
-            total, kinds = count.sum(1, keepdims=True), seen.sum(1, keepdims=True)
-            left = np.where(seen, 0, p).sum(1, keepdims=True)
-            escape = kinds / np.maximum(total + kinds, 1)
-            longer = np.where(seen, count / np.maximum(total + kinds, 1), escape * p / np.maximum(left, 1e-12))
-            p = np.where(total > 0, longer, p)
-        return np.log2(p).astype(np.float32)
-    return rows
+def _shortened(codes: np.ndarray, depth: int) -> np.ndarray:
+    """The byte of each code with the nearest ``depth`` bytes of its context."""
+    return codes & ((1 << 8 * (depth + 1)) - 1)
+
+
+class CodeLengths:
+    """log2 P(byte | context) under each language, for every context seen in training.
+
+    Per context length there are the bytes seen in a context (``grams``) with
+    their values, and the contexts with what escaping from them adds to the
+    value of the next shorter one; both have a column for each language."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, language: np.ndarray, languages: int):
+        self.grams, self.values, self.contexts, self.escapes = [], [], [], []
+        for depth in range(ORDER + 1):
+            grams, at = np.unique(_shortened(codes, depth), return_inverse=True)
+            n = np.bincount(at * languages + language, counts, len(grams) * languages).reshape(-1, languages)
+            contexts, first, place = np.unique(grams >> 8, return_index=True, return_inverse=True)
+            total, kinds = np.add.reduceat(n, first), np.add.reduceat(n > 0, first, dtype=np.int64)
+            if depth:
+                below = np.searchsorted(self.grams[-1], _shortened(grams, depth - 1))
+                shorter, values = shorter_n[below], self.values[-1][below]
+                shorter_whole = whole[np.searchsorted(self.contexts[-1], contexts & ((1 << 8 * (depth - 1)) - 1))]
+            else:
+                shorter, values, shorter_whole = np.ones_like(n), np.full(n.shape, -8.0), 256.0
+            # The shorter context's chance of a byte that this one has not seen.
+            left = (shorter_whole - np.add.reduceat(np.where(n > 0, shorter, 0), first)) / np.maximum(shorter_whole, 1)
+            shorter_n, whole = n, total + kinds
+            escapes = np.log2(np.where(total > 0, kinds / np.maximum(whole, 1) / np.where(total > 0, left, 1), 1))
+            seen = np.log2(np.where(n > 0, n, 1) / np.maximum(whole, 1)[place])
+            self.grams.append(grams)
+            self.values.append(np.where(n > 0, seen, escapes[place] + values).astype(np.float32))
+            self.contexts.append(contexts)
+            self.escapes.append(escapes.astype(np.float32))
+
+    def sums(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The sum over each text (with its end) of the values of its bytes, a column for each language."""
+        codes, starts = byte_windows(data, offsets, ORDER)
+        out = np.zeros((len(codes), self.values[0].shape[1]), dtype=np.float32)
+        rest = np.arange(len(codes))
+        for depth in range(ORDER, -1, -1):
+            wanted = _shortened(codes[rest], depth)
+            at = np.minimum(np.searchsorted(self.grams[depth], wanted), len(self.grams[depth]) - 1)
+            seen = self.grams[depth][at] == wanted
+            out[rest[seen]] += self.values[depth][at[seen]]
+            rest, wanted = rest[~seen], wanted[~seen] >> 8
+            at = np.minimum(np.searchsorted(self.contexts[depth], wanted), len(self.contexts[depth]) - 1)
+            seen = self.contexts[depth][at] == wanted
+            out[rest[seen]] += self.escapes[depth][at[seen]]
+        out[rest] -= 8
+        return np.add.reduceat(out, starts, axis=0, dtype=np.float64)
 
 
 class LanguageModel:
-    def __init__(self, languages: list[str], table: ContextTable | None):
+    def __init__(self, languages: list[str], table: CodeLengths | None):
         self.languages, self.table = languages, table
 
 
@@ -66,11 +99,9 @@ def train_languages(docs: DataFrame) -> LanguageModel:
     languages = sorted(grams.column("lang").unique().to_pylist())
     if not languages:
         return LanguageModel([], None)
-    codes, counts, lang = (grams.column(c).to_numpy() for c in ("gram", "n", "lang"))
-    each = [_code_lengths(codes[lang == x], counts[lang == x]) for x in languages]
-    return LanguageModel(languages, ContextTable(
-        frequent_contexts(codes, counts, TABLE_ROWS),
-        lambda length, contexts: np.stack([rows(length, contexts) for rows in each], axis=-1)))
+    codes, counts = grams.column("gram").to_numpy(), grams.column("n").to_numpy()
+    language = pc.index_in(grams.column("lang"), pa.array(languages)).to_numpy()
+    return LanguageModel(languages, CodeLengths(codes, counts, language, len(languages)))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -11,6 +11,7 @@ from doorknock.llm.language_id import predict_languages, train_languages
 from doorknock.llm.language_model import score_texts
 from doorknock.llm.line_dedup import drop_repeated_lines
 from doorknock.llm.mixing import mix_sources
+from doorknock.llm.passage_dedup import drop_repeated_passages
 from doorknock.llm.personal_data import KINDS, find_personal_data
 from doorknock.llm.sharding import shard_documents
 from doorknock.llm.similarity_join import near_duplicate_groups
@@ -71,6 +72,12 @@ def lines_kept(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def passages_kept(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages that an earlier document holds are removed."""
+    kept = drop_repeated_passages(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the passage's place."""
     return benchmark_overlaps(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -31,8 +31,9 @@ BITMAP_BITS = 32768
 # A phrase with more than this share of all phrases, at least COMMON documents, is split by window.
 COMMON_SHARE = 1 << 17
 COMMON = 2000
-# Words compiled into one automaton; each word that matters is one of the million characters there are.
-AUTOMATON_WORDS = 2_000_000
+# Words that one automaton is made for. Small automata stay in the processor's cache, which makes them many times
+# faster; and each word that matters needs one of the million characters there are.
+AUTOMATON_WORDS = 100_000
 SYMBOLS = 0x10FFFF - 0xE000
 
 PIECES = "key long, doc_id long, version int, place int, length int, piece string"
@@ -231,30 +232,37 @@ def _occurrences(pieces: pa.Table, width: int) -> pa.RecordBatch:
     return _span_rows(ids[owner], versions[owner], start + shift, ends + shift)
 
 
+def _automaton_parts(pieces: pa.Table):
+    """Pieces sorted by key, cut between keys into parts of about one automaton's words."""
+    key, n = pieces.column("key").to_numpy(), np.cumsum(pieces.column("length").to_numpy(), dtype=np.int64)
+    opens = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    part = (n[opens] - n[0]) // AUTOMATON_WORDS
+    cuts = [*opens[np.flatnonzero(np.append(True, part[1:] != part[:-1]))].tolist(), len(key)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield pieces.slice(a, b - a)
+
+
 def _locate(width: int):
     """Compile the pieces of whole keys into automata and stream the pieces through them."""
     def run(batches):
-        held, size = [], 0
+        held = []
         for batch in batches:
-            known = batch.column("piece").is_null()
-            if known.true_count:
-                done = batch.filter(known)
-                start = done.column("place").to_numpy()
-                yield _span_rows(done.column("doc_id").to_numpy(), done.column("version").to_numpy(),
-                                 start, start + done.column("length").to_numpy())
-                batch = batch.filter(batch.column("piece").is_valid())
+            known = batch.filter(batch.column("piece").is_null())
+            if known.num_rows:
+                start = known.column("place").to_numpy()
+                yield _span_rows(known.column("doc_id").to_numpy(), known.column("version").to_numpy(),
+                                 start, start + known.column("length").to_numpy())
+            batch = batch.filter(batch.column("piece").is_valid())
             if not batch.num_rows:
                 continue
-            held.append(batch)
-            size += int(batch.column("length").to_numpy().sum())
-            if size >= AUTOMATON_WORDS:
-                table = pa.Table.from_batches(held)
-                key = table.column("key").to_numpy()
-                cut = int(np.searchsorted(key, key[-1]))
-                if cut:
-                    yield _occurrences(table.slice(0, cut), width)
-                    table = table.slice(cut)
-                    held, size = table.to_batches(), int(table.column("length").to_numpy().sum())
+            # The last key may go on in the next batch.
+            key = batch.column("key").to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))
+            if cut or held and held[-1].column("key")[-1].as_py() != key[0]:
+                for part in _automaton_parts(pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()):
+                    yield _occurrences(part, width)
+                held = []
+            held.append(batch.slice(cut))
         if held:
             yield _occurrences(pa.Table.from_batches(held), width)
     return run

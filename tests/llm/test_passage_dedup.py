@@ -49,7 +49,7 @@ def test_equals_plain_version(spark):
 
 def test_common_phrases_are_split_by_window(spark, monkeypatch):
     monkeypatch.setattr(passage_dedup, "COMMON", 5)
-    monkeypatch.setattr(passage_dedup, "AUTOMATON_WORDS", 500)
+    monkeypatch.setattr(passage_dedup, "AUTOMATON_WORDS", 100)
     shared = made_up(3, 25)
     check(spark, [(i, f"{made_up(i % 40, 9)} {shared} {made_up(90 + i % 7, 16)}") for i in range(120)])
 

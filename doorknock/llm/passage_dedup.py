@@ -31,6 +31,8 @@ BITMAP_BITS = 32768
 # A phrase with more than this share of all phrases, at least COMMON documents, is split by window.
 COMMON_SHARE = 1 << 17
 COMMON = 2000
+# Documents handled at once.
+SLICE = 1500
 # Words that one automaton is made for. Small automata stay in the processor's cache, which makes them many times
 # faster; and each word that matters needs one of the million characters there are.
 AUTOMATON_WORDS = 100_000
@@ -40,6 +42,12 @@ PIECES = "key long, doc_id long, version int, place int, length int, piece strin
 SPANS = "doc_id long, version int, span long"
 
 
+def _slices(batches):
+    for batch in batches:
+        for row in range(0, batch.num_rows, SLICE):
+            yield batch.slice(row, SLICE)
+
+
 def _runs(hashed: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` words."""
     out = np.zeros(max(0, len(hashed) - width + 1), dtype=np.uint64)
@@ -65,9 +73,9 @@ def _windows(data: np.ndarray, offsets: np.ndarray, width: int):
 
 
 def _phrase_counts(width: int):
-    """Each batch's phrases with the number of its documents that hold them."""
+    """Each slice's phrases with the number of its documents that hold them."""
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             found = [np.zeros(0, dtype=np.uint64)]
             for _, data, offsets in text_blocks(batch.column("text")):
                 _, _, text, place, phrase = _windows(data, offsets, width)
@@ -122,11 +130,11 @@ def _merged(text: np.ndarray, at: np.ndarray, width: int):
 def _pieces(width: int, shared):
     """Text around recurring phrases, keyed by phrase, and spans already known to repeat.
 
-    A window that a document with a smaller id in the same batch holds is settled
-    at once, so a passage that very many documents share is sent once a batch."""
+    A window that a document with a smaller id in the same slice holds is settled
+    at once, so a passage that very many documents share is sent once a slice."""
     def run(batches):
         bits, common = shared.value
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch.column("doc_id").to_numpy()
             versions = batch.column("version").to_numpy()
             blocks, held = [], []
@@ -270,7 +278,7 @@ def _locate(width: int):
 
 def _rewrite(batches):
     """Texts without the words of their spans, the others joined by single spaces."""
-    for batch in batches:
+    for batch in _slices(batches):
         spans = batch.column("spans")
         lengths = spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         flat = spans.flatten().to_numpy(zero_copy_only=False).astype(np.int64)

@@ -11,8 +11,9 @@ from doorknock.operators import progress as P
 from doorknock.operators.summaries import offered_support_levels
 from doorknock.plans.voters import active_voters, voters
 from doorknock.session import cut_lineage, lasting_dir, shared_dir, source_key
+from doorknock.sources.sheets import read_result_sheets, sheets_without_voter_id, write_street_template
 from doorknock.sources.tables import read_table, table_path
-from doorknock.sources.writers import write_table
+from doorknock.sources.writers import write_csv, write_table
 
 
 def street_results(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +36,17 @@ def ingest_walk_results(spark: SparkSession, root: str) -> DataFrame:
     return write_table(walk_results(spark, root), shared_dir(spark, "walk_results", source_key(root)))
 
 
+def import_street_sheets(spark: SparkSession, sheets: str) -> DataFrame:
+    """Make the street results table from a folder of filled-in sheets.
+
+    Beside the table it writes an empty sheet for the next round and a list of the
+    sheets that have no voter ID column, whose lines are lost until that is mended."""
+    out = shared_dir(spark, "street_sheets", source_key(sheets))
+    write_street_template(spark, f"{out}/template")
+    write_csv(sheets_without_voter_id(spark, sheets, "street"), f"{out}/without_voter_id")
+    return write_table(C.latest_street_results(read_result_sheets(spark, sheets, "street")), f"{out}/results")
+
+
 def voters_with_results(spark: SparkSession, root: str) -> DataFrame:
     """Active voters with both results tables attached and follow-up flags."""
     v = active_voters(spark, root)

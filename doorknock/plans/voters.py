@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.dates import parse_date
+from doorknock.functions.text import blank, col_or_null, id_rule
 from doorknock.operators import summaries as S
 from doorknock.operators.areas import precinct_statistics
 from doorknock.operators.canonical import active, canonical_voter_id, canonical_voters, with_canonical
 from doorknock.operators.universe import Universe, count_universes, select_universe
 from doorknock.session import cut_lineage, shared_dir, source_key
-from doorknock.sources.tables import read_table, voter_shards
+from doorknock.sources.headers import voter_fields
+from doorknock.sources.tables import read_manifest, read_table, voter_shards
 from doorknock.sources.writers import write_csv, write_table
 
 ELECTION_DAY = _dt.date(2026, 11, 3)
@@ -127,6 +129,20 @@ def decode_labels(spark: SparkSession, root: str) -> DataFrame:
     return decode(active_voters(spark, root))
 
 
+def import_voter_dataset(spark: SparkSession, manifest: str, tier: str = "detail") -> DataFrame:
+    """Write the records of the shards that a manifest lists as one table and return it.
+
+    Shards may name the same field differently.  All text is trimmed, with blanks
+    as '', and fields that no shard has are there too."""
+    v = read_manifest(spark, manifest, tier)
+    fields = [f for f in voter_fields(v.columns) if f != "pa_id_number"]
+    text = [f for f, kind in v.dtypes if kind == "string" or f in fields]
+    table = v.select(id_rule(col_or_null("pa_id_number", v.columns)).alias("voter_id"),
+                     *(blank(col_or_null(f, v.columns)).alias(f) for f in dict.fromkeys([*fields, *text]) if f != "pa_id_number"),
+                     *(c for c in v.columns if c not in text and c != "pa_id_number"))
+    return write_table(table, shared_dir(spark, "voter_dataset", source_key(f"{manifest} {tier}")))
+
+
 def saved_universe_counts(spark: SparkSession, root: str) -> DataFrame:
     """Voters in every saved universe, counted in one pass over the voter file.
 

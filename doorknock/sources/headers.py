@@ -1,12 +1,12 @@
 """Header resolution: the state's own column names to the names jobs use.
 
 Voter files and result sheets arrive with headers such as ``PA ID Number``,
-``VoterStatus`` or ``Not Home``.  Every header is first put in lower snake
-case (``pa_id_number``, ``voterstatus``, ``not_home``); known alternative
-spellings then map to one name.  When several headers map to the same name,
-the one listed first wins, per row, as with ``coalesce``.  Unknown headers
-pass through in snake case.  This is a rename in the projection, so it costs
-nothing at run time.
+``VoterStatus`` or ``Not Home``.  Headers are compared by their letters and
+digits alone, so case, spaces and punctuation don't matter, and known
+alternative spellings map to one name.  When several headers map to the same
+name, each row takes its first value that isn't blank, in the order in which
+the headers are listed.  Unknown headers pass through in lower snake case.
+This is a rename in the projection, so it costs nothing at run time.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorknock.functions.text import blank
+
 # Voter-file field -> accepted headers (snake-cased), in order of preference.
 VOTER_HEADERS = {
     "pa_id_number": ["pa_id_number", "pa_id", "statevoterid", "state_voter_id", "voter_id", "voterid"],
@@ -74,14 +76,25 @@ def snake(name: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
+def header_key(name: str) -> str:
+    """What two spellings of a header have in common: lower-case letters and digits."""
+    return re.sub(r"[^0-9a-z]", "", name.lower())
+
+
+def voter_fields(columns: list[str]) -> dict:
+    """The voter-file fields with their accepted headers; any header that speaks of a birth date names ``dob``."""
+    births = [c for c in columns if "birth" in c.lower() and "date" in c.lower()]
+    return {**VOTER_HEADERS, "dob": ["dob", *sorted(births)]}
+
+
 def resolve_headers(df: DataFrame, fields: dict) -> DataFrame:
     """Rename columns to field names; alternatives for one field are coalesced."""
-    by_snake: dict[str, list[str]] = {}
+    by_key: dict[str, list[str]] = {}
     for c in df.columns:
-        by_snake.setdefault(snake(c), []).append(c)
+        by_key.setdefault(header_key(c), []).append(c)
     used, out = set(), []
     for field, accepted in fields.items():
-        sources = [c for a in accepted for c in by_snake.get(a, [])]
+        sources = [c for key in dict.fromkeys(map(header_key, accepted)) for c in by_key.get(key, []) if c not in used]
         if not sources:
             continue
         used.update(sources)
@@ -89,9 +102,10 @@ def resolve_headers(df: DataFrame, fields: dict) -> DataFrame:
         if len(cols) > 1:
             # Mixed types across alternatives are compared as text.
             cols = [x.cast("string") for x in cols]
-        filled = [F.when(F.trim(x) != "", x) for x in cols] if len(cols) > 1 else []
-        out.append(F.coalesce(*filled, *cols).alias(field))
-    taken = {f for f, a in fields.items() if any(by_snake.get(x) for x in a)}
+            cols = [F.when(blank(x) != "", x) for x in cols] + cols
+        out.append(F.coalesce(*cols).alias(field))
+        used.add(field)
+    taken = {f for f in fields if f in used}
     for c in df.columns:
         if c not in used and snake(c) not in taken:
             out.append(F.col(f"`{c}`").alias(snake(c)))

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import os
 from functools import reduce
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from doorknock.sources.headers import VOTER_HEADERS, resolve_headers
+from doorknock.sources.headers import resolve_headers, voter_fields
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,65 +27,55 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def _schema_of(spark: SparkSession, path: str) -> T.StructType:
-    return spark.read.parquet(path).schema
+def _mergeable(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """The shards in groups whose schemas merge.
+
+    Spark reads the footers of a group in one distributed job.  Where two
+    shards disagree on a type, the group is halved until its parts agree, so a
+    change of types between two releases costs a few such jobs."""
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(*paths)]
+    except Exception as error:  # schema conflict between shards
+        if not isinstance(error, AnalysisException) and "merge" not in str(error).lower():
+            raise
+        if len(paths) == 1:
+            # A folder is split into its files, which Spark lists on any file system.
+            paths = sorted(spark.read.parquet(paths[0]).inputFiles())
+            if len(paths) == 1:
+                raise
+    half = len(paths) // 2
+    return _mergeable(spark, paths[:half]) + _mergeable(spark, paths[half:])
 
 
 def union_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Combine Parquet shards by column name.
 
     Shards may lack columns (read as NULL) or disagree on a column's type;
-    such a column is read as text from every shard.  The common case, where
-    the shards agree, is a single scan with ``mergeSchema`` whose footers are
-    read in a distributed job.  Only when Spark cannot merge the schemas are
-    the shards grouped by schema and each group cast before the union.
-    """
+    such a column is read as text from every shard."""
     paths = list(paths)
     if not paths:
         raise ValueError("no shards to read")
     if len(paths) == 1 and os.path.isfile(paths[0]):
         # One file has one schema: nothing to merge.
         return spark.read.parquet(paths[0])
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(*paths)
-    except Exception as error:  # schema conflict between shards
-        if not isinstance(error, AnalysisException) and "merge" not in str(error).lower():
-            raise
-    # Folders are expanded into their files (listed by Spark, on any file
-    # system) so that each file's own schema decides how it is read.
-    files = []
-    for p in paths:
-        listed = spark.read.parquet(p).inputFiles()
-        files.extend(sorted(listed) if len(listed) > 1 else [p])
-    paths = files
-    schemas = {p: _schema_of(spark, p) for p in paths}
+    frames = _mergeable(spark, paths)
     types: dict[str, set] = {}
-    order: list[str] = []
-    for schema in schemas.values():
-        for field in schema.fields:
-            if field.name not in types:
-                types[field.name] = set()
-                order.append(field.name)
-            types[field.name].add(field.dataType.simpleString())
-    conflicting = {name for name, seen in types.items() if len(seen) > 1}
-    groups: dict[str, list[str]] = {}
-    for path, schema in schemas.items():
-        groups.setdefault(schema.simpleString(), []).append(path)
-    frames = []
-    for group_paths in groups.values():
-        df = spark.read.parquet(*group_paths)
-        df = df.select([F.col(c).cast("string").alias(c) if c in conflicting else F.col(c)
-                        for c in df.columns])
-        frames.append(df)
-    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    return combined.select([c for c in order])
+    for field in chain.from_iterable(df.schema.fields for df in frames):
+        types.setdefault(field.name, set()).add(field.dataType.simpleString())
+    frames = [df.select([F.col(f"`{c}`").cast("string").alias(c) if len(types[c]) > 1 else F.col(f"`{c}`") for c in df.columns])
+              for df in frames]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _resolved(df: DataFrame) -> DataFrame:
+    return resolve_headers(df, voter_fields(df.columns))
 
 
 def voter_shards(spark: SparkSession, root: str) -> DataFrame:
     """All voter-file records: every shard under the voter table's path, with
     the state's headers resolved to the field names the jobs use."""
     path = table_path(root, "voter_rows")
-    return resolve_headers(union_shards(spark, [path]), VOTER_HEADERS)
+    return _resolved(union_shards(spark, [path]))
 
 
 def read_manifest(spark: SparkSession, manifest_path: str, tier: str) -> DataFrame:
@@ -99,4 +89,4 @@ def read_manifest(spark: SparkSession, manifest_path: str, tier: str) -> DataFra
             .select("s.key").collect()]
     base = os.path.dirname(manifest_path)
     paths = [k if "://" in k or k.startswith("/") else os.path.join(base, k) for k in keys]
-    return resolve_headers(union_shards(spark, paths), VOTER_HEADERS)
+    return _resolved(union_shards(spark, paths))

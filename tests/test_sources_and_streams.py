@@ -161,3 +161,35 @@ def test_lasting_folder_does_not_depend_on_the_session(spark):
 
     first, second = spark.newSession(), spark.newSession()
     assert lasting_dir(first, "t", "/a") == lasting_dir(second, "t", "/a") != lasting_dir(second, "t", "/b")
+
+
+def test_two_headers_for_one_field(spark):
+    """Made-up voters whose values stand under one of two headers."""
+    from doorknock.sources.headers import resolve_headers, voter_fields
+
+    df = spark.createDataFrame([("1", "nan", "717", " ", "1/2/1990"), ("2", "555", None, "3/4/1980", None), ("3", " ", "None", None, None)],
+                               "`VOTER-ID` string, Mobile string, `Cell  Phone` string, DOB string, `Voter Birth Date` string")
+    got = resolve_headers(df, voter_fields(df.columns)).select("pa_id_number", "mobile", "dob").collect()
+    assert [tuple(r)[1:] for r in got[:2]] == [("717", "1/2/1990"), ("555", "3/4/1980")]
+    assert (got[2]["mobile"] or "").strip() in ("", "None") and got[2]["dob"] is None
+
+
+def test_import_of_sheets_with_other_headers(spark):
+    """Made-up sheets: columns in another order, one without voter IDs, one with its header only."""
+    from doorknock.plans.canvass import import_street_sheets
+    from doorknock.session import shared_dir, source_key
+
+    folder = tempfile.mkdtemp(prefix="sheets-")
+    sheets = {"uploaded_at=2026-10-02 08%3A00%3A00/upload_id=5/a.csv": 'Notes,NH,Voter ID\n"late, ""very""\nlate",x,7\nN/A,,8.0\n',
+              "uploaded_at=2026-10-01 08%3A00%3A00/upload_id=9/b.csv": "pa id number,f,Note\n7,X,early\n9,X,é\n",
+              "upload_id=1/c.csv": "Name,F\nann,X\n", "upload_id=2/d.csv": "PA ID Number,F\n"}
+    for name, text in sheets.items():
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write(text)
+    got = {r["voter_id"]: (r["f"], r["not_home"], r["notes"]) for r in import_street_sheets(spark, folder).collect()}
+    assert got == {"7": ("", "X", 'late, "very"\nlate'), "8": ("", "", ""), "9": ("X", "", "é")}
+    out = shared_dir(spark, "street_sheets", source_key(folder))
+    assert spark.read.text(f"{out}/template").collect()[0][0] == "PA ID Number,F,A,U,NH,Yard Sign,Notes"
+    lacking = spark.read.option("header", "true").csv(f"{out}/without_voter_id").collect()
+    assert [(r["file"].endswith("c.csv"), r["header"]) for r in lacking] == [(True, "Name,F")]

@@ -88,6 +88,16 @@ def best_phone_strict_from_digits(m: Column, l: Column) -> Column:
             .otherwise(F.lit("")))
 
 
+def best_phone_as_written(mobile: Column, landline: Column) -> Column:
+    """Mobile ' (m)', else landline ' (l)': formatted at ten digits, anything else as it was written."""
+    def shown(c):
+        d = phone_digits(c)
+        return F.when(F.length(d) == 10, format_ten(d)).otherwise(id_rule(c))
+    return (F.when(id_rule(mobile) != "", F.concat(shown(mobile), F.lit(" (m)")))
+            .when(id_rule(landline) != "", F.concat(shown(landline), F.lit(" (l)")))
+            .otherwise(F.lit("")))
+
+
 def clean_state(c: Column) -> Column:
     """Two letters stay; a full state name gives its code; else the first two characters."""
     s = F.upper(collapse_spaces(c))

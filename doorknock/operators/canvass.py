@@ -123,6 +123,12 @@ def with_follow_up_flags(joined: DataFrame) -> DataFrame:
     })
 
 
+def voters_followed_up(street: DataFrame, walk: DataFrame) -> DataFrame:
+    """One row with follow-up flags per voter who has a canvass result of either kind."""
+    both = street.select("voter_id", *STREET_FIELDS).join(walk.select("voter_id", *WALK_FIELDS), "voter_id", "full")
+    return with_follow_up_flags(both.na.fill("", RESULT_FIELDS))
+
+
 FOLLOW_UP_MEASURES = [("contacted", "is_contacted"), ("not_home", "is_not_home"),
                       ("follow_up", "is_follow_up"), ("strong", "is_strong"),
                       ("undecided", "is_undecided")]

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorknock.functions.contact import (address_line, best_phone_from_digits,
+from doorknock.functions.contact import (address_line, best_phone_as_written, best_phone_from_digits,
                                          best_phone_strict_from_digits, clean_state, clean_street,
                                          clean_zip, full_name, phone_digits)
 from doorknock.functions.text import (blank, collapse_spaces, col_or_null, id_rule, proper_case,
                                       slug, strip)
-from doorknock.operators.canvass import RESULT_FIELDS, with_follow_up_flags
+from doorknock.operators.canvass import RESULT_FIELDS, join_results, with_follow_up_flags
 from doorknock.operators.lists import house_key, mail_household_key, title_case_place, unit_keys
 from doorknock.operators.ordering import next_fit, rank_within
 
@@ -361,6 +361,38 @@ def door_list(v: DataFrame) -> DataFrame:
     return ranked.drop("_name_key").withColumn("seq", F.col("seq").cast("int"))
 
 
+REPORT_COLUMNS = ["precinct", "line", "street", "address", "name", "voter_id", "phone", "party", "sex", "age", "yard_sign", "mb_perm"]
+
+
+def door_report(v: DataFrame, street_results: DataFrame) -> DataFrame:
+    """Door-to-door report: every record with its line within the precinct.
+
+    Lines run by upper-cased street, house number (missing last), address and
+    upper-cased name.  Values that the usual codes don't cover stay as written:
+    phones of another length, ages in words, unknown permanent-mail flags."""
+    name = full_name(_c(v, "first_name"), _c(v, "middle_name"), _c(v, "last_name"), _c(v, "name_suffix"))
+    age = F.col("age_num")
+    base = v.select(
+        "voter_id", blank(_c(v, "precinct")).alias("precinct"), blank(_c(v, "street_name")).alias("street"),
+        collapse_spaces(address_line(_c(v, "house_number"), _c(v, "street_name"), _c(v, "apartment_number"))).alias("address"),
+        F.initcap(collapse_spaces(F.replace(name, F.lit("_"), F.lit(" ")))).alias("name"),
+        best_phone_as_written(_c(v, "mobile"), _c(v, "landline")).alias("phone"),
+        blank(_c(v, "party")).alias("party"), F.upper(F.substring(blank(_c(v, "gender")), 1, 1)).alias("sex"),
+        F.coalesce(F.when(age < 0, F.ceil(age)).otherwise(F.floor(age)).cast("string"), blank(_c(v, "age"))).alias("age"),
+        F.when(F.col("mail_permanent") != "", F.col("mail_permanent")).otherwise(blank(_c(v, "mb_perm"))).alias("mb_perm"),
+        F.regexp_extract(blank(_c(v, "house_number")), r"(\d+)", 1).try_cast("decimal(38,0)").alias("_house"))
+    base = join_results(base, street_results, ["yard_sign"])
+    order = [F.upper("street"), F.col("_house").asc_nulls_last(), "address", F.upper("name"), "voter_id",
+             "street", "name", *REPORT_COLUMNS[6:]]
+    return rank_within(base, ["precinct"], order, "line").withColumn("line", F.col("line").cast("int")).select(*REPORT_COLUMNS)
+
+
+def precinct_totals(report: DataFrame) -> DataFrame:
+    """People and distinct addresses per precinct of a door report."""
+    homes = report.groupBy("precinct", "address").agg(F.count("*").alias("n"))
+    return homes.groupBy("precinct").agg(F.sum("n").alias("individuals"), F.count_if(F.col("address") != "").alias("addresses"))
+
+
 def walk_list(v: DataFrame) -> DataFrame:
     """Walk list for active voters: place-name casing, strict phones, sorted
     by precinct, street, house number then its text, unit number then its

@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as _dt
 import json
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.text import strip
 from doorknock.operators.canonical import vote_count
+from doorknock.session import cut_lineage
 
 UNSET = ("All", "Any")
 
@@ -27,6 +29,13 @@ CHANNEL_CHOICES = {
     "has_mobile": ("Has Mobile", "No Mobile"),
 }
 
+# Choices on canvass results: key -> (flag, choice that wants it, choice that rules it out).
+FOLLOW_UP_CHOICES = {
+    "contact_status": ("is_contacted", "Contacted", "Not Contacted"),
+    "global_nh": ("is_not_home", "Yes", "No"),
+    "global_follow_up": ("is_follow_up", "Yes", "No"),
+}
+
 
 def _values(value) -> tuple:
     """A filter's values as a flat tuple of strings; () when unset."""
@@ -78,6 +87,9 @@ class Universe:
     mail_score: tuple | None = None
     new_reg_months: int = 0
     channels: dict = field(default_factory=dict)
+    # Canvass results: (flag, wanted) pairs and support levels.
+    follow_up: tuple = ()
+    support_level: tuple = ()
 
     @classmethod
     def from_filters(cls, filters: dict) -> "Universe":
@@ -95,6 +107,8 @@ class Universe:
                 channels[key] = True
             elif choice == lacks:
                 channels[key] = False
+        follow_up = tuple((flag, f.get(key) == yes) for key, (flag, yes, no) in FOLLOW_UP_CHOICES.items()
+                          if f.get(key) in (yes, no))
         kind = f.get("vote_history_type") or "All"
         return cls(
             county=_values(f.get("County")), municipality=_values(f.get("Municipality")),
@@ -110,7 +124,7 @@ class Universe:
             mail_ballot=_values(f.get("mib_ballot_pick")),
             mail_permanent=_values(f.get("mb_perm_pick")),
             mail_score=_range(f.get("mb_score_slider")), new_reg_months=months,
-            channels=channels,
+            channels=channels, follow_up=follow_up, support_level=_values(f.get("global_support_level")),
         )
 
     @classmethod
@@ -121,55 +135,64 @@ class Universe:
             parsed = {}
         return cls.from_filters(parsed if isinstance(parsed, dict) else {})
 
-    def predicate(self, columns, as_of: _dt.date = _dt.date(2026, 11, 3)) -> Column:
-        """One boolean Column over a frame from ``with_canonical``."""
-        conds = [F.col("status") == "A"]
+    def conditions(self, columns, as_of: _dt.date = _dt.date(2026, 11, 3)) -> dict:
+        """The filters that are set, over a frame from ``with_canonical``: what each asks for -> how to build its test.
+
+        Equal keys mean equal tests, so that many universes can share them."""
+        out = {("status",): lambda: F.col("status") == "A"}
         if "voter_status" in columns:
             # A NULL status is never active; this test reaches the Parquet scan.
-            conds.insert(0, F.col("voter_status").isNotNull())
+            out = {("voter_status",): lambda: F.col("voter_status").isNotNull()} | out
 
-        def raw(name):
-            return F.col(name) if name in columns else None
+        def one_of(name: str, picked: tuple, c=None):
+            if picked:
+                out[name, picked] = lambda: (F.col(name) if c is None else c()).isin(*picked)
 
         for name, picked in (("county", self.county), ("municipality", self.municipality),
                              ("precinct", self.precinct), ("school_district", self.school_district),
                              ("hh_party", self.household_party),
                              ("calculated_party", self.calculated_party)):
-            if picked and raw(name) is not None:
-                conds.append(raw(name).isin(*picked))
+            if name in columns:
+                one_of(name, picked)
         for name, picked in (("usc", self.usc), ("sts", self.sts), ("sth", self.sth)):
-            if picked and raw(name) is not None:
-                text = F.col(f"_{name}_text") if f"_{name}_text" in columns else district_text(raw(name))
-                conds.append(text.isin(*picked))
+            if name in columns:
+                ready = f"_{name}_text" in columns
+                one_of(name, picked, lambda n=name, r=ready: F.col(f"_{n}_text") if r else district_text(F.col(n)))
         for name, picked in (("party_group", self.party), ("gender_group", self.gender),
                              ("age_range_label", self.age_range),
                              ("mail_application", self.mail_application),
                              ("mail_ballot", self.mail_ballot),
                              ("mail_permanent", self.mail_permanent)):
-            if picked:
-                conds.append(F.col(name).isin(*picked))
-        if self.age is not None:
-            conds.append(F.col("age_num").between(self.age[0], self.age[1]))
-        if self.mail_score is not None:
-            conds.append(F.col("mail_score").between(self.mail_score[0], self.mail_score[1]))
+            one_of(name, picked)
+        for name, limits in (("age_num", self.age), ("mail_score", self.mail_score)):
+            if limits is not None:
+                out[name, limits] = lambda n=name, x=limits: F.col(n).between(*x)
         if self.vote_history is not None:
             chosen = {"General": "v4g", "Primary": "v4p"}.get(self.vote_history_kind, "v4a")
-            if chosen not in columns:
-                chosen = "v4a"
+            chosen = chosen if chosen in columns else "v4a"
             if chosen in columns:
-                lo, hi = self.vote_history
-                count = F.col(f"_{chosen}_n") if f"_{chosen}_n" in columns else vote_count(F.col(chosen))
-                conds.append(count.between(lo, hi))
+                count = lambda: F.col(f"_{chosen}_n") if f"_{chosen}_n" in columns else vote_count(F.col(chosen))
+                out[chosen, self.vote_history] = lambda: count().between(*self.vote_history)
         if self.new_reg_months and self.new_reg_months > 0:
-            since = F.add_months(F.lit(as_of), -int(self.new_reg_months))
-            conds.append(F.col("registered_at") >= since.cast("timestamp"))
+            since = lambda: F.add_months(F.lit(as_of), -int(self.new_reg_months)).cast("timestamp")
+            out["registered_at", self.new_reg_months] = lambda: F.col("registered_at") >= since()
         for key, wanted in self.channels.items():
-            conds.append(F.col(key) == F.lit(wanted))
-        out = conds[0]
-        for cond in conds[1:]:
-            out = out & cond
+            out[key, wanted] = lambda k=key, w=wanted: F.col(k) == F.lit(w)
         return out
 
+    def predicate(self, columns, as_of: _dt.date = _dt.date(2026, 11, 3)) -> Column:
+        """One boolean Column over a frame from ``with_canonical``; follow-up filters are not part of it."""
+        return reduce(Column.__and__, (test() for test in self.conditions(columns, as_of).values()))
+
+    def follow_up_tests(self) -> tuple[list[Column], list[Column]]:
+        """Tests over canvass results that a voter must meet, and those that it must not."""
+        must, must_not = [], []
+        for flag, wanted in self.follow_up:
+            (must if wanted else must_not).append(F.col(flag))
+        if self.support_level:
+            must.append(F.lower("support_level").isin(*(x.lower() for x in self.support_level)))
+        return must, must_not
+
 
 def district_text(c: Column) -> Column:
     """District number as compared by filters: trimmed text without a trailing .0."""
@@ -184,19 +207,91 @@ def with_filter_fields(v: DataFrame) -> DataFrame:
     return v.withColumns(extra)
 
 
-def select_universe(v: DataFrame, universe: Universe) -> DataFrame:
-    return v.where(universe.predicate(v.columns))
+def select_universe(v: DataFrame, universe: Universe, results: DataFrame | None = None) -> DataFrame:
+    """The voters of one universe.
 
+    ``results`` (voter_id, follow-up flags) is read only if the universe filters
+    on canvass results: what voters must show becomes a semi-join, what they must
+    not show an anti-join."""
+    v = v.where(universe.predicate(v.columns))
+    if results is None:
+        return v
+    must, must_not = universe.follow_up_tests()
+    for tests, combine, how in ((must, Column.__and__, "left_semi"), (must_not, Column.__or__, "left_anti")):
+        if tests:
+            ids = results.where(reduce(combine, tests)).select(F.col("voter_id").alias("_id"))
+            v = v.join(ids, F.col("voter_id") == F.col("_id"), how)
+    return v
 
-def count_universes(v: DataFrame, named: dict) -> DataFrame:
-    """Count the voters of several universes in one scan: one ``count_if`` per
-    universe in a single aggregation, then unpivoted to (name, voters)."""
-    names = list(named)
-    if not names:
-        return v.sparkSession.createDataFrame([], "name string, voters bigint")
+
+def universe_members(v: DataFrame, named: dict) -> DataFrame:
+    """Add ``sets``: the places in ``named`` of the universes that a voter belongs to.
+
+    ``v`` must carry the follow-up flags if any universe filters on them."""
+    v = with_filter_fields(v)
+
+    def member(universe: Universe) -> Column:
+        must, must_not = universe.follow_up_tests()
+        return reduce(Column.__and__, [universe.predicate(v.columns), *must, *(~F.coalesce(x, F.lit(False)) for x in must_not)])
+    places = [F.when(member(u), F.lit(i)) for i, u in enumerate(named.values())]
+    return v.withColumn("sets", F.array_compact(F.array(*places)))
+
+
+WORD = 62  # tests packed into one long
+
+
+def universe_groups(v: DataFrame, named: dict) -> DataFrame:
+    """(sets, voters): how many voters belong to exactly these universes, given by their places in ``named``.
+
+    Each distinct filter is tested once per voter, however many universes share
+    it, and voters with equal answers are counted together.  Universes are then
+    made out on those groups, whose number doesn't grow with the voters."""
     v = with_filter_fields(v)
-    aggs = [F.count_if(named[n].predicate(v.columns)).alias(f"u{i}") for i, n in enumerate(names)]
-    counts = v.agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"u{i}").cast("bigint").alias("voters"))
-                      for i, n in enumerate(names)])
-    return counts.select(F.inline(pairs))
+    wanted = [u.conditions(v.columns) for u in named.values()]
+    tests = {key: test for one in wanted for key, test in one.items()}
+    place = {key: i for i, key in enumerate(tests)}
+    # Active status is common to all universes; as a filter it also reaches the Parquet scan.
+    v = v.where(reduce(Column.__and__, (tests[k]() for k in tests if all(k in one for one in wanted)), F.lit(True)))
+    columns = [test() for test in tests.values()]
+    words = [f"_w{i}" for i in range(0, len(columns), WORD)]
+    packed = [reduce(Column.__add__, (F.when(c, F.lit(1 << j)).otherwise(F.lit(0).cast("bigint")) for j, c in enumerate(columns[i:i + WORD])))
+              for i in range(0, len(columns), WORD)]
+    groups = v.select(*(p.cast("bigint").alias(w) for p, w in zip(packed, words))).groupBy(*words).agg(F.count("*").alias("voters"))
+
+    def belongs(one: dict) -> Column:
+        masks = [sum(1 << place[k] % WORD for k in one if place[k] // WORD == i) for i in range(len(words))]
+        return reduce(Column.__and__, (F.col(w).bitwiseAND(F.lit(m).cast("bigint")) == m for w, m in zip(words, masks)))
+    places = F.array_compact(F.array(*(F.when(belongs(one), F.lit(i)) for i, one in enumerate(wanted))))
+    return groups.groupBy(places.alias("sets")).agg(F.sum("voters").alias("voters"))
+
+
+def _names(spark: SparkSession, named: dict) -> DataFrame:
+    return spark.createDataFrame(list(enumerate(named)), "place int, name string")
+
+
+def count_universes(v: DataFrame, named: dict) -> DataFrame:
+    """(name, voters) of several universes in one scan."""
+    names = _names(v.sparkSession, named)
+    if not named:
+        return names.selectExpr("name", "0L as voters")
+    counts = universe_groups(v, named).select(F.explode("sets").alias("place"), "voters").groupBy("place").agg(F.sum("voters").alias("voters"))
+    return names.join(counts, "place", "left").select("name", F.coalesce("voters", F.lit(0).cast("bigint")).alias("voters"))
+
+
+def universe_overlap(v: DataFrame, named: dict) -> DataFrame:
+    """(name_a, name_b, shared, shared_pct) of every two universes that share voters.
+
+    ``shared_pct`` is the share of the smaller universe.  Pairs are made from the
+    distinct combinations of universes, not from voters."""
+    if not named:
+        return v.sparkSession.createDataFrame([], "name_a string, name_b string, shared bigint, shared_pct double")
+    named = dict(sorted(named.items()))
+    groups = cut_lineage(universe_groups(v, named))
+    one = groups.select(F.explode("sets").alias("a"), "sets", "voters")
+    sizes = one.groupBy("a").agg(F.sum("voters").alias("size"))
+    shared = (one.select("a", F.explode(F.filter("sets", lambda b: b > F.col("a"))).alias("b"), "voters")
+              .groupBy("a", "b").agg(F.sum("voters").alias("shared")))
+    known = sizes.join(_names(v.sparkSession, named), F.col("a") == F.col("place")).select("place", "name", "size")
+    side = lambda x: known.select(F.col("place").alias(x), F.col("name").alias(f"name_{x}"), F.col("size").alias(f"size_{x}"))
+    return (shared.join(side("a"), "a").join(side("b"), "b")
+            .select("name_a", "name_b", "shared", (F.col("shared") * 100.0 / F.least("size_a", "size_b")).alias("shared_pct")))

@@ -3,12 +3,15 @@ measure follow-up progress."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorknock.functions.contact import best_phone_from_digits, full_name, phone_digits
+from doorknock.functions.text import col_or_null, proper_case
 from doorknock.operators import canvass as C
 from doorknock.operators import progress as P
 from doorknock.operators.summaries import offered_support_levels
+from doorknock.operators.universe import Universe, select_universe, universe_members
 from doorknock.plans.voters import active_voters, voters
 from doorknock.session import cut_lineage, lasting_dir, shared_dir, source_key
 from doorknock.sources.sheets import read_result_sheets, sheets_without_voter_id, write_street_template
@@ -54,6 +57,38 @@ def voters_with_results(spark: SparkSession, root: str) -> DataFrame:
     return C.with_follow_up_flags(joined)
 
 
+def _contact_fields(v: DataFrame) -> list[Column]:
+    c = lambda name: col_or_null(name, v.columns)
+    name = full_name(c("first_name"), c("middle_name"), c("last_name"), c("name_suffix"))
+    return [F.col("voter_id"), proper_case(name).alias("full_name"),
+            best_phone_from_digits(*(phone_digits(c(x)) for x in ("mobile", "landline", "primary_phone"))).alias("phone"),
+            c("county").alias("county"), c("precinct").alias("precinct")]
+
+
+def universe_contacts(spark: SparkSession, root: str, universe: Universe) -> DataFrame:
+    """The contact list of one universe; canvass results are read only if it filters on them."""
+    results = None
+    if universe.follow_up or universe.support_level:
+        results = C.voters_followed_up(street_results(spark, root), walk_results(spark, root))
+    v = select_universe(voters(spark, root), universe, results)
+    return v.select(*_contact_fields(v))
+
+
+def universe_contact_lists(spark: SparkSession, root: str, named: dict) -> DataFrame:
+    """Write one contact list per named universe, in one pass over the voters, and return the lists' lines."""
+    v = active_voters(spark, root)
+    if any(u.follow_up or u.support_level for u in named.values()):
+        v = C.with_follow_up_flags(C.with_all_results(v, street_results(spark, root), walk_results(spark, root)))
+    members = universe_members(v, named).where(F.size("sets") > 0)
+    names = F.array(*map(F.lit, named)) if named else F.array().cast("array<string>")
+    # Cleaned once per voter, then repeated for each list.
+    lines = members.select("sets", *_contact_fields(members)).select(F.explode("sets").alias("place"), "*").select(
+        F.get(names, F.col("place")).alias("name"), "voter_id", "full_name", "phone", "county", "precinct")
+    lines = cut_lineage(lines)
+    write_csv(lines.withColumn("list", F.col("name")), shared_dir(spark, "universe_contacts", source_key(root)), partition_by=["list"])
+    return lines
+
+
 def join_street_results(spark: SparkSession, root: str) -> DataFrame:
     v = active_voters(spark, root).select("voter_id")
     return C.join_results(v, street_results(spark, root), C.STREET_FIELDS)

@@ -9,7 +9,7 @@ from doorknock.operators import canvass as C
 from doorknock.operators import turfs as TF
 from doorknock.plans.canvass import street_results, walk_results
 from doorknock.plans.voters import active_voters, voters
-from doorknock.session import cut_lineage, shared_dir
+from doorknock.session import cut_lineage, shared_dir, source_key
 from doorknock.sources.writers import write_csv
 
 DOOR_TARGET = 50
@@ -25,6 +25,29 @@ def turfs_by_doors(spark: SparkSession, root: str) -> DataFrame:
     return turfed_by_doors(spark, root).select("voter_id", "turf_id")
 
 
+# Lines of one file of the door report; only larger precincts take several files.
+REPORT_FILE_LINES = 500_000
+
+
+def door_report_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the door-to-door report of every precinct, with columns for the canvasser's
+    marks, and a summary of people and addresses; return the report's lines.
+
+    A precinct is one file.  Only where it is very large is it cut into files whose
+    names follow the order of the lines, so that no task writes it alone."""
+    report = cut_lineage(TF.door_report(voters(spark, root), street_results(spark, root)))
+    out = shared_dir(spark, "door_report", source_key(root))
+    part = F.floor((F.col("line") - 1) / REPORT_FILE_LINES)
+    files = (report.withColumns({"part": part, **{c: F.lit("") for c in ("F", "A", "U")}})
+             .repartitionByRange("precinct", "part").sortWithinPartitions("precinct", "line"))
+    # Folder names can't tell an empty precinct from a missing one.
+    named = files.withColumn("list", F.when(F.col("precinct") == "", TF.BLANK_GROUP).otherwise(F.col("precinct")))
+    write_csv(named.select("list", *(c for c in TF.REPORT_COLUMNS if c != "yard_sign"), "F", "A", "U", "yard_sign"),
+              f"{out}/lists", partition_by=["list"])
+    write_csv(TF.precinct_totals(report).orderBy("precinct"), f"{out}/summary")
+    return report
+
+
 def turfs_by_doors_per_precinct(spark: SparkSession, root: str) -> DataFrame:
     """Door-count turfs that never span two precincts."""
     return (TF.turfs_by_doors_per_precinct(active_voters(spark, root), DOOR_TARGET)
@@ -59,8 +82,8 @@ def turf_packets_export(spark: SparkSession, root: str) -> DataFrame:
     """Write one roster CSV per turf (without the turf column) and the turf
     summary CSV; return the roster rows with their packet names."""
     turfed = turfed_by_doors(spark, root)
-    roster = TF.turf_roster(turfed).withColumn("packet", TF.packet_name(F.col("turf_id")))
-    out = shared_dir(spark, "turf_packets")
+    roster = cut_lineage(TF.turf_roster(turfed).withColumn("packet", TF.packet_name(F.col("turf_id"))))
+    out = shared_dir(spark, "turf_packets", source_key(root))
     # All rows of a packet go to one task, so each packet is one file.
     files = roster.repartition("packet").sortWithinPartitions("packet", "voter_id")
     write_csv(files.drop("turf_id"), f"{out}/packets", partition_by=["packet"])

@@ -17,7 +17,7 @@ from doorknock.functions.text import blank, col_or_null, id_rule
 from doorknock.operators import summaries as S
 from doorknock.operators.areas import precinct_statistics
 from doorknock.operators.canonical import active, canonical_voter_id, canonical_voters, with_canonical
-from doorknock.operators.universe import Universe, count_universes, select_universe
+from doorknock.operators.universe import Universe, count_universes, select_universe, universe_overlap
 from doorknock.session import cut_lineage, shared_dir, source_key
 from doorknock.sources.headers import voter_fields
 from doorknock.sources.tables import read_manifest, read_table, voter_shards
@@ -143,15 +143,20 @@ def import_voter_dataset(spark: SparkSession, manifest: str, tier: str = "detail
     return write_table(table, shared_dir(spark, "voter_dataset", source_key(f"{manifest} {tier}")))
 
 
+def saved_universes(spark: SparkSession, root: str) -> dict:
+    """The saved filter sets by name: small configuration rows, compiled on the driver."""
+    saved = read_table(spark, root, "saved_universes").select("name", "filters")
+    return {row["name"]: Universe.from_json(row["filters"]) for row in saved.toLocalIterator()}
+
+
 def saved_universe_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Voters in every saved universe, counted in one pass over the voter file.
+    """Voters in every saved universe, counted in one pass over the voter file."""
+    return count_universes(voters(spark, root), saved_universes(spark, root))
 
-    The saved filter definitions are small configuration rows (one per saved
-    name); they are compiled into one predicate each and evaluated together
-    in a single aggregation over the voters."""
-    saved = read_table(spark, root, "saved_universes").select("name", "filters")
-    named = {row["name"]: Universe.from_json(row["filters"]) for row in saved.toLocalIterator()}
-    return count_universes(voters(spark, root), named)
+
+def saved_universe_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Saved universes that share voters, so that nobody is contacted from two lists."""
+    return universe_overlap(voters(spark, root), saved_universes(spark, root))
 
 
 def build_precinct_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -206,8 +211,8 @@ def ingest_voter_file(spark: SparkSession, root: str) -> DataFrame:
 def summary_tables_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the statewide overview and the County, USC, STS and STH tables
     (one folder per level, CSV with header) and return their rows."""
-    tables = S.district_summaries(active_voters(spark, root))
-    out = shared_dir(spark, "summary_tables")
+    tables = cut_lineage(summary_tables(spark, root))
+    out = shared_dir(spark, "summary_tables", source_key(root))
     write_csv(tables.repartition("level"), out, partition_by=["level"])
     return tables
 

@@ -10,7 +10,7 @@ from doorknock.session import shared_dir, source_key
 def test_turf_packets_one_csv_per_turf(spark, sf001):
     rows = turfs.turf_packets_export(spark, sf001)
     packets = {r["packet"] for r in rows.select("packet").distinct().collect()}
-    out = shared_dir(spark, "turf_packets").replace("file:", "")
+    out = shared_dir(spark, "turf_packets", source_key(sf001)).replace("file:", "")
     folders = glob.glob(os.path.join(out, "packets", "packet=*"))
     assert {os.path.basename(f).split("=", 1)[1] for f in folders} == packets
     for folder in folders:
@@ -24,7 +24,7 @@ def test_turf_packets_one_csv_per_turf(spark, sf001):
 
 def test_summary_tables_one_folder_per_level(spark, sf001):
     voters.summary_tables_export(spark, sf001).collect()
-    out = shared_dir(spark, "summary_tables").replace("file:", "")
+    out = shared_dir(spark, "summary_tables", source_key(sf001)).replace("file:", "")
     levels = {os.path.basename(f).split("=", 1)[1] for f in glob.glob(os.path.join(out, "level=*"))}
     assert levels == {"State", "County", "USC", "STS", "STH"}
 

@@ -29,6 +29,9 @@ CHANNEL_CHOICES = {
     "has_mobile": ("Has Mobile", "No Mobile"),
 }
 
+# Filters by lists of places, of which a file has many more than universes name.
+PLACES = ("county", "municipality", "precinct", "school_district")
+
 # Choices on canvass results: key -> (flag, choice that wants it, choice that rules it out).
 FOLLOW_UP_CHOICES = {
     "contact_status": ("is_contacted", "Contacted", "Not Contacted"),
@@ -237,32 +240,29 @@ def universe_members(v: DataFrame, named: dict) -> DataFrame:
     return v.withColumn("sets", F.array_compact(F.array(*places)))
 
 
-WORD = 62  # tests packed into one long
-
-
 def universe_groups(v: DataFrame, named: dict) -> DataFrame:
     """(sets, voters): how many voters belong to exactly these universes, given by their places in ``named``.
 
-    Each distinct filter is tested once per voter, however many universes share
-    it, and voters with equal answers are counted together.  Universes are then
-    made out on those groups, whose number doesn't grow with the voters."""
+    Voters are first counted by the values that the universes filter on, where a
+    place that none of them names counts as missing.  Only these groups, whose
+    number hardly grows with the voters, are held against every universe."""
     v = with_filter_fields(v)
     wanted = [u.conditions(v.columns) for u in named.values()]
     tests = {key: test for one in wanted for key, test in one.items()}
-    place = {key: i for i, key in enumerate(tests)}
     # Active status is common to all universes; as a filter it also reaches the Parquet scan.
-    v = v.where(reduce(Column.__and__, (tests[k]() for k in tests if all(k in one for one in wanted)), F.lit(True)))
-    columns = [test() for test in tests.values()]
-    words = [f"_w{i}" for i in range(0, len(columns), WORD)]
-    packed = [reduce(Column.__add__, (F.when(c, F.lit(1 << j)).otherwise(F.lit(0).cast("bigint")) for j, c in enumerate(columns[i:i + WORD])))
-              for i in range(0, len(columns), WORD)]
-    groups = v.select(*(p.cast("bigint").alias(w) for p, w in zip(packed, words))).groupBy(*words).agg(F.count("*").alias("voters"))
-
-    def belongs(one: dict) -> Column:
-        masks = [sum(1 << place[k] % WORD for k in one if place[k] // WORD == i) for i in range(len(words))]
-        return reduce(Column.__and__, (F.col(w).bitwiseAND(F.lit(m).cast("bigint")) == m for w, m in zip(words, masks)))
-    places = F.array_compact(F.array(*(F.when(belongs(one), F.lit(i)) for i, one in enumerate(wanted))))
-    return groups.groupBy(places.alias("sets")).agg(F.sum("voters").alias("voters"))
+    common = [k for k in tests if all(k in one for one in wanted)]
+    v = v.where(reduce(Column.__and__, (tests[k]() for k in common), F.lit(True)))
+    tests = {k: test() for k, test in tests.items() if k not in common}
+    values = {}
+    for name in dict.fromkeys(k[0] for k in tests):
+        field = next((c for c in (f"_{name}_n", f"_{name}_text") if c in v.columns), name)
+        named_values = {x for k in tests if k[0] == name for x in k[1]} if name in PLACES else ()
+        values[field] = F.when(F.col(field).isin(*named_values), F.col(field)).alias(field) if named_values else F.col(field)
+    groups = v.groupBy(*values.values()).agg(F.count("*").alias("voters"))
+    places = [F.when(reduce(Column.__and__, (tests[k] for k in one if k in tests), F.lit(True)), F.lit(i)) for i, one in enumerate(wanted)]
+    # Written, as Spark would otherwise repeat the tests in every filter that it derives from later steps.
+    return cut_lineage(groups.select(F.array_compact(F.array(*places)).alias("sets"), "voters")
+                       .groupBy("sets").agg(F.sum("voters").alias("voters")))
 
 
 def _names(spark: SparkSession, named: dict) -> DataFrame:
@@ -286,7 +286,7 @@ def universe_overlap(v: DataFrame, named: dict) -> DataFrame:
     if not named:
         return v.sparkSession.createDataFrame([], "name_a string, name_b string, shared bigint, shared_pct double")
     named = dict(sorted(named.items()))
-    groups = cut_lineage(universe_groups(v, named))
+    groups = universe_groups(v, named)
     one = groups.select(F.explode("sets").alias("a"), "sets", "voters")
     sizes = one.groupBy("a").agg(F.sum("voters").alias("size"))
     shared = (one.select("a", F.explode(F.filter("sets", lambda b: b > F.col("a"))).alias("b"), "voters")

@@ -1,58 +1,12 @@
-"""Byte contexts of whole texts: what stands before each byte, in coarse classes.
-
-A context is the classes of the ORDER bytes before a byte.  With 64 classes
-there are at most 64**4 contexts, and tables keep a row for no more than
-MOST_ROWS of them a length, so models have a fixed bound whatever the size of
-the corpus.
-"""
+"""Bytes of whole texts with the bytes that stand before them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
-import pyarrow as pa
-
-from doorknock.llm.text_blocks import text_blocks
 
-ORDER, CLASS_BITS = 4, 6
-MOST_ROWS = 1 << 15
 END = 0xFF  # stands behind every text; UTF-8 never uses it
 
 
-def _classes() -> np.ndarray:
-    """Letters 1-26 in either case, digits 27, space 28, other white space 29, full stop and comma 30,
-    other ASCII 31, bytes of other characters 32-63, edges of a text 0."""
-    table = np.full(256, 31, dtype=np.int64)
-    table[128:] = 32 + (np.arange(128) & 31)
-    table[65:91] = table[97:123] = np.arange(1, 27)
-    table[48:58] = 27
-    table[32], table[9:14] = 28, 29
-    table[[44, 46]] = 30
-    table[END] = 0
-    return table
-
-
-_CLASS = _classes()
-
-
-def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(bytes, contexts, starts) with an END behind each text; the nearest byte is in a context's lowest bits."""
-    symbols = np.insert(data, offsets[1:], END)
-    starts = offsets[:-1] + np.arange(len(offsets) - 1)
-    place = _CLASS[symbols]
-    found = np.zeros(len(symbols), dtype=np.int64)
-    for back in range(1, ORDER + 1):
-        before = np.zeros(len(symbols), dtype=np.int64)
-        before[back:] = place[:-back] if len(symbols) > back else 0
-        for i in range(back):
-            at = starts + i
-            at = at[at < np.append(starts[1:], len(symbols))]
-            before[at] = 0
-        found |= before << CLASS_BITS * (back - 1)
-    return symbols, found, starts
-
-
 def byte_windows(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """(codes, starts): each byte, with an END behind each text, and the ``order`` bytes before it.
 
@@ -75,46 +29,3 @@ def counted(codes: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndar
     all_codes = np.concatenate([np.zeros(0, dtype=np.int64), *codes])
     values, at = np.unique(all_codes, return_inverse=True)
     return values, np.bincount(at, np.concatenate([np.zeros(0), *weights]), len(values)).astype(np.int64)
-
-
-def gram_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes ``context << 8 | byte`` of all texts and how often each occurs."""
-    codes, counts = [], []
-    for _, data, offsets in text_blocks(column):
-        symbols, found, _ = contexts(data, offsets)
-        values, n = np.unique(found << 8 | symbols, return_counts=True)
-        codes.append(values)
-        counts.append(n)
-    return counted(codes, counts)
-
-
-def frequent_contexts(codes: np.ndarray, counts: np.ndarray, most: int = MOST_ROWS) -> list[np.ndarray]:
-    """For each length 0 .. ORDER, the contexts in these gram counts; the ``most`` frequent ones, sorted."""
-    found = [np.zeros(1, dtype=np.int64)]
-    for depth in range(1, ORDER + 1):
-        values, n = counted([codes >> 8 & ((1 << CLASS_BITS * depth) - 1)], [counts])
-        found.append(np.sort(values[np.argsort(-n, kind="stable")[:most]]))
-    return found
-
-
-class ContextTable:
-    """A row of values per known context and byte; another context uses its longest known suffix.
-
-    ``row`` maps every context to its row."""
-
-    def __init__(self, known: list[np.ndarray], rows: Callable[[int, np.ndarray], np.ndarray]):
-        """``known``: see :func:`frequent_contexts`; ``rows(length, contexts)``: their values."""
-        self.row = np.zeros(1, dtype=np.int32)
-        parts, start = [], 0
-        for depth, found in enumerate(known):
-            if depth:
-                self.row = np.tile(self.row, 1 << CLASS_BITS)
-            self.row[found] = start + np.arange(len(found))
-            parts += [rows(depth, found[i:i + 2048]) for i in range(0, len(found), 2048)]
-            start += len(found)
-        self.values = np.concatenate(parts)
-
-    def sums(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The sum over each text (with its end) of the values of its bytes in their contexts."""
-        symbols, found, starts = contexts(data, offsets)
-        return np.add.reduceat(self.values[self.row[found], symbols], starts, axis=0, dtype=np.float64)

@@ -1,32 +1,45 @@
 """Score texts under models learned from the corpus: a context tree over bytes and word frequencies.
 
-Word counts grow with the corpus and are never brought together.  Documents
-are dealt to blocks; a block sends its distinct words, packed by range of their
-hash, to the owners of the ranges, which add up the blocks' counts and send
-each block the totals of its own words.
+Counts of words and of byte contexts grow with the corpus and are never brought
+together.  Documents are dealt to blocks; a block sends its distinct words and
+contexts, packed by range, to the owners of the ranges, which add up the blocks'
+counts and send each block what they know of its own words and contexts.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorknock.llm.byte_contexts import gram_counts
-from doorknock.llm.context_tree import context_tree
+from doorknock.llm.byte_contexts import byte_windows
+from doorknock.llm.context_tree import LONG, SHORT, Trunk, branch
 from doorknock.llm.staging import Staging
-from doorknock.llm.text_blocks import LOWER, sorted_groups, span_hashes, text_blocks, words
+from doorknock.llm.text_blocks import LOWER, mix, sorted_groups, span_hashes, text_blocks, words
 
 BLOCK_TEXT = 16 << 20
 END_WORD = np.uint64(1)  # stands behind every text
+_TRUNK = (1 << 8 * (SHORT + 1)) - 1
 
 
-def _grams(batches):
-    for batch in batches:
-        codes, counts = gram_counts(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["gram", "n"])
+def _pack(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _unpack(packed: bytes, kind) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), dtype=kind)
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
 
 
 def _word_lists(column: pa.Array):
@@ -42,86 +55,134 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return values, np.bincount(at, np.concatenate([p[1] for p in parts]), len(values)).astype(np.int64)
 
 
-def _block_words(ranges: int):
-    """Each block's distinct words with their counts in its training texts, one row per range of hashes."""
-    def flush(block, parts):
-        found, counts = _merge(parts)
-        owner = (found >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-        cuts = np.searchsorted(owner, np.arange(ranges + 1))
-        spans = [(r, a, b) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+def _counted(keys: np.ndarray, starts: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and how often each occurs in training texts; ``starts``: each text's first key."""
+    at, values = pd.factorize(keys)
+    return values, np.bincount(at, np.repeat(train, np.diff(np.append(starts, len(keys)))), len(values))
+
+
+def _owned(keys: np.ndarray, counts: np.ndarray, spread: np.ndarray, ranges: int):
+    """(range, packed keys, packed counts) of sorted keys by the range that ``spread`` falls into."""
+    owner = ((spread >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(owner, kind="stable")
+    cuts = np.searchsorted(owner[order], np.arange(ranges + 1))
+    for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        if b > a:
+            yield r, _pack_sorted(keys[order[a:b]]), _pack(counts[order[a:b]])
+
+
+def _block_lists(ranges: int):
+    """Each block's distinct words and byte contexts with their counts in its training texts, a row per range and kind."""
+    def flush(block, found, grams):
+        found, counts = _merge(found)
+        rows = [(False, *row) for row in _owned(found, counts, found, ranges)]
+        grams, counts = _merge(grams)
+        # Contexts with the same last bytes form a branch of the tree and stay together.
+        last = mix(grams >> np.uint64(8) & np.uint64((1 << 8 * (SHORT + 1)) - 1))
+        rows += [(True, *row) for row in _owned(grams, counts, last, ranges)]
         return pa.RecordBatch.from_arrays(
-            [pa.array([block] * len(spans), pa.int64()), pa.array([r for r, _, _ in spans], pa.int64()),
-             pa.array([found[a:b].tobytes() for _, a, b in spans], pa.binary()),
-             pa.array([counts[a:b].tobytes() for _, a, b in spans], pa.binary())], ["block", "range", "words", "counts"])
+            [pa.array([block] * len(rows), pa.int64()),
+             *(pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.bool_(), pa.int64(), pa.binary(), pa.binary())))],
+            ["block", "bytewise", "range", "keys", "counts"])
 
     def run(batches):
-        block, parts = None, []
+        block, found, grams = None, [], []
         for batch in batches:
             for part in sorted_groups(iter([batch]), "block"):
                 now = part.column("block")[0].as_py()
-                if parts and now != block:
-                    yield flush(block, parts)
-                    parts = []
+                if found and now != block:
+                    yield flush(block, found, grams)
+                    found, grams = [], []
                 block = now
                 part = part.combine_chunks()
                 train = part.column("train").to_numpy(zero_copy_only=False)
                 for row, _, _, hashes, starts in _word_lists(part.column("text").chunk(0)):
-                    lengths = np.diff(np.append(starts, len(hashes)))
-                    values, at = np.unique(hashes, return_inverse=True)
-                    learned = np.repeat(train[row:row + len(starts)], lengths)
-                    parts.append((values, np.bincount(at, learned, len(values))))
-                    if len(parts) > 16:
-                        parts = [_merge(parts)]
-        if parts:
-            yield flush(block, parts)
+                    found.append(_counted(hashes, starts, train[row:row + len(starts)]))
+                for row, data, offsets in text_blocks(part.column("text").chunk(0)):
+                    codes, starts = byte_windows(data, offsets, LONG)
+                    grams.append(_counted(codes.view(np.uint64), starts, train[row:row + len(starts)]))
+                if len(found) > 16:
+                    found, grams = [_merge(found)], [_merge(grams)]
+        if found:
+            yield flush(block, found, grams)
     return run
 
 
+_TRUNK_ROWS = pa.list_(pa.struct([("code", pa.int64()), ("n", pa.int64()), ("longer", pa.float64())]))
+
+
+def _trunk_rows(codes: np.ndarray, counts: np.ndarray, contexts: np.ndarray, weight: np.ndarray) -> list[dict]:
+    """What a range adds to the trunk: counts of its short codes, and the log weights of its branches at one code of each context."""
+    short, at = np.unique(codes & _TRUNK, return_inverse=True)
+    n = np.bincount(at, counts, len(short)).astype(np.int64)
+    longer = np.bincount(np.searchsorted(short >> 8, contexts & (_TRUNK >> 8)), weight, len(short))
+    return [{"code": c, "n": k, "longer": w} for c, k, w in zip(short.tolist(), n.tolist(), longer.tolist())]
+
+
 def _range_totals(batches):
-    """The corpus counts of each block's words; ``total`` and ``distinct`` of the range stand in one of its rows."""
-    for part in sorted_groups(batches, "range"):
-        found = [np.frombuffer(b, dtype=np.uint64) for b in part.column("words").to_pylist()]
-        counts = [np.frombuffer(b, dtype=np.int64) for b in part.column("counts").to_pylist()]
-        values, totals = _merge(list(zip(found, counts)))
-        n = len(found)
+    """What the corpus says of each block's words (their counts) and byte codes (see ``context_tree.branch``).
+
+    ``total``, ``distinct`` and ``trunk`` of the range stand in one of its rows."""
+    for part in sorted_groups(batches, "owner"):
+        bytewise = part.column("bytewise")[0].as_py()
+        found = [_unpack_sorted(b) for b in part.column("keys").to_pylist()]
+        values, totals = _merge(list(zip(found, (_unpack(b, np.int64) for b in part.column("counts").to_pylist()))))
+        trunk, answers = [], totals
+        if bytewise:
+            codes = values.view(np.int64)
+            said, contexts, weight = branch(codes, totals.astype(float))
+            trunk, answers = _trunk_rows(codes, totals, contexts, weight), said.astype(np.float32)
+        rest = [0] * (len(found) - 1)
         yield pa.RecordBatch.from_arrays(
-            [part.column("block").combine_chunks().cast(pa.int64()) if n == 1 else pa.array(part.column("block").to_pylist(), pa.int64()),
-             pa.array([f.tobytes() for f in found], pa.binary()),
-             pa.array([totals[np.searchsorted(values, f)].tobytes() for f in found], pa.binary()),
-             pa.array([int(totals.sum()), *[0] * (n - 1)], pa.int64()),
-             pa.array([int((totals > 0).sum()), *[0] * (n - 1)], pa.int64())],
-            ["block", "words", "counts", "total", "distinct"])
+            [pa.array(part.column("block").to_pylist(), pa.int64()), pa.array([bytewise] * len(found)), pa.array(part.column("keys").to_pylist(), pa.binary()),
+             pa.array([_pack(answers[np.searchsorted(values, f)]) for f in found], pa.binary()),
+             pa.array([0 if bytewise else int(totals.sum()), *rest], pa.int64()),
+             pa.array([0 if bytewise else int((totals > 0).sum()), *rest], pa.int64()),
+             pa.array([trunk, *([] for _ in rest)], _TRUNK_ROWS)],
+            ["block", "bytewise", "keys", "answers", "total", "distinct", "trunk"])
+
+
+def _lookup(lists: pa.Table, bytewise: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A block's words or byte codes, sorted, with the answers of their owners."""
+    rows = [(_unpack_sorted(k), _unpack(a, np.float32 if bytewise else np.int64)) for k, a, b in
+            zip(*(lists.column(c).to_pylist() for c in ("keys", "answers", "bytewise"))) if b == bytewise]
+    keys, answers = (np.concatenate(x) for x in zip(*rows))
+    order = np.argsort(keys)
+    return keys[order], answers[order]
 
 
-def _score(model, total: int, distinct: int):
+def _score(trunk, total: int, distinct: int):
     def run(batches):
-        block, known, parts = None, None, []
+        block, known, lists = None, None, []
         for batch in batches:
             for part in sorted_groups(iter([batch]), "block"):
                 part = part.combine_chunks()
                 now = part.column("block")[0].as_py()
                 if now != block:
-                    block, known, parts = now, None, []
-                lists = part.filter(pc.is_valid(part.column("words")))
-                parts += [(np.frombuffer(w, dtype=np.uint64), np.frombuffer(c, dtype=np.int64)) for w, c in
-                          zip(lists.column("words").to_pylist(), lists.column("counts").to_pylist())]
-                texts = part.filter(pc.is_null(part.column("words"))).combine_chunks()
+                    block, known, lists = now, None, []
+                lists.append(part.filter(pc.is_valid(part.column("keys"))))
+                texts = part.filter(pc.is_null(part.column("keys"))).combine_chunks()
                 if not texts.num_rows:
                     continue
                 if known is None:
-                    parts.sort(key=lambda p: p[0][0])
-                    known = tuple(np.concatenate(x) for x in zip(*parts))
-                    logs = np.log10((known[1] + 1) / (total + distinct + 1))
+                    lists = pa.concat_tables(lists)
+                    known, counts = _lookup(lists, False)
+                    logs = np.log10((counts + 1) / (total + distinct + 1))
+                    codes, said = _lookup(lists, True)
+                    code_logs = trunk.value.log10(codes.view(np.int64), said)
+                    lists = []
                 ids = texts.column("doc_id").chunk(0)
                 for row, _, _, hashes, starts in _word_lists(texts.column("text").chunk(0)):
-                    at = np.searchsorted(known[0], hashes)
+                    at = np.searchsorted(known, hashes)
                     n = np.diff(np.append(starts, len(hashes)))
                     scores = []
                     for _, data, offsets in text_blocks(texts.column("text").chunk(0).slice(row, len(starts))):
-                        scores.append(model.value.sums(data, offsets))
+                        windows, first = byte_windows(data, offsets, LONG)
+                        place, distinct_windows = pd.factorize(windows.view(np.uint64))
+                        scores.append(np.add.reduceat(code_logs[np.searchsorted(codes, distinct_windows)][place], first))
                     yield pa.RecordBatch.from_arrays(
                         [ids.slice(row, len(starts)), pa.array(n, pa.int64()),
-                         pa.array(np.add.reduceat((known[1][at] > 0).astype(np.int64), starts)),
+                         pa.array(np.add.reduceat((counts[at] > 0).astype(np.int64), starts)),
                          pa.array(np.full(len(starts), total), pa.int64()),
                          pa.array(np.add.reduceat(logs[at], starts)), pa.array(np.concatenate(scores))],
                         ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
@@ -141,20 +202,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     staging = Staging(spark)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("train", F.lit(False)).alias("train"))
-    grams = (rows.where("train").select("text").mapInArrow(_grams, "gram long, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
-    model = spark.sparkContext.broadcast(context_tree(
-        grams.column("gram").to_numpy(), grams.column("n").to_numpy()))
     blocks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_TEXT + 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     totals = staging.keep(
         dealt.select("block", "text", "train").repartition("block").sortWithinPartitions("block")
-        .mapInArrow(_block_words(blocks), "block long, range long, words binary, counts binary")
-        .repartition("range").sortWithinPartitions("range")
-        .mapInArrow(_range_totals, "block long, words binary, counts binary, total long, distinct long"))
+        .mapInArrow(_block_lists(blocks), "block long, bytewise boolean, range long, keys binary, counts binary")
+        .withColumn("owner", F.col("range") * 2 + F.col("bytewise").cast("int"))
+        .repartition("owner").sortWithinPartitions("owner")
+        .mapInArrow(_range_totals, "block long, bytewise boolean, keys binary, answers binary, total long, distinct long, "
+                                   "trunk array<struct<code: long, n: long, longer: double>>"))
     total, distinct = totals.agg(F.sum("total"), F.sum("distinct")).first()
-    both = (totals.select("block", "words", "counts", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"))
-            .union(dealt.select("block", F.lit(None).cast("binary"), F.lit(None).cast("binary"), "doc_id", "text")))
-    return (both.repartition("block").sortWithinPartitions("block", F.col("words").isNull())
-            .mapInArrow(_score(model, total or 0, distinct or 0),
+    short = (totals.select(F.inline("trunk")).groupBy("code").agg(F.sum("n").alias("n"), F.sum("longer").alias("longer"))
+             .orderBy("code").toArrow())
+    trunk = spark.sparkContext.broadcast(Trunk(*(short.column(c).to_numpy() for c in ("code", "n", "longer"))) if short.num_rows else None)
+    missing = [F.lit(None).cast(kind).alias(name) for name, kind in (("bytewise", "boolean"), ("keys", "binary"), ("answers", "binary"))]
+    both = (totals.select("block", "bytewise", "keys", "answers", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"))
+            .union(dealt.select("block", *missing, "doc_id", "text")))
+    return (both.repartition("block").sortWithinPartitions("block", F.col("keys").isNull())
+            .mapInArrow(_score(trunk, total or 0, distinct or 0),
                         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

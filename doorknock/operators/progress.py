@@ -102,3 +102,86 @@ def follow_up_universe_sizes(flagged: DataFrame, support_levels: DataFrame) -> D
     return grid.join(sizes, same, "left").select(
         *choices, "support_level", F.coalesce("voters", F.lit(0)).cast("bigint").alias("voters"),
         F.coalesce("households", F.lit(0)).cast("bigint").alias("households"))
+
+
+MARK_CHOICES = ("Marked", "Unmarked")
+STREET_CHOICES = ["f", "a", "u", "not_home", "yard_sign"]
+WALK_CHOICES = ["contacted", "follow_up", "not_home", "support_level"]
+
+
+def _sizes_by_choice(listed: DataFrame, answers: dict[str, Column], levels: DataFrame | None = None) -> DataFrame:
+    """Voters and addresses under every combination of filter choices.
+
+    ``answers`` gives each voter's one answer per filter; ``levels`` (support_level,
+    _level) the choices of that filter and the answers that they ask for.  Addresses are reduced to the distinct sets of answers
+    found at them, so only those few sets are held against the choices."""
+    names = list(answers)
+    voters = listed.select("precinct", "street_group", "address_line", F.struct(*(c.alias(n) for n, c in answers.items())).alias("given"))
+    address = voters.groupBy("precinct", "street_group", "address_line", "given").agg(F.count("*").alias("n"))
+    at_once = (address.groupBy("precinct", "street_group", "address_line")
+               .agg(F.array_sort(F.collect_list("given")).alias("together"), F.sum("n"))
+               .groupBy("together").agg(F.count("*").alias("addresses")))
+
+    def chosen(df: DataFrame) -> DataFrame:
+        for n in names:
+            df = df.withColumn(n, F.explode(F.array(F.lit(None).cast("string"), F.col(f"given.{n}"))))
+        return df
+    counts = (chosen(address.groupBy("given").agg(F.sum("n").alias("voters"))).groupBy(*names).agg(F.sum("voters").alias("voters"))
+              .withColumn("addresses", F.lit(0).cast("bigint")))
+    places = (chosen(at_once.select("together", "addresses", F.explode("together").alias("given"))).select("together", "addresses", *names)
+              .distinct().groupBy(*names).agg(F.lit(0).cast("bigint").alias("voters"), F.sum("addresses").alias("addresses")))
+    sizes = counts.union(places).groupBy(*(F.col(n).alias(f"_{n}") for n in names)).agg(
+        F.sum("voters").alias("voters"), F.sum("addresses").alias("addresses"))
+    grid = levels if levels is not None else listed.sparkSession.range(1)
+    same = F.col("_level").eqNullSafe(F.col("_support_level")) if levels is not None else F.lit(True)
+    for n in (n for n in names if n != "support_level"):
+        grid = grid.withColumn(n, F.explode(F.array(*map(F.lit, (ALL, *MARK_CHOICES)))))
+        same = same & F.nullif(F.col(n), F.lit(ALL)).eqNullSafe(F.col(f"_{n}"))
+    return grid.join(sizes, same, "left").select(*names, *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("voters", "addresses")))
+
+
+def list_filter_sizes(listed: DataFrame, support_levels: DataFrame) -> DataFrame:
+    """Voters and addresses of the street list under every choice of its street filters and of its walk filters.
+
+    ``listed``: precinct, street_group, address_line and the canvass result fields;
+    ``support_levels`` (value): the levels on offer."""
+    levels = (support_levels.select(F.col("value").alias("support_level"), F.lower("value").alias("_level"))
+              .union(listed.sparkSession.createDataFrame([(ALL, None)], "support_level string, _level string")))
+    marked = lambda test: F.when(test, MARK_CHOICES[0]).otherwise(MARK_CHOICES[1])
+    street = _sizes_by_choice(listed, {c: marked(F.col(c) != "") for c in STREET_CHOICES})
+    walk = _sizes_by_choice(
+        listed, {"contacted": marked(F.col("contacted") != ""), "follow_up": marked(F.col("follow_up") != ""),
+                 "not_home": marked(F.replace(F.upper("result"), F.lit(" "), F.lit("")).isin("NOTHOME", "NH")),
+                 "support_level": F.lower("support_level")}, levels)
+    columns = list(dict.fromkeys(STREET_CHOICES + WALK_CHOICES))
+    lists = [sizes.select(F.lit(name).alias("list"), *(F.col(c) if c in sizes.columns else F.lit(ALL).alias(c) for c in columns),
+                          "voters", "addresses") for name, sizes in (("street", street), ("walk", walk))]
+    order = ["list", *STREET_CHOICES, "contacted", "follow_up", "support_level", "voters", "addresses"]
+    return lists[0].union(lists[1]).select(*order)
+
+
+def restore_voter_ids(raw: DataFrame, voter_ids: DataFrame) -> DataFrame:
+    """Distinct result lines, with the voter's own ID where the typed one had only lost or gained leading zeros.
+
+    ``typed_id`` is the ID as typed and ``restored`` tells whether it was replaced.
+    A typed ID that some voter has, or that fits several voters, stays."""
+    number = lambda c: F.regexp_replace(c, "^0+", "")
+    digits = F.col("voter_id").rlike("^[0-9]+$")
+    known = voter_ids.select("voter_id").where(digits)
+    single = (known.groupBy(number(F.col("voter_id")).alias("number")).agg(F.min("voter_id").alias("own"), F.max("voter_id").alias("other"))
+              .where("own = other").select("number", "own"))
+    lines = (raw.dropDuplicates(["upload_id", "line_no"]).withColumn("typed_id", F.col("pa_id_number"))
+             .withColumn("voter_id", canonical_voter_id(F.col("pa_id_number"))))
+    wrong = lines.select("voter_id").where(digits).distinct().join(known, "voter_id", "left_anti")
+    fixes = wrong.withColumn("number", number(F.col("voter_id"))).join(single, "number").select("voter_id", "own")
+    return (lines.join(fixes, "voter_id", "left").withColumn("restored", F.col("own").isNotNull())
+            .withColumn("pa_id_number", F.coalesce("own", "pa_id_number")).drop("own", "voter_id"))
+
+
+def restored_lines(lines: DataFrame) -> DataFrame:
+    """The lines that :func:`restore_voter_ids` gave back to their voters, and whether each is now its voter's latest."""
+    lines = lines.select("upload_id", "line_no", "typed_id", "restored", canonical_voter_id(F.col("pa_id_number")).alias("voter_id"),
+                         F.struct("uploaded_at", "upload_id", "line_no").alias("place"))
+    latest = lines.groupBy("voter_id").agg(F.max("place").alias("latest"))
+    return lines.where("restored").join(latest, "voter_id").select(
+        "upload_id", "line_no", "typed_id", "voter_id", (F.col("place") == F.col("latest")).alias("takes_effect"))

@@ -142,22 +142,25 @@ STREET_LIST_COLUMNS = ["precinct", "street_group", "address_line", "full_name",
                        "age", "voter_id", *RESULT_FIELDS, "mb_perm", "seq"]
 
 
+def street_address(v: DataFrame) -> list[Column]:
+    """The columns that place a voter on the street list: precinct, street and address line."""
+    unit, house = blank(_c(v, "apartment_number")), blank(_c(v, "house_number"))
+    line = F.when(unit != "", F.concat(house, F.lit(" Apt "), unit)).otherwise(house)
+    return [blank(_c(v, "precinct")).alias("precinct"), clean_street(_c(v, "street_name")).alias("street_group"),
+            clean_street(collapse_spaces(line)).alias("address_line")]
+
+
 def street_list(joined: DataFrame) -> DataFrame:
     """The street list in walking order (``seq`` within precinct).
 
     ``joined`` holds active voters with both results tables attached."""
     v = joined
-    unit = blank(_c(v, "apartment_number"))
-    house = blank(_c(v, "house_number"))
-    line = F.when(unit != "", F.concat(house, F.lit(" Apt "), unit)).otherwise(house)
     present, prefix, number = unit_keys(_c(v, "apartment_number"))
     digits = v.select(
         "*", phone_digits(_c(v, "mobile")).alias("_m"), phone_digits(_c(v, "landline")).alias("_l"),
         phone_digits(_c(v, "primary_phone")).alias("_p"))
     base = digits.select(
-        blank(_c(v, "precinct")).alias("precinct"),
-        clean_street(_c(v, "street_name")).alias("street_group"),
-        clean_street(collapse_spaces(line)).alias("address_line"),
+        *street_address(v),
         proper_case(full_name(_c(v, "first_name"), _c(v, "middle_name"), _c(v, "last_name"),
                               _c(v, "name_suffix"))).alias("full_name"),
         best_phone_from_digits(F.col("_m"), F.col("_l"), F.col("_p")).alias("phone"),

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorknock.functions.text import strip
 from doorknock.operators.canonical import vote_count
+from doorknock.operators.summaries import age_band
 from doorknock.session import cut_lineage
 
 UNSET = ("All", "Any")
@@ -295,3 +296,42 @@ def universe_overlap(v: DataFrame, named: dict) -> DataFrame:
     side = lambda x: known.select(F.col("place").alias(x), F.col("name").alias(f"name_{x}"), F.col("size").alias(f"size_{x}"))
     return (shared.join(side("a"), "a").join(side("b"), "b")
             .select("name_a", "name_b", "shared", (F.col("shared") * 100.0 / F.least("size_a", "size_b")).alias("shared_pct")))
+
+
+# The overview of a universe's report: label -> flag of the voters to count; households come from their keys.
+OVERVIEW = {"Total Voters": None, "Total Households": None, "With Email": "has_email", "With Landline": "has_landline",
+            "With Mobile": "has_mobile"}
+
+
+def universe_reports(v: DataFrame, named: dict) -> DataFrame:
+    """(name, section, label, value, position): overview, party, gender and age breakdown of several universes.
+
+    Canvass filters are left out, as in :func:`count_universes`.  Voters are
+    counted by the set of universes that they belong to before anything is
+    repeated for each universe."""
+    names = _names(v.sparkSession, named)
+    named = {name: replace(u, follow_up=(), support_level=()) for name, u in named.items()}
+    band, order = age_band(F.col("age_num"))
+    flags = [f for f in OVERVIEW.values() if f]
+    members = cut_lineage(universe_members(v.where("voter_status is not null and status = 'A'"), named).select(
+        "sets", "household_key", "party_group", "gender_group", band.alias("band"), order.alias("band_order"), *flags))
+    by = ["party_group", "gender_group", "band", "band_order", *flags]
+    groups = (members.groupBy("sets", *by).agg(F.count("*").alias("n")).select(F.explode("sets").alias("place"), *by, "n")
+              .groupBy("place", *by).agg(F.sum("n").alias("n")))
+    # A missing key is a household of its own.
+    keys = members.groupBy("sets", "household_key").agg(F.when(F.col("household_key").isNull(), F.count("*")).alias("n"))
+    homes = (keys.select(F.explode("sets").alias("place"), "household_key", "n").groupBy("place")
+             .agg((F.count_distinct("household_key") + F.coalesce(F.sum("n"), F.lit(0))).alias("homes")))
+    totals = groups.groupBy("place").agg(F.sum("n").alias("Total Voters"),
+                                         *(F.sum(F.when(F.col(f), F.col("n"))).alias(label) for label, f in OVERVIEW.items() if f))
+    found = names.join(totals, "place", "left").join(homes.withColumnRenamed("homes", "Total Households"), "place", "left")
+    overview = found.select("place", F.lit("Overview").alias("section"), F.inline(F.array(*(
+        F.struct(F.lit(label).alias("label"), F.coalesce(label, F.lit(0)).cast("bigint").alias("value"), F.lit(i).alias("position"))
+        for i, label in enumerate(OVERVIEW, 1)))))
+    parts = F.array(*(F.struct(F.lit(section).alias("section"), F.col(c).alias("label"), rank.cast("int").alias("rank"))
+                      for section, c, rank in (("Party", "party_group", F.lit(0)), ("Gender", "gender_group", F.lit(0)),
+                                               ("Age", "band", F.col("band_order")))))
+    sections = groups.select("place", "n", F.inline(parts)).groupBy("place", "section", "label", "rank").agg(F.sum("n").alias("value"))
+    place = F.row_number().over(Window.partitionBy("place", "section").orderBy("rank", F.desc("value"), "label"))
+    return (overview.union(sections.select("place", "section", "label", "value", place.alias("position")))
+            .join(names, "place").select("name", "section", "label", "value", "position"))

@@ -141,6 +141,19 @@ def upload_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return P.upload_outcomes(lines)
 
 
+def recover_result_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Give result lines whose voter ID lost its leading zeros back to their voters.
+
+    Writes both results tables anew with these lines in place and returns the lines."""
+    known = voters(spark, root).select("voter_id")
+    found = []
+    for sheet, latest in (("street", C.latest_street_results), ("walk", C.latest_walk_results)):
+        lines = cut_lineage(P.restore_voter_ids(read_table(spark, root, f"{sheet}_marks"), known))
+        write_table(latest(lines), shared_dir(spark, f"recovered_{sheet}_results", source_key(root)))
+        found.append(P.restored_lines(lines).select(F.lit(sheet).alias("sheet"), "*"))
+    return found[0].union(found[1]).select("sheet", "upload_id", "line_no", "typed_id", "voter_id", "takes_effect")
+
+
 def street_results_stream(spark: SparkSession, root: str) -> DataFrame:
     """Keep the street results table current from arriving result-sheet lines
     (resuming from the query's checkpoint) and return the table."""

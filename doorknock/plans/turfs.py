@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.operators import canvass as C
+from doorknock.operators import progress as P
 from doorknock.operators import turfs as TF
+from doorknock.operators.summaries import offered_support_levels
 from doorknock.plans.canvass import street_results, walk_results
 from doorknock.plans.voters import active_voters, voters
 from doorknock.session import cut_lineage, shared_dir, source_key
@@ -156,6 +158,14 @@ def walk_result_filter(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("voter_id", "precinct", "support_level", "seq")
 
 
+def list_filter_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """How many voters and addresses of the street list every choice of its result filters leaves."""
+    walk = walk_results(spark, root)
+    v = C.with_all_results(active_voters(spark, root), street_results(spark, root), walk)
+    listed = cut_lineage(v.select(*TF.street_address(v), *C.RESULT_FIELDS))
+    return P.list_filter_sizes(listed, offered_support_levels(spark, walk))
+
+
 def precinct_household_counts(spark: SparkSession, root: str) -> DataFrame:
     return TF.precinct_household_counts(active_voters(spark, root))
 

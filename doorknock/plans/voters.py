@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorknock.functions.dates import parse_date
-from doorknock.functions.text import blank, col_or_null, id_rule
+from doorknock.functions.text import blank, col_or_null, id_rule, up
 from doorknock.operators import summaries as S
 from doorknock.operators.areas import precinct_statistics
 from doorknock.operators.canonical import active, canonical_voter_id, canonical_voters, with_canonical
-from doorknock.operators.universe import Universe, count_universes, select_universe, universe_overlap
+from doorknock.operators.universe import Universe, count_universes, select_universe, universe_overlap, universe_reports
 from doorknock.session import cut_lineage, shared_dir, source_key
 from doorknock.sources.headers import voter_fields
 from doorknock.sources.tables import read_manifest, read_table, voter_shards
@@ -159,6 +159,11 @@ def saved_universe_overlap(spark: SparkSession, root: str) -> DataFrame:
     return universe_overlap(voters(spark, root), saved_universes(spark, root))
 
 
+def saved_universe_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The summary report of every saved universe: overview, party, gender and age breakdown."""
+    return universe_reports(voters(spark, root), saved_universes(spark, root))
+
+
 def build_precinct_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Compute the precinct statistics from the voter file and write them as the CSV that area reports read."""
     since = F.add_months(F.lit(ELECTION_DAY), -6).cast("timestamp")
@@ -183,6 +188,30 @@ def current_voter_file(spark: SparkSession, root: str) -> DataFrame:
     return written.select("voter_id", *CURRENT_FIELDS, "records")
 
 
+COMPARED_FIELDS = [c for c in CURRENT_FIELDS if c != "last_change_date"]
+
+
+def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Voters that one release of the voter file has and the other has not, and every field that differs.
+
+    ``old`` and ``new`` are raw records; each voter's newest record counts.  Outer
+    spaces, case and the kind of blank make no difference.  Both releases meet in
+    one aggregation by voter, which also takes voters with very many records."""
+    record = F.struct(parse_date(F.col("last_change_date")).alias("_changed"), *CURRENT_FIELDS)
+    both = old.select("pa_id_number", record.alias("old"), F.lit(None).alias("new")).union(
+        new.select("pa_id_number", F.lit(None).alias("old"), record.alias("new")))
+    voter = (both.select(canonical_voter_id(F.col("pa_id_number")).alias("voter_id"), "old", "new").where("voter_id != ''")
+             .groupBy("voter_id").agg(F.max("old").alias("old"), F.max("new").alias("new")))
+    nothing = F.lit(None).cast("string")
+    line = lambda field, a, b: F.struct(F.lit(field).alias("field"), a.cast("string").alias("old_value"), b.cast("string").alias("new_value"))
+    fields = [(c, F.col(f"old.{c}"), F.col(f"new.{c}")) for c in COMPARED_FIELDS]
+    differing = F.array_compact(F.array(*(F.when(up(a) != up(b), line(c, a, b)) for c, a, b in fields)))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (voter.withColumn("change", change)
+            .select("voter_id", "change", F.inline(F.when(F.col("change") == "changed", differing)
+                                                   .otherwise(F.array(line("", nothing, nothing))))))
+
+
 def summary_tables(spark: SparkSession, root: str) -> DataFrame:
     """The statewide overview and County, USC, STS, STH tables (not written)."""
     return S.district_summaries(active_voters(spark, root))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from doorknock.llm.text_blocks import PUNCTUATION, lowered, mix, span_hashes, text_blocks, words
 
-# 1: the word counts; 0: any word may stand there.
-MASKS = ("11111", "1101011", "1010101011", "11000110001")
+# 1: the word counts; 0: any word may stand there.  One of them fits any seven words
+# with one replaced and any eleven with two replaced.
+MASKS = ("11111", "110111", "1101011", "1010101011", "11000110001")
 # Text of benchmark items that one pass over the documents holds in memory.
 ITEM_BYTES = 16 << 20
 
@@ -84,7 +85,7 @@ def _best_overlap(same: np.ndarray) -> tuple[int, int, int]:
     return int(same[start:end].sum()), start, end
 
 
-def _overlaps(items, min_words: int):
+def _overlaps(items, min_words: int, min_share: float):
     def run(batches):
         known = items.value
         for batch in batches:
@@ -97,8 +98,14 @@ def _overlaps(items, min_words: int):
                 for d, item, start in np.unique(np.stack([doc, found[:, 1], found[:, 2]], axis=1), axis=0).tolist():
                     other = known.words[item]
                     a, b = max(start, int(first[d])), min(start + len(other), int(first[d + 1]))
-                    n, s, e = _best_overlap(hashes[a:b] == other[a - start:b - start])
-                    if n >= min(min_words, max(len(other), 1)):
+                    same = hashes[a:b] == other[a - start:b - start]
+                    n, s, e = _best_overlap(same)
+                    if n < min_words and same.sum() >= min_share * len(other):
+                        where = np.flatnonzero(same)
+                        n, s, e = len(where), int(where[0]), int(where[-1]) + 1
+                    elif n < min_words:
+                        n = 0
+                    if n:
                         key = (row + d, item)
                         out[key] = max(out.get(key, (0,)), (n, int(a - first[d] + s), int(a - first[d] + e), len(other)))
             rows = list(out.items())
@@ -110,12 +117,13 @@ def _overlaps(items, min_words: int):
     return run
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, min_share: float = 0.75) -> DataFrame:
     """Passages of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text, ...).
 
     One row per document and item that share a stretch of at least
-    ``min_words`` equal words (or the whole item, if shorter) in which more
-    words agree than differ: doc_id, item_id, matched_words, the word range in
+    ``min_words`` equal words in which more words agree than differ, or
+    ``min_share`` of the item's words in their places (what a short item can
+    show): doc_id, item_id, matched_words, the word range in
     the document, item_words.  Words are runs of letters and digits in
     lower case.  Missing and empty texts match nothing, nor does an item of
     fewer than five words; equal rows are reported once each.
@@ -130,7 +138,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         known = spark.sparkContext.broadcast(_Items([r[0] for r in rows], [r[1] for r in rows]))
         part = docs.select("doc_id", "text").mapInArrow(
-            _overlaps(known, min_words),
+            _overlaps(known, min_words, min_share),
             "doc_id long, item_id long, matched_words long, first_word long, end_word long, item_words long")
         found = part if found is None else found.union(part)
     return found

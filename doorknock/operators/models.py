@@ -10,16 +10,16 @@ measured on them.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorknock.functions.text import up
+from doorknock.functions.text import col_or_null, up
 from doorknock.operators.canonical import vote_count
-from doorknock.operators.summaries import ELECTIONS, election_columns
+from doorknock.operators.summaries import DID_NOT_VOTE, ELECTIONS, election_columns
 from doorknock.session import cut_lineage
 
 CATEGORICAL = ["party_group", "gender_group", "_calc_party", "_hh_party", "_age_band"]
@@ -69,17 +69,22 @@ def _numeric(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("_") and c not in CATEGORICAL]
 
 
-def fit_and_score(features: DataFrame, labelled: DataFrame, out_col: str) -> DataFrame:
-    """Train on ``labelled`` (features plus ``label``) and score ``features``."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=_numeric(features) + [f"{c}_oh" for c in CATEGORICAL],
+def fit(labelled: DataFrame, categorical: list[str]) -> PipelineModel:
+    """Train on ``labelled``: category columns, numbers named with a leading ``_`` and ``label``."""
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
+                            outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
+    numbers = [c for c in _numeric(labelled) if c not in categorical]
+    assembler = VectorAssembler(inputCols=numbers + [f"{c}_oh" for c in categorical],
                                 outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     # Iterative training re-reads its input on every pass: materialise it once.
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(cut_lineage(labelled))
-    scored = model.transform(features)
+    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(cut_lineage(labelled))
+
+
+def fit_and_score(features: DataFrame, labelled: DataFrame, out_col: str) -> DataFrame:
+    """Train on ``labelled`` (features plus ``label``) and score ``features``."""
+    scored = fit(labelled, CATEGORICAL).transform(features)
     return scored.select("voter_id", vector_to_array("probability")[1].alias(out_col))
 
 
@@ -109,3 +114,45 @@ def support_score(v: DataFrame, walk: DataFrame) -> DataFrame:
               .where(F.col("label").isNotNull()))
     train = feats.join(labels, "voter_id").where(~is_held_out(F.col("voter_id")))
     return fit_and_score(feats, train, "support")
+
+
+# Place, registration and the last votes before an election, the newest first; a step back gives the election before.
+PAST_GENERALS, PAST_PRIMARIES = ("G25", "G24", "G23", "G22"), ("P25", "P24", "P23")
+BEFORE_G25 = {"G25": "G24", "G24": "G23", "G23": "G22", "G22": "G20", "P25": "P24", "P24": "P23", "P23": "P22"}
+G25_DAY = "2025-11-04"
+
+
+def _turnout_features(v: DataFrame, step_back: bool, day: str) -> dict[str, F.Column]:
+    """What was known of a voter before an election on ``day``: past votes by how long ago, age, party, place, registration."""
+    feats = {}
+    for e in (*PAST_GENERALS, *PAST_PRIMARIES):
+        method = election_columns(v, BEFORE_G25[e] if step_back else e)[1]
+        feats[f"_voted_{e.lower()}_ago"] = F.when(method == DID_NOT_VOTE, 0.0).otherwise(1.0)
+    years = F.datediff(F.lit(day).cast("date"), F.col("registered_at").cast("date")) / 365.25
+    feats["_registered_years"] = F.coalesce(F.greatest(F.least(years, F.lit(40.0)), F.lit(0.0)), F.lit(10.0))
+    feats["_registered_lately"] = F.when(years < 1, 1.0).otherwise(0.0)
+    age = F.col("age_num")
+    feats["_age"] = F.coalesce(age, F.lit(50.0))
+    feats["_age_band"] = F.coalesce((F.floor(age / 10) * 10).cast("string"), F.lit("unknown"))
+    text = {"party_group": F.col("party_group"), "gender_group": F.col("gender_group"), "_age_band": feats["_age_band"],
+            "_calc_party": up(col_or_null("calculated_party", v.columns)), "_hh_party": up(col_or_null("hh_party", v.columns)),
+            "_county": up(F.col("county"))}
+    return feats | {n: F.when(F.coalesce(c, F.lit("")) == "", F.lit("(blank)")).otherwise(c) for n, c in text.items()}
+
+
+def turnout(v: DataFrame) -> DataFrame:
+    """(voter_id, g25_turnout, next_turnout) for every record of ``v``: the probability of voting in a general election.
+
+    The model learns G25 from what was known before it, never from later columns.
+    The next election is then foreseen with the same model, every past election
+    having moved one place further back."""
+    rows = v.select("voter_id", "registered_at", election_columns(v, "G25")[1].alias("method"),
+                    F.struct(*(c.alias(n) for n, c in _turnout_features(v, True, G25_DAY).items())).alias("then"),
+                    F.struct(*(c.alias(n) for n, c in _turnout_features(v, False, "2026-11-03").items())).alias("now"))
+    rows = cut_lineage(rows)
+    train = (rows.where(~is_held_out(F.col("voter_id")) & F.coalesce(F.col("registered_at") < F.date_add(F.lit(G25_DAY).cast("date"), 1), F.lit(True)))
+             .select("then.*", F.when(F.col("method") == DID_NOT_VOTE, 0.0).otherwise(1.0).alias("label")))
+    model = fit(train, [*CATEGORICAL, "_county"])
+    seen = model.transform(rows.select("voter_id", "now", "then.*")).select(
+        "voter_id", vector_to_array("probability")[1].alias("g25_turnout"), "now.*")
+    return model.transform(seen).select("voter_id", "g25_turnout", vector_to_array("probability")[1].alias("next_turnout"))

@@ -259,6 +259,12 @@ def support_level_model(spark: SparkSession, root: str) -> DataFrame:
     return support_score(active_voters(spark, root), walk_results(spark, root))
 
 
+def turnout_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each active voter's learned probability of voting in the last and in the next general election."""
+    from doorknock.operators.models import turnout
+    return turnout(active_voters(spark, root))
+
+
 # Reference SQL (DuckDB, over a view named voter_rows) used by the tests.
 # The CTE derives the canonical fields the jobs above use.
 _ACTIVE_VOTERS_SQL = r"""

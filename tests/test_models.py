@@ -34,3 +34,20 @@ def test_support_score_auc(spark, sf01):
               .where(F.col("label").isNotNull())
               .join(voters.active_voters(spark, sf01).select("voter_id").distinct(), "voter_id"))
     assert auc(scores, labels, "support") >= 0.80
+
+
+def test_turnout(spark, sf01):
+    active = voters.active_voters(spark, sf01)
+    scores = voters.turnout_model(spark, sf01).persist()
+    assert scores.count() == active.count()
+    assert scores.where("g25_turnout between 0 and 1 and next_turnout between 0 and 1").count() == active.count()
+    voted = F.upper(F.trim("g25_vm")).isin("AP", "MB", "P", "PV", "PROVISIONAL")
+    people = active.dropDuplicates(["voter_id"]).select("voter_id", "registered_at", F.coalesce(voted, F.lit(False)).cast("double").alias("label"))
+    labels = people.where("registered_at is null or registered_at <= '2025-11-04'")
+    assert auc(scores, labels, "g25_turnout") >= 0.70
+    test = labels.where(held_out()).join(scores.dropDuplicates(["voter_id"]), "voter_id")
+    mean, share = test.agg(F.avg("g25_turnout"), F.avg("label")).first()
+    assert abs(mean - share) < 0.04
+    means = dict(people.join(scores, "voter_id").groupBy("label").agg(F.avg("next_turnout")).collect())
+    assert means[1.0] > means[0.0]
+    scores.unpersist()

@@ -170,6 +170,16 @@ def walk_results_stream(spark: SparkSession, root: str) -> DataFrame:
                               lasting_dir(spark, "walk_results_stream", root), "walk")
 
 
+def canvass_dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Bring every county's follow-up figures up to date with the result lines that
+    have arrived (resuming from the query's checkpoint) and return them."""
+    from doorknock.streaming.dashboard import dashboard, start_dashboard
+    people = active_voters(spark, root).select("voter_id", "county")
+    folder = lasting_dir(spark, "canvass_dashboard", root)
+    start_dashboard(people, table_path(root, "street_marks"), table_path(root, "walk_marks"), folder).awaitTermination()
+    return dashboard(people, folder)
+
+
 # Reference SQL (DuckDB, over a view named street_marks) used by the tests.
 _MARK_SQL = "CASE WHEN upper(trim(coalesce({c}, ''))) IN ('X', 'Y', 'YES', 'TRUE', 'T', '1', 'CHECK', 'CHECKED') THEN 'X' ELSE '' END"
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from doorknock.functions.dates import parse_date
 from doorknock.functions.text import blank, col_or_null, id_rule, up
+from doorknock.operators import households as H
 from doorknock.operators import summaries as S
 from doorknock.operators.areas import precinct_statistics
 from doorknock.operators.canonical import active, canonical_voter_id, canonical_voters, with_canonical
@@ -62,6 +63,11 @@ def select_universe_job(spark: SparkSession, root: str) -> DataFrame:
     return v.select("voter_id", "county", "precinct")
 
 
+def unified_households(spark: SparkSession, root: str) -> DataFrame:
+    """One household for every voter, whatever household numbers and addresses say on their own."""
+    return H.unified_households(voters(spark, root))
+
+
 def counts_by_area(spark: SparkSession, root: str) -> DataFrame:
     return S.counts_by_area(active_voters(spark, root))
 

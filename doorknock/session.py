@@ -15,6 +15,7 @@ import os
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,6 +86,10 @@ def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
     return os.path.join(root, name, source_key(source))
 
 
+# Where cut_lineage wrote the tables it returned.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table under the shared checkpoint
     folder and return the table read back, so that retries and later stages
@@ -97,4 +102,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "doorknock-lineage", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _written[out] = path
+    return out
+
+
+def delete_written(*tables: DataFrame) -> None:
+    """Delete tables that :func:`cut_lineage` returned and nothing reads any more."""
+    for df in tables:
+        spark = df.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(df))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -27,6 +27,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file, on whichever file system it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target)
+    return bool(found) and len(found) == 1 and found[0].isFile()
+
+
 def _mergeable(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
     """The shards in groups whose schemas merge.
 
@@ -55,7 +62,7 @@ def union_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
     paths = list(paths)
     if not paths:
         raise ValueError("no shards to read")
-    if len(paths) == 1 and os.path.isfile(paths[0]):
+    if len(paths) == 1 and is_file(spark, paths[0]):
         # One file has one schema: nothing to merge.
         return spark.read.parquet(paths[0])
     frames = _mergeable(spark, paths)

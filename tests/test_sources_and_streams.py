@@ -50,6 +50,23 @@ def test_stream_restart_equals_batch(spark, sf01):
     assert sorted(tuple(r) for r in again.collect()) == key
 
 
+def test_reading_starts_from_the_newest_complete_merge(spark, sf01):
+    source, table_dir = tempfile.mkdtemp(prefix="marks-"), tempfile.mkdtemp(prefix="stream-")
+    lines = pq.read_table(os.path.join(sf01, "street_marks.parquet"))
+    for i in range(5):
+        pq.write_table(lines.slice(i * 400, 400), os.path.join(source, f"{i}.parquet"))
+    got = run_results_stream(spark, source, table_dir, "street", max_files=1, merge_every=2)
+    want = sorted(map(str, C.latest_street_results(spark.read.parquet(source)).collect()))
+    assert sorted(map(str, got.collect())) == want
+    read = {path.split("/")[-2] for path in got.inputFiles()}
+    assert read == {"upto=3", "batch=4"}
+    # A merge that stopped part way has no success marker: the one before it serves.
+    os.remove(f"{table_dir}/merged/upto=3/_SUCCESS")
+    again = run_results_stream(spark, source, table_dir, "street")
+    assert {path.split("/")[-2] for path in again.inputFiles()} == {"upto=1", "batch=2", "batch=3", "batch=4"}
+    assert sorted(map(str, again.collect())) == want
+
+
 def test_state_headers_and_manifest(spark):
     import json
 

@@ -110,10 +110,10 @@ def clean_state(c: Column) -> Column:
 def clean_street(c: Column) -> Column:
     """Proper case, then the last word abbreviated if it is a street type."""
     s = proper_case(c)
-    last = F.regexp_extract(s, r"([^ ]*)$", 1)
+    last = F.substring_index(s, " ", -1)
     key = F.upper(F.regexp_replace(last, r"[^A-Za-z]", ""))
     abbr = F.element_at(_map_literal(STREET_TYPES), key)
-    return F.when(abbr.isNotNull(), F.concat(F.left(s, F.length(s) - F.length(last)), abbr)).otherwise(s)
+    return F.concat(F.left(s, F.length(s) - F.length(last)), F.coalesce(abbr, last))
 
 
 def full_name(first: Column, middle: Column, last: Column, suffix: Column) -> Column:

@@ -92,12 +92,16 @@ def proper_case(c: Column) -> Column:
     stand alone are then put back in upper case."""
     text = collapse_spaces(c)
     # A word start with no apostrophe ahead in the word, or the end of the last match in the same word.
-    text = F.regexp_replace(text, r"((?:(?<![^ ])(?=[^ ']*(?: |$))|\G(?!^))[^ -]*-)", f"$1{_JOINT} ")
+    text = F.when(F.contains(text, F.lit("-")), F.regexp_replace(
+        text, r"((?:(?<![^ ])(?=[^ ']*(?: |$))|\G(?!^))[^ -]*-)", f"$1{_JOINT} ")).otherwise(text)
     text = F.initcap(F.replace(text, F.lit("'"), F.lit(f"'{_JOINT} ")))
     text = F.replace(text, F.lit(f"{_JOINT} "), F.lit(""))
+    # One look at the words tells whether any suffix is there; few texts have one.
+    restored = text
     for suffix in NAME_SUFFIXES:
-        text = F.regexp_replace(text, f"(?<![^ ]){suffix.capitalize()}(?![^ ])", suffix)
-    return text
+        restored = F.regexp_replace(restored, f"(?<![^ ]){suffix.capitalize()}(?![^ ])", suffix)
+    some = "|".join(suffix.capitalize() for suffix in NAME_SUFFIXES)
+    return F.when(text.rlike(f"(?:^| )(?:{some})(?: |$)"), restored).otherwise(text)
 
 
 def capitalize(c: Column) -> Column:

@@ -142,12 +142,16 @@ STREET_LIST_COLUMNS = ["precinct", "street_group", "address_line", "full_name",
                        "age", "voter_id", *RESULT_FIELDS, "mb_perm", "seq"]
 
 
+def unit_line(house: Column, apartment: Column) -> Column:
+    """House number and, if there is one, the apartment, as the street list prints them."""
+    unit, house = blank(apartment), blank(house)
+    return clean_street(F.when(unit != "", F.concat(house, F.lit(" Apt "), unit)).otherwise(house))
+
+
 def street_address(v: DataFrame) -> list[Column]:
     """The columns that place a voter on the street list: precinct, street and address line."""
-    unit, house = blank(_c(v, "apartment_number")), blank(_c(v, "house_number"))
-    line = F.when(unit != "", F.concat(house, F.lit(" Apt "), unit)).otherwise(house)
     return [blank(_c(v, "precinct")).alias("precinct"), clean_street(_c(v, "street_name")).alias("street_group"),
-            clean_street(collapse_spaces(line)).alias("address_line")]
+            unit_line(_c(v, "house_number"), _c(v, "apartment_number")).alias("address_line")]
 
 
 def street_list(joined: DataFrame) -> DataFrame:
@@ -156,22 +160,26 @@ def street_list(joined: DataFrame) -> DataFrame:
     ``joined`` holds active voters with both results tables attached."""
     v = joined
     present, prefix, number = unit_keys(_c(v, "apartment_number"))
-    digits = v.select(
-        "*", phone_digits(_c(v, "mobile")).alias("_m"), phone_digits(_c(v, "landline")).alias("_l"),
-        phone_digits(_c(v, "primary_phone")).alias("_p"))
-    base = digits.select(
-        *street_address(v),
+    # Only what the order depends on is cleaned before the sort.  The rest is cleaned
+    # behind it, so jobs that leave such a column out never compute it.
+    raw = ["house_number", "apartment_number", "mobile", "landline", "primary_phone", "party", "gender", "age"]
+    precinct, street, _ = street_address(v)
+    base = v.select(
+        precinct, street,
         proper_case(full_name(_c(v, "first_name"), _c(v, "middle_name"), _c(v, "last_name"),
                               _c(v, "name_suffix"))).alias("full_name"),
-        best_phone_from_digits(F.col("_m"), F.col("_l"), F.col("_p")).alias("phone"),
-        blank(_c(v, "party")).alias("party"), blank(_c(v, "gender")).alias("sex"),
-        id_rule(_c(v, "age")).alias("age"), id_rule(_c(v, "pa_id_number")).alias("voter_id"),
+        id_rule(_c(v, "pa_id_number")).alias("voter_id"), *[_c(v, c).alias(f"_{c}") for c in raw],
         *[F.col(f) for f in RESULT_FIELDS], F.col("mail_permanent").alias("mb_perm"),
         house_key(_c(v, "house_number")).alias("_house"), present.alias("_up"),
         prefix.alias("_upre"), number.alias("_unum"))
     order = ["street_group", "_house", "_up", "_upre", "_unum", "full_name", "voter_id"]
     ranked = rank_within(base, ["precinct"], order, "seq")
-    return ranked.select(*STREET_LIST_COLUMNS[:-1], F.col("seq").cast("int").alias("seq"))
+    phones = [phone_digits(F.col(f"_{c}")) for c in ("mobile", "landline", "primary_phone")]
+    return ranked.withColumns({
+        "address_line": unit_line(F.col("_house_number"), F.col("_apartment_number")),
+        "phone": best_phone_from_digits(*phones),
+        "party": blank(F.col("_party")), "sex": blank(F.col("_gender")), "age": id_rule(F.col("_age")),
+        "seq": F.col("seq").cast("int")}).select(*STREET_LIST_COLUMNS)
 
 
 def address_groups(street: DataFrame) -> DataFrame:

@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorknock.functions.text import strip
-from doorknock.operators.canonical import vote_count
+from doorknock.operators.canonical import active, vote_count
+from doorknock.operators.membership import universes_of
 from doorknock.operators.summaries import age_band
 from doorknock.session import cut_lineage
 
+ELECTION_DAY = _dt.date(2026, 11, 3)
 UNSET = ("All", "Any")
 
 # Filter-form choices for the three contact channels: key -> (has, lacks).
@@ -30,9 +32,6 @@ CHANNEL_CHOICES = {
     "has_mobile": ("Has Mobile", "No Mobile"),
 }
 
-# Filters by lists of places, of which a file has many more than universes name.
-PLACES = ("county", "municipality", "precinct", "school_district")
-
 # Choices on canvass results: key -> (flag, choice that wants it, choice that rules it out).
 FOLLOW_UP_CHOICES = {
     "contact_status": ("is_contacted", "Contacted", "Not Contacted"),
@@ -139,7 +138,7 @@ class Universe:
             parsed = {}
         return cls.from_filters(parsed if isinstance(parsed, dict) else {})
 
-    def conditions(self, columns, as_of: _dt.date = _dt.date(2026, 11, 3)) -> dict:
+    def conditions(self, columns, as_of: _dt.date = ELECTION_DAY) -> dict:
         """The filters that are set, over a frame from ``with_canonical``: what each asks for -> how to build its test.
 
         Equal keys mean equal tests, so that many universes can share them."""
@@ -178,13 +177,12 @@ class Universe:
                 count = lambda: F.col(f"_{chosen}_n") if f"_{chosen}_n" in columns else vote_count(F.col(chosen))
                 out[chosen, self.vote_history] = lambda: count().between(*self.vote_history)
         if self.new_reg_months and self.new_reg_months > 0:
-            since = lambda: F.add_months(F.lit(as_of), -int(self.new_reg_months)).cast("timestamp")
-            out["registered_at", self.new_reg_months] = lambda: F.col("registered_at") >= since()
+            out["registered_at", self.new_reg_months] = lambda: F.col("registered_at") >= registered_since(self.new_reg_months, as_of)
         for key, wanted in self.channels.items():
             out[key, wanted] = lambda k=key, w=wanted: F.col(k) == F.lit(w)
         return out
 
-    def predicate(self, columns, as_of: _dt.date = _dt.date(2026, 11, 3)) -> Column:
+    def predicate(self, columns, as_of: _dt.date = ELECTION_DAY) -> Column:
         """One boolean Column over a frame from ``with_canonical``; follow-up filters are not part of it."""
         return reduce(Column.__and__, (test() for test in self.conditions(columns, as_of).values()))
 
@@ -198,6 +196,11 @@ class Universe:
         return must, must_not
 
 
+def registered_since(months: int, as_of: _dt.date = ELECTION_DAY) -> Column:
+    """The first moment of the ``months`` before ``as_of``."""
+    return F.add_months(F.lit(as_of), -int(months)).cast("timestamp")
+
+
 def district_text(c: Column) -> Column:
     """District number as compared by filters: trimmed text without a trailing .0."""
     return F.regexp_replace(strip(c.cast("string")), r"\.0+$", "")
@@ -228,42 +231,45 @@ def select_universe(v: DataFrame, universe: Universe, results: DataFrame | None
     return v
 
 
-def universe_members(v: DataFrame, named: dict) -> DataFrame:
-    """Add ``sets``: the places in ``named`` of the universes that a voter belongs to.
-
-    ``v`` must carry the follow-up flags if any universe filters on them."""
-    v = with_filter_fields(v)
-
-    def member(universe: Universe) -> Column:
-        must, must_not = universe.follow_up_tests()
-        return reduce(Column.__and__, [universe.predicate(v.columns), *must, *(~F.coalesce(x, F.lit(False)) for x in must_not)])
-    places = [F.when(member(u), F.lit(i)) for i, u in enumerate(named.values())]
-    return v.withColumn("sets", F.array_compact(F.array(*places)))
+def universe_members(v: DataFrame, named: dict, follow_up: bool = True) -> DataFrame:
+    """The active voters with ``sets``: the places in ``named`` of the universes that they belong to.
+
+    ``v`` must carry the follow-up flags if any universe filters on them, unless
+    ``follow_up`` is off, which leaves those filters out."""
+    v = with_filter_fields(active(v))
+    accepted = {"status": {}}
+    for place, universe in enumerate(named.values()):
+        for name, *wanted in universe.conditions(v.columns):
+            if wanted:
+                accepted.setdefault(name, {})[place] = wanted[0]
+        if follow_up:
+            for flag, wanted in universe.follow_up:
+                accepted.setdefault(flag, {})[place] = wanted
+            if universe.support_level:
+                accepted.setdefault("support_level", {})[place] = tuple(x.lower() for x in universe.support_level)
+    values = {name: F.col(next((c for c in (f"_{name}_n", f"_{name}_text") if c in v.columns), name)) for name in accepted}
+    for name, column in values.items():
+        wanted = accepted[name]
+        if name == "registered_at":
+            # How many of the registration dates asked for are reached; the latest date is reached last.
+            months = sorted(set(wanted.values()), reverse=True)
+            values[name] = sum((F.coalesce(column >= registered_since(m), F.lit(False)).cast("double") for m in months), F.lit(0.0))
+            accepted[name] = {place: (months.index(m) + 1.0, float(len(months))) for place, m in wanted.items()}
+        elif any(isinstance(x, bool) for x in wanted.values()):
+            values[name] = F.coalesce(column, F.lit(False))
+            accepted[name] = {place: [x] for place, x in wanted.items()}
+        elif any(isinstance(x[0], float) for x in wanted.values()):
+            values[name] = column.cast("double")
+        else:
+            values[name] = (F.lower(column) if name == "support_level" else column).cast("string")
+            accepted[name] = {place: set(x) for place, x in wanted.items()}
+    return v.withColumn("sets", universes_of(len(named), accepted, values))
 
 
 def universe_groups(v: DataFrame, named: dict) -> DataFrame:
-    """(sets, voters): how many voters belong to exactly these universes, given by their places in ``named``.
-
-    Voters are first counted by the values that the universes filter on, where a
-    place that none of them names counts as missing.  Only these groups, whose
-    number hardly grows with the voters, are held against every universe."""
-    v = with_filter_fields(v)
-    wanted = [u.conditions(v.columns) for u in named.values()]
-    tests = {key: test for one in wanted for key, test in one.items()}
-    # Active status is common to all universes; as a filter it also reaches the Parquet scan.
-    common = [k for k in tests if all(k in one for one in wanted)]
-    v = v.where(reduce(Column.__and__, (tests[k]() for k in common), F.lit(True)))
-    tests = {k: test() for k, test in tests.items() if k not in common}
-    values = {}
-    for name in dict.fromkeys(k[0] for k in tests):
-        field = next((c for c in (f"_{name}_n", f"_{name}_text") if c in v.columns), name)
-        named_values = {x for k in tests if k[0] == name for x in k[1]} if name in PLACES else ()
-        values[field] = F.when(F.col(field).isin(*named_values), F.col(field)).alias(field) if named_values else F.col(field)
-    groups = v.groupBy(*values.values()).agg(F.count("*").alias("voters"))
-    places = [F.when(reduce(Column.__and__, (tests[k] for k in one if k in tests), F.lit(True)), F.lit(i)) for i, one in enumerate(wanted)]
-    # Written, as Spark would otherwise repeat the tests in every filter that it derives from later steps.
-    return cut_lineage(groups.select(F.array_compact(F.array(*places)).alias("sets"), "voters")
-                       .groupBy("sets").agg(F.sum("voters").alias("voters")))
+    """(sets, voters): how many voters belong to exactly these universes, given by their places in ``named``."""
+    return cut_lineage(universe_members(v, named, follow_up=False).select("sets").groupBy("sets")
+                       .agg(F.count("*").alias("voters")))
 
 
 def _names(spark: SparkSession, named: dict) -> DataFrame:
@@ -275,7 +281,8 @@ def count_universes(v: DataFrame, named: dict) -> DataFrame:
     names = _names(v.sparkSession, named)
     if not named:
         return names.selectExpr("name", "0L as voters")
-    counts = universe_groups(v, named).select(F.explode("sets").alias("place"), "voters").groupBy("place").agg(F.sum("voters").alias("voters"))
+    counts = (universe_members(v, named, follow_up=False).select(F.explode("sets").alias("place")).groupBy("place")
+              .agg(F.count("*").alias("voters")))
     return names.join(counts, "place", "left").select("name", F.coalesce("voters", F.lit(0).cast("bigint")).alias("voters"))
 
 
@@ -310,10 +317,9 @@ def universe_reports(v: DataFrame, named: dict) -> DataFrame:
     counted by the set of universes that they belong to before anything is
     repeated for each universe."""
     names = _names(v.sparkSession, named)
-    named = {name: replace(u, follow_up=(), support_level=()) for name, u in named.items()}
     band, order = age_band(F.col("age_num"))
     flags = [f for f in OVERVIEW.values() if f]
-    members = cut_lineage(universe_members(v.where("voter_status is not null and status = 'A'"), named).select(
+    members = cut_lineage(universe_members(v, named, follow_up=False).select(
         "sets", "household_key", "party_group", "gender_group", band.alias("band"), order.alias("band_order"), *flags))
     by = ["party_group", "gender_group", "band", "band_order", *flags]
     groups = (members.groupBy("sets", *by).agg(F.count("*").alias("n")).select(F.explode("sets").alias("place"), *by, "n")

@@ -13,13 +13,17 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorknock.llm.components import connected_components
+from doorknock.llm.staging import Staging
+
 # Characters that stand for letters in disguised words.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
@@ -28,7 +32,9 @@ REPLACED, SEPARATED, DRAWN_OUT, STRAY = 1.0, 2.0, 2.5, 12.0
 STEMS = (4, 5, 6, 7)
 CACHED_WORDS = 400_000
 
-_TIMES = np.random.default_rng(5).integers(1, 1 << 31, 16, dtype=np.uint64)
+# A near copy shares one of eight keys, each made of eight least hashes.  Keys of fewer would also join some
+# unrelated texts, and with many documents chains of those would join them all.
+_TIMES = np.random.default_rng(5).integers(1, 1 << 31, (64, 1), dtype=np.uint64)
 _drawn = re.compile(r"(.)\1\1")
 _spaced = re.compile(r"(?<!\S)\w(?:[ ]\w){2,}(?!\S)")
 _edges = re.compile(r"^[\W_]+|[\W_]+$")
@@ -37,14 +43,11 @@ _edges = re.compile(r"^[\W_]+|[\W_]+$")
 class CharacterModel:
     """Letter trigrams with add-one smoothing, learned from plain words."""
 
-    def __init__(self, words: dict[str, int]):
+    def __init__(self, triples: dict[str, int]):
+        self.triples = Counter(triples)
         self.pairs: Counter = Counter()
-        self.triples: Counter = Counter()
-        for word, n in words.items():
-            padded = f"  {word} "
-            for i in range(2, len(padded)):
-                self.triples[padded[i - 2:i + 1]] += n
-                self.pairs[padded[i - 2:i]] += n
+        for triple, n in triples.items():
+            self.pairs[triple[:2]] += n
         self.letters = len({t[2] for t in self.triples}) + 1
 
     def cost(self, context: str, letter: str) -> float:
@@ -136,13 +139,19 @@ class ToxicityModel:
         return lambda text: max(self.base, max(scores.of(written_words(text)), default=self.base))
 
 
-def _word_counts(batches):
+def _triple_counts(batches):
+    """Letter triples of the plain words, each word once per document."""
     for batch in batches:
-        counts: Counter = Counter()
+        words: Counter = Counter()
         for text in batch.column("text").to_pylist():
-            counts.update(w for w in set((text or "").lower().split()) if _plain(w))
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                         ["word", "n"])
+            words.update(w for w in set((text or "").lower().split()) if _plain(w))
+        triples: Counter = Counter()
+        for word, n in words.items():
+            padded = f"  {word} "
+            for i in range(2, len(padded)):
+                triples[padded[i - 2:i + 1]] += n
+        yield pa.RecordBatch.from_arrays([pa.array(triples.keys(), pa.string()), pa.array(triples.values(), pa.int64())],
+                                         ["triple", "n"])
 
 
 def _feature_counts(characters):
@@ -168,70 +177,67 @@ def _found_features(characters, wanted):
                 words = set().union(*original.of(written_words(text)))
                 found.append([f for f in {f for w in words for f in _features(w)} if f in wanted.value])
                 hashes = np.array([zlib.crc32(w.encode()) for w in words] or [0], dtype=np.uint64)
-                least = [int((hashes * t % np.uint64(4294967291)).min()) for t in _TIMES]
-                keys.append([a * 4294967296 + b >> 1 for a, b in zip(least[::2], least[1::2])])
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), pa.array(keys, pa.list_(pa.int64()))],
-                                             ["features", "keys"])
+                least = (hashes * _TIMES % np.uint64(4294967291)).min(axis=1).reshape(8, 8)
+                keys.append([int.from_bytes(blake2b(key.tobytes(), digest_size=8).digest(), signed=True) for key in least])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.string())),
+                                              pa.array(keys, pa.list_(pa.int64()))], ["id", "features", "keys"])
     return run
 
 
-def _distinct_holders(documents: list[tuple[list[str], list[int]]]) -> Counter:
-    """For each feature, the number of documents that hold it; near copies, which share a key, count once."""
-    parent = list(range(len(documents)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    seen: dict[tuple[int, int], int] = {}
-    for i, (_, keys) in enumerate(documents):
-        for key in enumerate(keys):
-            parent[root(i)] = root(seen.setdefault(key, i))
-    holders: dict[int, set[str]] = defaultdict(set)
-    for i, (features, _) in enumerate(documents):
-        holders[root(i)].update(features)
-    return Counter(f for features in holders.values() for f in features)
+def _distinct_documents(toxic: DataFrame, staging: Staging) -> DataFrame:
+    """(document, features) of ``toxic`` (id, features, keys), where near copies, which share a key, carry one document number."""
+    shared = toxic.select("id", F.posexplode("keys").alias("i", "key")).select(
+        F.xxhash64(F.lit("document"), "id").alias("a"), F.xxhash64("i", "key").alias("b"))
+    roots = connected_components(shared, staging)
+    return toxic.withColumn("node", F.xxhash64(F.lit("document"), "id")).join(roots, "node", "left").select(
+        F.coalesce("root", "node").alias("document"), "features")
 
 
 def _chance(toxic: int, clean: int, rate: float) -> float:
     """The probability of at least so many toxic documents among the holders of a word without meaning."""
     n = toxic + clean
-    return sum(math.comb(n, k) * rate ** k * (1 - rate) ** (n - k) for k in range(toxic, n + 1))
+    if rate >= 1:
+        return 1.0
+    return math.fsum(math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+                              + k * math.log(rate) + (n - k) * math.log1p(-rate)) for k in range(toxic, n + 1))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000,
-                   chance: float = 1e-6) -> ToxicityModel:
-    """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic: 0, 1 or missing).
+def train_toxicity(docs: DataFrame, labels: DataFrame, chance: float = 1e-6) -> ToxicityModel:
+    """Learn from every document of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic: 0, 1 or missing) marks.
 
-    At most ``max_documents`` labelled documents are used, picked by a hash of
-    doc_id; rows without a label or text teach nothing.  A word or stem enters
+    Rows without a label or text teach nothing.  A word or stem enters
     the lexicon if three in four documents that hold it are toxic and that would
     happen to a meaningless word with a probability below ``chance``.  Without toxic examples the lexicon is
-    empty and every score is the same."""
+    empty and every score is the same.  Only the counts of letter triples and of
+    words that may enter the lexicon reach the driver."""
     spark = docs.sparkSession
-    picked = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
-    sample = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id")
-              .select("text", "toxic").persist())
-    words = (sample.mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "word").limit(20_000).collect())
-    characters = CharacterModel({r["word"]: r["n"] for r in words})
+    staging = Staging(spark)
+    marked = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
+    learned = staging.keep(docs.select("doc_id", "text").where("text is not null").join(marked, "doc_id")
+                           .select(F.monotonically_increasing_id().alias("id"), "text", "toxic"))
+    triples = (learned.select("text").mapInArrow(_triple_counts, "triple string, n long").groupBy("triple")
+               .agg(F.sum("n").alias("n")).collect())
+    characters = CharacterModel({r["triple"]: r["n"] for r in triples})
     shared = spark.sparkContext.broadcast(characters)
-    counts = {r["feature"]: (r["clean"], r["toxic"]) for r in
-              sample.mapInArrow(_feature_counts(shared), "feature string, clean long, toxic long")
+    total = dict(learned.groupBy("toxic").count().collect())
+    rate = total.get(1, 0) / max(1, sum(total.values()))
+    # Fewer toxic holders than this are never unlikely enough, even without a clean one.
+    fewest = math.log(chance) / math.log(rate) if 0 < rate < 1 else 0
+    counts = {r["feature"]: r["clean"] for r in
+              learned.select("text", "toxic").mapInArrow(_feature_counts(shared), "feature string, clean long, toxic long")
               .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .where((F.col("toxic") >= 4) & (F.col("toxic") > F.col("clean"))).collect()}
+              .where((F.col("toxic") > F.col("clean") * 3) & (F.col("toxic") >= fewest - 0.01)).select("feature", "clean").collect()}
     wanted = spark.sparkContext.broadcast(frozenset(counts))
-    toxic = [(r["features"], r["keys"]) for r in sample.where("toxic = 1")
-             .mapInArrow(_found_features(shared, wanted), "features array<string>, keys array<long>").collect()]
-    total = dict(sample.groupBy("toxic").count().collect())
-    sample.unpersist()
-    rate = total.get(1, 0) / max(1, sum(total.values()))
-    lexicon = {f: (n + 1) / (n + counts[f][0] + 2) for f, n in _distinct_holders(toxic).items()
-               if n > 3 * counts[f][0] and _chance(n, counts[f][0], rate) < chance}
-    unexplained = sum(1 for features, _ in toxic if lexicon.keys().isdisjoint(features))
+    toxic = staging.keep(learned.where("toxic = 1").select("id", "text").mapInArrow(
+        _found_features(shared, wanted), "id long, features array<string>, keys array<long>"))
+    holders = (_distinct_documents(toxic, staging).select("document", F.explode("features").alias("feature")).distinct()
+               .groupBy("feature").agg(F.count("*").alias("n")).collect())
+    lexicon = {f: (n + 1) / (n + counts[f] + 2) for f, n in holders
+               if n > 3 * counts[f] and _chance(n, counts[f], rate) < chance}
+    known = spark.createDataFrame([(f,) for f in lexicon], "feature string")
+    explained = toxic.select("id", F.explode("features").alias("feature")).join(known, "feature").select("id").distinct().count()
+    unexplained = total.get(1, 0) - explained
+    staging.release(learned, toxic)
     base = (unexplained + 1) / (total.get(0, 0) + unexplained + 20)
     return ToxicityModel(characters, lexicon, min(base, 0.49))
 

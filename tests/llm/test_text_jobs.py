@@ -16,7 +16,7 @@ from doorknock.llm.mixing import mix_sources
 from doorknock.llm.personal_data import find_personal_data, pattern_spans
 from doorknock.llm.sharding import shard_documents
 from doorknock.llm.similarity_join import near_duplicate_groups
-from doorknock.llm.toxicity import toxicity_scores, train_toxicity
+from doorknock.llm.toxicity import _chance, toxicity_scores, train_toxicity
 
 SCHEMA = "doc_id long, text string, source string, node string, copy string, block string, row string"
 
@@ -162,6 +162,21 @@ def test_disguised_insults_are_found(spark):
     assert got[900] >= 0.5 and got[901] >= 0.5 and max(got[902], got[903], got[904]) < 0.5
 
 
+def test_every_labelled_document_teaches(spark):
+    """Made-up insults for the test, each in seven of many documents."""
+    docs = spark.createDataFrame([(i, sentence(i, 20) + (f" dolt{'abcdefghij'[i // 70]}" if i < 700 else "")) for i in range(40_000)],
+                                 "doc_id long, text string")
+    docs = docs.selectExpr("doc_id", "if(doc_id < 700, concat(text, chr(97 + cast(doc_id / 7 % 10 as int)), 'q'), text) as text")
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 700) as toxic"))
+    asked = spark.createDataFrame([(i, f"dolt{'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}q") for i in range(100)], "doc_id long, text string")
+    assert {f"dolt{a}{b}q" for a in "abcdefghij" for b in "abcdefghij"} <= model.lexicon.keys()
+    assert toxicity_scores(asked, model).where("score < 0.5").count() == 0
+
+
+def test_chance_of_very_frequent_words():
+    assert _chance(3000, 100, 0.1) < 1e-6 < _chance(300, 2700, 0.1)
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item = sentence(77, 40)
     changed = item.split()

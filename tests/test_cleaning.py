@@ -11,7 +11,7 @@ from doorknock.functions.contact import (address_line, best_phone_from_digits,
                                          clean_zip, phone_digits)
 from doorknock.functions.dates import format_us_date, parse_date
 from doorknock.functions.text import blank, district_rule, id_rule, proper_case, slug, title_case_runs
-from doorknock.operators.lists import household_addressee, unit_keys
+from doorknock.operators.lists import household_addressee, unit_keys, voter_profile_columns
 
 
 def one(spark, values, expr):
@@ -120,3 +120,22 @@ def test_proper_case_column_equals_plain_rule_on_real_values(spark, sf01):
     rows = vals.unionByName(made_up).distinct().select(
         proper_case(F.col("x")).alias("p"), collapse_spaces(F.col("x")).alias("c")).collect()
     assert all(r.p == plain_proper_case(r.c) for r in rows)
+
+
+def test_profile_fields_read_their_columns_once(spark):
+    """Steps that repeat their input multiply: a street line once trimmed its parts thousands of times."""
+    fields = ["voter_id", "first_name", "last_name", "house_number", "street_name", "apartment_number", "mailing_city",
+              "mailing_state", "mailing_zip", "registration_date", "mobile", "mail_application", "mail_ballot", "mail_permanent"]
+    v = spark.createDataFrame([("x",) * len(fields)], ", ".join(f"{f} string" for f in fields))
+    for name, column in voter_profile_columns(v).items():
+        plan = v.select(column)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("trim(") <= 12, name
+
+
+def test_dates_at_the_edges_of_each_form(spark):
+    dates = {"1/2/68": "2068-01-02", "1/2/69": "1969-01-02", "12/31/1999": "1999-12-31", "2020-2-9": "2020-02-09",
+             "2/30/2020": None, "0000-01-01": None, "1/2/0000": None, "0/2/2020": None, "2020-01-02 x": None, "1-2-2020": None,
+             "1/2/203": None, " nan ": None, "": None, None: None}
+    df = spark.createDataFrame([(k, v) for k, v in dates.items()], "raw string, want string")
+    got = df.select("raw", "want", parse_date(F.col("raw")).cast("string").alias("got")).collect()
+    assert [r["got"] for r in got] == [r["want"] for r in got]

@@ -55,14 +55,19 @@ def _latest(lines: DataFrame, fields: list[str]) -> DataFrame:
     return best.select("voter_id", "_line.*")
 
 
-def _current_lines(spark: SparkSession, table_dir: str, fields: list[str], until: int | None = None) -> DataFrame | None:
-    """The latest line per voter over all batches, or those up to ``until``; None before the first batch."""
+def line_folders(spark: SparkSession, table_dir: str, until: int | None = None) -> list[str]:
+    """The folders that hold all lines kept so far, or those up to batch ``until``: the newest merged copy and the batches after it."""
     def upto(numbers):
         return [n for n in numbers if until is None or n <= until]
 
     merged = upto(folder_numbers(spark, f"{table_dir}/merged/upto=*"))[-1:]
     batches = [n for n in upto(folder_numbers(spark, f"{table_dir}/changes/batch=*")) if not merged or n > merged[0]]
-    paths = [f"{table_dir}/merged/upto={n}" for n in merged] + [f"{table_dir}/changes/batch={n}" for n in batches]
+    return [f"{table_dir}/merged/upto={n}" for n in merged] + [f"{table_dir}/changes/batch={n}" for n in batches]
+
+
+def _current_lines(spark: SparkSession, table_dir: str, fields: list[str], until: int | None = None) -> DataFrame | None:
+    """The latest line per voter over all batches, or those up to ``until``; None before the first batch."""
+    paths = line_folders(spark, table_dir, until)
     return _latest(spark.read.parquet(*paths), fields) if paths else None
 
 

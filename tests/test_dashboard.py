@@ -54,3 +54,23 @@ def test_later_lines_take_back_what_earlier_ones_counted(spark):
     assert arrive(walk, ("1", "Strong", 1), ("2", "Undecided", 3)) == {"York": (2, 0, 0, 0), None: (1, 0, 0, 0), "Adams": (1, 0, 0, 0)}
     assert arrive(street, ("9", None, 1)) == {"York": (2, 2, 2, 0), None: (1, 1, 0, 1), "Adams": (1, 0, 0, 0)}
     assert arrive(walk, ("1", "undecided", 2), ("2", "Strong", 2)) == {"York": (2, 2, 0, 2), None: (1, 1, 0, 1), "Adams": (1, 0, 0, 0)}
+
+
+def test_merged_lines_and_no_python_per_voter(spark):
+    """Made-up lines, one file a batch: merging the kept lines changes no figure, and no voter needs a Python call."""
+    people = spark.createDataFrame([(str(i), "York") for i in range(40)], "voter_id string, county string")
+    street, walk, table_dir = (tempfile.mkdtemp(prefix=f"{n}-") for n in ("street", "walk", "dashboard"))
+    line = "pa_id_number string, support_level string, upload_id long, line_no long, uploaded_at timestamp"
+    day = F.make_timestamp(F.lit(2026), F.lit(10), F.col("upload_id").cast("int"), F.lit(0), F.lit(0), F.lit(0))
+    for upload in (1, 4, 2, 5, 3):
+        level = "Strong" if upload % 2 else "Undecided"
+        lines = spark.createDataFrame([(str(i), level, upload, i, None) for i in range(upload * 8)], line)
+        lines.withColumn("uploaded_at", day).coalesce(1).write.mode("append").parquet(walk)
+    spark.createDataFrame([], line).write.mode("append").parquet(street)
+    query = start_dashboard(people, street, walk, table_dir, max_files=1, merge_every=2)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(True)
+    assert "Python" not in plan and "Pandas" not in plan
+    assert os.path.exists(os.path.join(table_dir, "merged", "upto=1", "_SUCCESS"))
+    [row] = dashboard(people, table_dir).collect()
+    assert (row["voters"], row["contacted"], row["strong"], row["undecided"]) == (40, 40, 40, 0)

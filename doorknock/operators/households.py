@@ -5,9 +5,10 @@ different ones.  Here two voters live together if they share a household number
 or an address, directly or through others, so every list and count that uses
 the result agrees.
 
-Voters, household numbers and addresses are the nodes of a graph; each record
-links its voter to its number and its address.  A number or address that very
-many records share is one node with many links, never a list of its voters.
+Household numbers and addresses are the nodes of a graph.  A record that has both
+links them, and so does a voter whose records differ.  All who live together share
+these links, so there are far fewer of them than voters.  A number or address that
+very many records share is one node with many links, never a list of its voters.
 """
 
 from __future__ import annotations
@@ -22,26 +23,24 @@ from doorknock.session import cut_lineage, delete_written
 
 def _node(kind: str, *parts: Column) -> Column:
     """Name of a graph node: a digest, so that the order of nodes has nothing to do with the data's."""
-    return F.md5(F.to_json(F.array(F.lit(kind), *parts)))
+    return F.unhex(F.md5(F.to_json(F.array(F.lit(kind), *parts))))
 
 
-def household_links(v: DataFrame) -> DataFrame:
-    """(voter_id, a, b): each voter's node and the nodes of its household number and address.
+def household_records(v: DataFrame) -> DataFrame:
+    """(voter_id, a, b): the node of each record's household number or else of its address; ``b`` is the address if it has both.
 
-    A voter without either has one row whose ``b`` is its own node."""
+    A record without either has its voter's own node."""
     def c(name: str) -> Column:
         return col_or_null(name, v.columns)
 
     house, street = collapse_spaces(id_rule(c("house_number"))), clean_street(c("street_name"))
     place = [F.lower(x) for x in (house, street, *(collapse_spaces(c(n)) for n in ("apartment_number", "mailing_city", "county")))]
-    records = v.where(F.col("voter_id") != "").select(
-        "voter_id", id_rule(c("hh_id")).alias("number"), F.array(*place).alias("place")).distinct()
     at = F.col("place")
-    nodes = F.array_compact(F.array(
-        _node("voter", F.col("voter_id")),
-        F.when(F.col("number") != "", _node("number", F.col("number"))),
-        F.when((at[0] != "") & (at[1] != ""), _node("address", *(at[i] for i in range(5))))))
-    return records.select("voter_id", _node("voter", F.col("voter_id")).alias("a"), F.explode(nodes).alias("b")).distinct()
+    nodes = v.where(F.col("voter_id") != "").select("voter_id", id_rule(c("hh_id")).alias("number"), F.array(*place).alias("place")).select(
+        "voter_id", F.when(F.col("number") != "", _node("number", F.col("number"))).alias("number"),
+        F.when((at[0] != "") & (at[1] != ""), _node("address", *(at[i] for i in range(5)))).alias("address"))
+    return nodes.select("voter_id", F.coalesce("number", "address", _node("voter", F.col("voter_id"))).alias("a"),
+                        F.when(F.col("number").isNotNull(), F.col("address")).alias("b"))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -72,8 +71,10 @@ def connected(edges: DataFrame) -> DataFrame:
 
 def unified_households(v: DataFrame) -> DataFrame:
     """Every voter with the smallest voter ID of the household and its number of voters."""
-    links = cut_lineage(household_links(v))
-    voters = links.select("voter_id", F.col("a").alias("node")).distinct()
-    rooted = voters.join(connected(links.select("a", "b")), "node", "left").select("voter_id", F.coalesce("root", "node").alias("root"))
+    records = cut_lineage(household_records(v))
+    voters = cut_lineage(records.groupBy("voter_id").agg(F.min("a").alias("node"), F.max("a").alias("last")))
+    differing = voters.where("node != last").select("voter_id", F.col("node").alias("b"))
+    links = records.select("a", "b").where("b is not null").union(records.select("voter_id", "a").join(differing, "voter_id").select("a", "b"))
+    rooted = voters.join(connected(links.distinct()), "node", "left").select("voter_id", F.coalesce("root", "node").alias("root"))
     sizes = rooted.groupBy("root").agg(F.min("voter_id").alias("household"), F.count("*").alias("members"))
     return rooted.join(sizes, "root").select("voter_id", "household", "members")

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from doorknock.operators import households
 from doorknock.operators.households import unified_households
 from doorknock.operators.canonical import with_canonical
 from doorknock.operators.lists import clean_street_addresses
@@ -59,3 +60,13 @@ def test_chains_and_gaps(spark):
     assert got == {**{f"{i:03}": ("000", 60) for i in range(60)}, "900": ("900", 1), "901": ("901", 1),
                    "902": ("902", 2), "903": ("902", 2), "904": ("904", 1)}
     assert unified_households(v.limit(0)).count() == 0
+
+
+def test_housemates_share_one_link(spark, monkeypatch):
+    """Made-up voters: however many live together, the graph has one link for them, and one more for a voter who moved in."""
+    rows = [(f"{i:03}", "h1", "7", "Oak St", None, "York", "YORK") for i in range(1, 300)] + [("000", "h2", *[None] * 5), ("000", "h1", *[None] * 5)]
+    links, connected = [], households.connected
+    monkeypatch.setattr(households, "connected", lambda edges: links.append(edges.count()) or connected(edges))
+    v = with_canonical(spark.createDataFrame(rows, ", ".join(f"{f} string" for f in FIELDS)))
+    got = {(r["household"], r["members"]) for r in unified_households(v).collect()}
+    assert got == {("000", 300)} and links[0] <= 3

@@ -82,3 +82,16 @@ def test_whole_street_list(spark, data_root, folder):
 def test_filters_by_marks_format_no_phones(spark, sf01):
     plan = turfs.street_mark_filter(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "mobile" not in plan
+
+
+def test_lists_are_sorted_without_what_the_order_ignores(spark, sf001, monkeypatch):
+    """Phones are cleaned behind the sort of the door list, and sheets of a further pass never carry them."""
+    from doorknock.operators import turfs as operators
+    from doorknock.plans import turfs as plans
+
+    seen, rank, keep = [], operators.rank_within, plans.cut_lineage
+    monkeypatch.setattr(operators, "rank_within", lambda df, *rest: seen.append(df.columns) or rank(df, *rest))
+    monkeypatch.setattr(plans, "cut_lineage", lambda df: seen.append(df.columns) or keep(df))
+    assert "phone" in plans.door_list(spark, sf001).columns
+    plans.second_pass_walk_sheets(spark, sf001)
+    assert len(seen) == 3 and not any("phone" in columns for columns in seen)

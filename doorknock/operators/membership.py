@@ -16,6 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROWS_AT_ONCE = 2_000
+# Values of one field whose bits are kept from batch to batch.
+VALUES_KEPT = 4_000
+# What going through one more group of voters costs, in words of bits.
+GROUP_COST = 5_000
 
 
 class AcceptedValues:
@@ -36,6 +40,7 @@ class AcceptedValues:
         self.by_value = {value: np.array(places) for value, places in by_value.items()}
         self.places = np.array([r[0] for r in ranges], dtype=np.int64)
         self.lowest, self.highest = (np.array([r[i] for r in ranges], dtype=float) for i in (1, 2))
+        self.seen: dict = {}
 
     def bits(self, value) -> np.ndarray:
         """The universes that accept ``value``, one bit each; a missing value passes no filter."""
@@ -54,8 +59,12 @@ class AcceptedValues:
         known = coded.dictionary.to_pylist()
         codes = coded.indices.fill_null(len(known)).to_numpy(zero_copy_only=False)
         bits, places = [self.unfiltered], []
+        if len(self.seen) > VALUES_KEPT:
+            self.seen.clear()
         for value in [*known, None]:
-            row = self.bits(value)
+            row = self.seen.get(value)
+            if row is None:
+                row = self.seen[value] = self.bits(value)
             places.append(0 if row is self.unfiltered else len(bits))
             if places[-1]:
                 bits.append(row)
@@ -63,22 +72,31 @@ class AcceptedValues:
 
 
 def members(fields: list[AcceptedValues], columns: list[pa.Array]) -> pa.Array:
-    """For every row the places of its universes, ascending."""
+    """For every row the places of its universes, ascending.
+
+    Rows are taken in groups that agree in one field, the one that rules out most,
+    so that only the words of bits which that field leaves are looked at."""
     found = [field.rows(column) for field, column in zip(fields, columns)]
-    n = len(columns[0])
+    cost = [np.count_nonzero(bits, axis=1)[codes].sum() + GROUP_COST * len(bits) for bits, codes in found]
+    leading, group = found.pop(int(np.argmin(cost)))
+    order = np.argsort(group, kind="stable")
+    ends = np.cumsum(np.bincount(group, minlength=len(leading)))
     sizes, places = [np.zeros(1, dtype=np.int64)], []
-    for start in range(0, n, ROWS_AT_ONCE):
-        part = slice(start, start + ROWS_AT_ONCE)
-        shared = None
-        for bits, codes in found:
-            row = bits[codes[part]]
-            shared = row if shared is None else np.bitwise_and(shared, row, out=shared)
-        at, word = np.nonzero(shared)
-        one, bit = np.nonzero(np.unpackbits(shared[at, word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
-        sizes.append(np.bincount(at[one], minlength=len(shared)))
-        places.append(word[one] * 64 + bit)
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
-                                    pa.array(np.concatenate(places) if places else [], pa.int32()))
+    for bits, first, end in zip(leading, [0, *ends], ends):
+        words = np.flatnonzero(bits)
+        for start in range(first, end, ROWS_AT_ONCE):
+            rows = order[start:min(start + ROWS_AT_ONCE, end)]
+            shared = np.tile(bits[words], (len(rows), 1))
+            for other, codes in found:
+                part = codes[rows]
+                shared &= other[:, words][part] if len(other) < len(rows) else other[part[:, None], words]
+            at, word = np.nonzero(shared)
+            one, bit = np.nonzero(np.unpackbits(shared[at, word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+            sizes.append(np.bincount(at[one], minlength=len(rows)))
+            places.append(words[word[one]] * 64 + bit)
+    grouped = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+                                       pa.array(np.concatenate(places) if places else [], pa.int32()))
+    return grouped.take(pa.array(np.argsort(order)))
 
 
 def universes_of(universes: int, accepted: dict[str, dict], values: dict[str, Column]) -> Column:

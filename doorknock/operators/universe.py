@@ -272,12 +272,19 @@ def universe_groups(v: DataFrame, named: dict) -> DataFrame:
                        .agg(F.count("*").alias("voters")))
 
 
+def by_area(named: dict) -> dict:
+    """``named`` with universes of the same area side by side, which makes a voter's universes faster to find."""
+    area = lambda u: [sorted(x) or ["\U0010ffff"] for x in (u.county, u.precinct, u.municipality, u.party)]
+    return dict(sorted(named.items(), key=lambda item: area(item[1])))
+
+
 def _names(spark: SparkSession, named: dict) -> DataFrame:
     return spark.createDataFrame(list(enumerate(named)), "place int, name string")
 
 
 def count_universes(v: DataFrame, named: dict) -> DataFrame:
     """(name, voters) of several universes in one scan."""
+    named = by_area(named)
     names = _names(v.sparkSession, named)
     if not named:
         return names.selectExpr("name", "0L as voters")

@@ -26,3 +26,14 @@ def test_hundreds_of_universes_need_no_test_per_universe(spark, sf001):
     got = {r["name"]: r["voters"] for r in U.count_universes(v, named).collect()}
     for name in ("from 0", "from 301", "from 599"):
         assert got[name] == U.select_universe(v, named[name]).agg(F.count("*")).first()[0]
+
+
+def test_a_value_is_looked_up_once_for_all_batches(monkeypatch):
+    looked_up = []
+    bits = AcceptedValues.bits
+    monkeypatch.setattr(AcceptedValues, "bits", lambda self, value: looked_up.append(value) or bits(self, value))
+    ages = AcceptedValues(100, {i: (float(i), 90.0) for i in range(100)})
+    batch = pa.array([20.0, 95.0, 20.0, None])
+    first, second = members([ages], [batch]), members([ages], [batch])
+    assert first.equals(second) and first.to_pylist() == [list(range(21)), [], list(range(21)), []]
+    assert sorted(map(str, looked_up)) == ["20.0", "95.0", "None"]

@@ -300,16 +300,19 @@ def universe_overlap(v: DataFrame, named: dict) -> DataFrame:
     distinct combinations of universes, not from voters."""
     if not named:
         return v.sparkSession.createDataFrame([], "name_a string, name_b string, shared bigint, shared_pct double")
-    named = dict(sorted(named.items()))
+    named = by_area(named)
     groups = universe_groups(v, named)
-    one = groups.select(F.explode("sets").alias("a"), "sets", "voters")
-    sizes = one.groupBy("a").agg(F.sum("voters").alias("size"))
-    shared = (one.select("a", F.explode(F.filter("sets", lambda b: b > F.col("a"))).alias("b"), "voters")
-              .groupBy("a", "b").agg(F.sum("voters").alias("shared")))
+    sizes = groups.select(F.explode("sets").alias("a"), "voters").groupBy("a").agg(F.sum("voters").alias("size"))
+    # A set has many pairs, so even a small table of sets is work for all tasks.
+    tasks = int(v.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one = groups.repartition(tasks, "sets").select(F.posexplode("sets").alias("i", "a"), "sets", "voters")
+    later = F.slice("sets", F.col("i") + 2, F.size("sets"))
+    shared = one.select("a", F.explode(later).alias("b"), "voters").groupBy("a", "b").agg(F.sum("voters").alias("shared"))
     known = sizes.join(_names(v.sparkSession, named), F.col("a") == F.col("place")).select("place", "name", "size")
     side = lambda x: known.select(F.col("place").alias(x), F.col("name").alias(f"name_{x}"), F.col("size").alias(f"size_{x}"))
     return (shared.join(side("a"), "a").join(side("b"), "b")
-            .select("name_a", "name_b", "shared", (F.col("shared") * 100.0 / F.least("size_a", "size_b")).alias("shared_pct")))
+            .select(F.least("name_a", "name_b").alias("name_a"), F.greatest("name_a", "name_b").alias("name_b"), "shared",
+                    (F.col("shared") * 100.0 / F.least("size_a", "size_b")).alias("shared_pct")))
 
 
 # The overview of a universe's report: label -> flag of the voters to count; households come from their keys.

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from doorknock.operators.universe import Universe, select_universe
+from doorknock.operators.universe import Universe, select_universe, universe_overlap
 from doorknock.plans import canvass, voters
 from doorknock.session import shared_dir, source_key
 
@@ -52,3 +52,11 @@ def test_contact_lists_under_follow_up_filters(spark, sf001):
 def test_results_are_read_only_for_follow_up_filters(spark, sf001):
     reads = lambda name: any("marks" in f for f in canvass.universe_contacts(spark, sf001, Universe.from_filters(CHOICES[name])).inputFiles())
     assert reads("met") and reads("to meet") and not reads("women 30-60")
+
+
+def test_pairs_of_universes_are_made_in_many_tasks(spark, sf001):
+    named = {"women": Universe(gender=("F",)), "all": Universe(), "men": Universe(gender=("M",))}
+    found = universe_overlap(voters.voters(spark, sf001), named)
+    assert "RepartitionByExpression [sets" in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r["name_a"], r["name_b"]): r["shared_pct"] for r in found.collect()}
+    assert got == {("all", "men"): 100.0, ("all", "women"): 100.0}

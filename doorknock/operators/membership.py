@@ -12,12 +12,15 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROWS_AT_ONCE = 2_000
 # Values of one field whose bits are kept from batch to batch.
 VALUES_KEPT = 4_000
+# Labels whose counts a task keeps before it passes them on.
+LABELS_KEPT = 200
 # What going through one more group of voters costs, in words of bits.
 GROUP_COST = 5_000
 
@@ -112,3 +115,57 @@ def universes_of(universes: int, accepted: dict[str, dict], values: dict[str, Co
 
     # Spark would otherwise run it again for every filter on its result.
     return found.asNondeterministic()(F.struct(*(values[name].alias(name) for name in accepted)))
+
+
+def tallies(universes: int, columns: list[str]):
+    """For ``mapInArrow`` over voters sorted by ``household_key``, with their universes in ``sets``:
+    (place, section, label, n), how many voters of each universe have each value of ``columns``.
+
+    The section ``household_key`` counts households; a missing key is a household of its own."""
+    def run(batches):
+        counts: dict = {}
+        last, seen = None, np.zeros(universes, dtype=bool)
+
+        def found():
+            rows = [(np.flatnonzero(n), section, label, n) for (section, label), n in counts.items()]
+            for at, section, label, n in rows:
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(at, pa.int32()), pa.array([section] * len(at), pa.string()),
+                    pa.array([label] * len(at), pa.string()), pa.array(n[at], pa.int64())], ["place", "section", "label", "n"])
+            counts.clear()
+
+        def add(section, label, places):
+            n = np.bincount(places, minlength=universes)
+            counts[section, label] = counts[section, label] + n if (section, label) in counts else n
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            sets, keys = batch.column("sets"), batch.column("household_key")
+            places = sets.flatten().to_numpy().astype(np.int64)
+            voter = np.repeat(np.arange(len(batch)), sets.value_lengths().to_numpy())
+            for section in columns:
+                coded = batch.column(section).dictionary_encode()
+                labels = [*coded.dictionary.to_pylist(), None]
+                codes = coded.indices.fill_null(len(labels) - 1).to_numpy(zero_copy_only=False).astype(np.min_scalar_type(len(labels)))[voter]
+                order = np.argsort(codes, kind="stable")
+                ends = np.cumsum(np.bincount(codes, minlength=len(labels)))
+                for label, start, end in zip(labels, [0, *ends], ends):
+                    if end > start:
+                        add(section, label, places[order[start:end]])
+            # Households are numbered from 0, the one that the last batch ended with.
+            opens = np.ones(len(batch), dtype=bool)
+            opens[0] = last is None or keys[0].as_py() != last
+            opens[1:] = pc.fill_null(pc.not_equal(keys[1:], keys[:-1]), True).to_numpy(zero_copy_only=False)
+            home = np.cumsum(opens)
+            home, place = np.divmod(np.unique(home[voter] * universes + places), universes)
+            add("household_key", None, place[(home > 0) | ~seen[place]])
+            final = int(opens.sum())
+            if final:
+                seen[:] = False
+            seen[place[home == final]] = True
+            last = keys[-1].as_py()
+            if len(counts) > LABELS_KEPT:
+                yield from found()
+        yield from found()
+    return run

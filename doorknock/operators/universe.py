@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from doorknock.functions.text import strip
 from doorknock.operators.canonical import active, vote_count
-from doorknock.operators.membership import universes_of
-from doorknock.operators.summaries import age_band
+from doorknock.operators.membership import tallies, universes_of
+from doorknock.operators.summaries import age_band, age_band_columns
 from doorknock.session import cut_lineage
 
 ELECTION_DAY = _dt.date(2026, 11, 3)
@@ -323,31 +323,27 @@ OVERVIEW = {"Total Voters": None, "Total Households": None, "With Email": "has_e
 def universe_reports(v: DataFrame, named: dict) -> DataFrame:
     """(name, section, label, value, position): overview, party, gender and age breakdown of several universes.
 
-    Canvass filters are left out, as in :func:`count_universes`.  Voters are
-    counted by the set of universes that they belong to before anything is
-    repeated for each universe."""
+    Canvass filters are left out, as in :func:`count_universes`.  Households meet
+    before anything is repeated for each universe, so that only counts leave a task."""
+    named = by_area(named)
     names = _names(v.sparkSession, named)
-    band, order = age_band(F.col("age_num"))
-    flags = [f for f in OVERVIEW.values() if f]
-    members = cut_lineage(universe_members(v, named, follow_up=False).select(
-        "sets", "household_key", "party_group", "gender_group", band.alias("band"), order.alias("band_order"), *flags))
-    by = ["party_group", "gender_group", "band", "band_order", *flags]
-    groups = (members.groupBy("sets", *by).agg(F.count("*").alias("n")).select(F.explode("sets").alias("place"), *by, "n")
-              .groupBy("place", *by).agg(F.sum("n").alias("n")))
-    # A missing key is a household of its own.
-    keys = members.groupBy("sets", "household_key").agg(F.when(F.col("household_key").isNull(), F.count("*")).alias("n"))
-    homes = (keys.select(F.explode("sets").alias("place"), "household_key", "n").groupBy("place")
-             .agg((F.count_distinct("household_key") + F.coalesce(F.sum("n"), F.lit(0))).alias("homes")))
-    totals = groups.groupBy("place").agg(F.sum("n").alias("Total Voters"),
-                                         *(F.sum(F.when(F.col(f), F.col("n"))).alias(label) for label, f in OVERVIEW.items() if f))
-    found = names.join(totals, "place", "left").join(homes.withColumnRenamed("homes", "Total Households"), "place", "left")
+    flags = {label: f for label, f in OVERVIEW.items() if f}
+    parts = {"Party": F.col("party_group"), "Gender": F.col("gender_group"), "Age": age_band(F.col("age_num"))[0],
+             **{label: F.col(f).cast("string") for label, f in flags.items()}}
+    homes = active(v).repartition(F.coalesce("household_key", "voter_id")).sortWithinPartitions("household_key")
+    members = universe_members(homes, named, follow_up=False).select("sets", "household_key", *(c.alias(x) for x, c in parts.items()))
+    counts = cut_lineage(members.mapInArrow(tallies(len(named), list(parts)), "place int, section string, label string, n long")
+                         .groupBy("place", "section", "label").agg(F.sum("n").alias("n")))
+    total = lambda test: F.sum(F.when(test, F.col("n")))
+    totals = counts.groupBy("place").agg(
+        total(F.col("section") == "Party").alias("Total Voters"), total(F.col("section") == "household_key").alias("Total Households"),
+        *(total((F.col("section") == label) & (F.col("label") == "true")).alias(label) for label in flags))
+    found = names.join(totals, "place", "left")
     overview = found.select("place", F.lit("Overview").alias("section"), F.inline(F.array(*(
         F.struct(F.lit(label).alias("label"), F.coalesce(label, F.lit(0)).cast("bigint").alias("value"), F.lit(i).alias("position"))
         for i, label in enumerate(OVERVIEW, 1)))))
-    parts = F.array(*(F.struct(F.lit(section).alias("section"), F.col(c).alias("label"), rank.cast("int").alias("rank"))
-                      for section, c, rank in (("Party", "party_group", F.lit(0)), ("Gender", "gender_group", F.lit(0)),
-                                               ("Age", "band", F.col("band_order")))))
-    sections = groups.select("place", "n", F.inline(parts)).groupBy("place", "section", "label", "rank").agg(F.sum("n").alias("value"))
+    rank = F.when(F.col("section") == "Age", F.array_position(F.array(*map(F.lit, age_band_columns())), F.col("label")))
+    sections = counts.where(F.col("section").isin("Party", "Gender", "Age")).withColumn("rank", rank).withColumnRenamed("n", "value")
     place = F.row_number().over(Window.partitionBy("place", "section").orderBy("rank", F.desc("value"), "label"))
     return (overview.union(sections.select("place", "section", "label", "value", place.alias("position")))
             .join(names, "place").select("name", "section", "label", "value", "position"))

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from doorknock.operators import universe as U
-from doorknock.operators.membership import AcceptedValues, members
+from doorknock.operators.membership import AcceptedValues, members, tallies
 from doorknock.plans.voters import voters
 
 
@@ -37,3 +37,15 @@ def test_a_value_is_looked_up_once_for_all_batches(monkeypatch):
     first, second = members([ages], [batch]), members([ages], [batch])
     assert first.equals(second) and first.to_pylist() == [list(range(21)), [], list(range(21)), []]
     assert sorted(map(str, looked_up)) == ["20.0", "95.0", "None"]
+
+
+def test_a_household_counts_once_across_batches():
+    voters_of = lambda *rows: pa.RecordBatch.from_pylist(
+        [{"sets": sets, "household_key": key, "party": party} for key, sets, party in rows],
+        pa.schema({"sets": pa.list_(pa.int32()), "household_key": pa.string(), "party": pa.string()}))
+    batches = [voters_of((None, [0], "D"), (None, [0, 2], "R"), ("a", [0, 1], "D")), voters_of(("a", [1, 2], "D")),
+               voters_of(("a", [0, 2], None), ("b", [1], "D"), ("b", [1], "R"))]
+    got = {(r["place"], r["section"], r["label"]): r["n"] for b in tallies(3, ["party"])(batches) for r in b.to_pylist()}
+    assert {place: n for (place, section, _), n in got.items() if section == "household_key"} == {0: 3, 1: 2, 2: 2}
+    assert {k[::2]: n for k, n in got.items() if k[1] == "party"} == {
+        (0, "D"): 2, (0, "R"): 1, (0, None): 1, (1, "D"): 3, (1, "R"): 1, (2, "R"): 1, (2, "D"): 1, (2, None): 1}

@@ -185,3 +185,9 @@ def test_current_voter_file(spark, root):
         return (day(r["last_change_date"]) or dt.date.min, *((r[c] is not None, (r[c] or "").encode()) for c in voters.CURRENT_FIELDS))
     want = {i: (*(max(rs, key=order)[c] for c in voters.CURRENT_FIELDS), len(rs)) for i, rs in records.items()}
     assert {r[0]: tuple(r)[1:] for r in voters.current_voter_file(spark, root).collect()} == want
+
+
+def test_records_meet_by_voter_before_whole_records_are_sorted(spark, sf001):
+    newest = voters.newest_records(voters.voter_shards(spark, sf001), voters.CURRENT_FIELDS)
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("SortAggregate") < plan.index("Exchange")

@@ -29,9 +29,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return back.select(*[f.name for f in schema.fields])
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """UTF-8 CSV with a header; empty strings stay empty, quotes are doubled."""
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+# On a local disk, Hadoop's default file system keeps a checksum file beside every file and starts a
+# process for each permission it sets: four of them for one small file, where the plain one needs one.
+MANY_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, many_files: bool = False) -> None:
+    """UTF-8 CSV with a header; empty strings stay empty, quotes are doubled.
+
+    ``many_files`` makes writing very many small files faster, without checksum files."""
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS, **(MANY_FILES if many_files else {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

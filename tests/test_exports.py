@@ -44,3 +44,10 @@ def test_results_tables_replaced_on_rerun(spark, sf001):
     c = canvass.ingest_walk_results(spark, sf001).count()
     assert a == b == canvass.street_results(spark, sf001).count()
     assert c == canvass.walk_results(spark, sf001).count()
+
+
+def test_turf_packets_are_single_files_without_checksum_files(spark, sf001):
+    turfs.turf_packets_export(spark, sf001)
+    out = shared_dir(spark, "turf_packets", source_key(sf001)).replace("file:", "")
+    assert not glob.glob(os.path.join(out, "packets", "packet=*", ".*.crc"))
+    assert len(glob.glob(os.path.join(out, "summary", "*.csv"))) == 1

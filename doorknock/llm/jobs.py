@@ -25,8 +25,8 @@ def _held_out(parts: int, part: int) -> Column:
 
 
 def _toxicity_model(spark: SparkSession, root: str) -> ToxicityModel:
-    return train_toxicity(read_table(spark, root, "documents"),
-                          read_table(spark, root, "labels").where(~_held_out(5, 0)))
+    # Documents kept from training are left out on both sides, so their texts never move to meet a label.
+    return train_toxicity(*(read_table(spark, root, name).where(~_held_out(5, 0)) for name in ("documents", "labels")))
 
 
 def _joined_spans(spans: Column) -> Column:

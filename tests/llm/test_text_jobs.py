@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from doorknock.llm import jobs
 from doorknock.llm.decontamination import benchmark_overlaps
 from doorknock.llm.fingerprints import PrefixHashes, common_extension, compare_fingerprints, span_equal
 from doorknock.llm.language_id import predict_languages, train_languages
@@ -238,3 +239,11 @@ def test_empty_tables_and_missing_ids(spark, operator):
     assert operator(docs.limit(0)).count() == 0
     missing = docs.selectExpr("cast(null as long) as doc_id", "text").union(docs.select("doc_id", "text"))
     assert operator(missing).count() == 4
+
+
+def test_toxicity_is_trained_on_training_documents_only(spark, tmp_path, monkeypatch):
+    spark.range(40).selectExpr("id as doc_id", "'some text' as text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(40).selectExpr("id as doc_id", "0 as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(jobs, "train_toxicity", lambda *tables: tables)
+    for table in jobs._toxicity_model(spark, str(tmp_path)):
+        assert 0 < table.count() < 40 and table.where("crc32(string(doc_id)) % 5 = 0").isEmpty()
